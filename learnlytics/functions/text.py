@@ -15,8 +15,15 @@ def plain_decimal(c: Column, type_name: str = "decimal(10,4)") -> Column:
 
 
 def datetime_utc(c: Column) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' text as a timestamp in the UTC session zone."""
-    return F.when(c.rlike(_DATETIME), F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")))
+    """'yyyy-MM-dd HH:mm:ss' text read as a UTC instant, whatever the session zone."""
+    stamped = F.concat(c, F.lit("+00:00"))
+    return F.when(c.rlike(_DATETIME), F.try_to_timestamp(stamped, F.lit("yyyy-MM-dd HH:mm:ssXXX")))
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of an instant as 'yyyyMMdd', whatever the session zone."""
+    days = F.floor(F.unix_seconds(ts) / 86400).cast("int")
+    return F.date_format(F.date_from_unix_date(days), "yyyyMMdd")
 
 
 def dt_to_date_text(c: Column) -> Column:

@@ -52,3 +52,12 @@ def line_quality(lines: DataFrame) -> DataFrame:
 def quarantine(lines: DataFrame) -> DataFrame:
     """The dropped lines with their log file and line id, for inspection."""
     return lines.where(parse_object(F.col("line")).isNull()).select("logfile", "line_id", "line")
+
+
+def line_quality_query(spark, base: str):
+    """Line counts per dimension log file of the ``dim_logs`` table under ``base``."""
+    from learnlytics.sources.tables import read_table
+
+    return line_quality(read_table(spark, base, "dim_logs")).select(
+        "logfile", "total_lines", "kept_lines", "dropped_lines"
+    )
