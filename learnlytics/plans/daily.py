@@ -20,6 +20,8 @@ from learnlytics.operators.history import merge_history
 from learnlytics.plans import member, quiz, sales
 from learnlytics.session import run_folder
 from learnlytics.sinks.writers import replace_table, write_bucketed, write_partitions
+from learnlytics.sources.json_logs import quarantine
+from learnlytics.sources.tables import read_table
 from learnlytics.streaming.snapshots import committed_versions, read_version, write_version
 
 HISTORY_SCHEMA = T.StructType(
@@ -62,6 +64,13 @@ def _next_version(spark: SparkSession, root: str) -> int:
     return versions[-1] + 1 if versions else 0
 
 
+def quarantine_logs(spark: SparkSession, base: str, out: str, logfiles: list[str]) -> DataFrame:
+    """Keep the dropped lines of the given dimension logs beside the cleaned tables."""
+    lines = read_table(spark, base, "dim_logs").where(F.col("logfile").isin(logfiles))
+    replace_table(quarantine(lines), f"{out}/ods_quarantine")
+    return spark.read.parquet(f"{out}/ods_quarantine")
+
+
 def run_member_day(spark: SparkSession, base: str, out: str, day: str | None = None) -> DataFrame:
     t = _table_path(out)
     write_partitions(_day(member.dwd_member(spark, base), day), t("dwd_member"))
@@ -95,6 +104,8 @@ def run_member_day(spark: SparkSession, base: str, out: str, day: str | None = N
     ]
     written = {n: read(n) for n in names}
     written["dws_member_zipper"] = read_version(spark, history_root, HISTORY_SCHEMA)
+    specs = [member.log_specs.BASE_AD, member.log_specs.BASE_WEBSITE, member.log_specs.VIP_LEVEL]
+    written["ods_quarantine"] = quarantine_logs(spark, base, out, [s.logfile for s in specs])
     return _summary(spark, written)
 
 
@@ -138,7 +149,9 @@ def run_quiz_day(spark: SparkSession, base: str, out: str, day: str | None = Non
         write_partitions(df, t(name))
     names = [*QUIZ_DIMENSIONS, "dwd_qz_member_paper_question", "dws_qz_chapter", "dws_qz_course", "dws_qz_major",
              "dws_qz_paper", "dws_qz_question", "dws_user_paper_detail", *reports]
-    return _summary(spark, {n: read(n) for n in names})
+    written = {n: read(n) for n in names}
+    written["ods_quarantine"] = quarantine_logs(spark, base, out, [s.logfile for s in quiz.log_specs.QUIZ_SPECS])
+    return _summary(spark, written)
 
 
 def run_sales_day(spark: SparkSession, base: str, out: str, day: str | None = None) -> DataFrame:

@@ -54,6 +54,13 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return lines.where(parse_object(F.col("line")).isNull()).select("logfile", "line_id", "line")
 
 
+def line_quarantine_query(spark, base: str):
+    """The dropped lines of the ``dim_logs`` table under ``base``."""
+    from learnlytics.sources.tables import read_table
+
+    return quarantine(read_table(spark, base, "dim_logs"))
+
+
 def line_quality_query(spark, base: str):
     """Line counts per dimension log file of the ``dim_logs`` table under ``base``."""
     from learnlytics.sources.tables import read_table

@@ -4,12 +4,13 @@ import pytest
 
 from learnlytics import reference_sql
 from learnlytics.plans import member, quiz, sales
-from learnlytics.sources.json_logs import line_quality_query
+from learnlytics.sources.json_logs import line_quality_query, line_quarantine_query
 from learnlytics.streaming import archive, page, quiz as quiz_stream, register, video
 from tests.compare import diff, duck, spark_rows, sql_rows
 
 QUERIES = {
     "ods_line_quality": line_quality_query,
+    "ods_line_quarantine": line_quarantine_query,
     **{n: getattr(member, n) for n in [
         "dwd_member", "dwd_member_regtype", "dwd_base_ad", "dwd_base_website", "dwd_pcentermempaymoney", "dwd_vip_level",
         "dws_member", "dws_member_api", "member_daily_pay", "dws_member_zipper", "ads_register_appregurlnum",
