@@ -1,0 +1,53 @@
+"""Per-key interval state for streaming: merged ranges plus running totals.
+
+One call handles one key's plays of a micro-batch (numpy arrays, no loops
+over plays): plays are taken in (ps, pe, ts, te, msg_id) order; each play's
+new seconds are those not covered by the stored ranges or by earlier plays
+of the batch; the stored ranges become the union of old ranges and plays.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def covered_upto(starts: np.ndarray, ends: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Seconds of the disjoint sorted ranges lying below each point of ``x``."""
+    if len(starts) == 0:
+        return np.zeros(len(x), dtype=np.int64)
+    lengths = ends - starts
+    before = np.concatenate([[0], np.cumsum(lengths)[:-1]])
+    idx = np.searchsorted(starts, x, side="right") - 1
+    inside = np.clip(x - starts[np.maximum(idx, 0)], 0, lengths[np.maximum(idx, 0)])
+    return np.where(idx >= 0, before[np.maximum(idx, 0)] + inside, 0)
+
+
+def merge(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Union of closed ranges; touching ranges merge."""
+    if len(starts) == 0:
+        return starts, ends
+    order = np.lexsort((ends, starts))
+    s, e = starts[order], ends[order]
+    reach = np.maximum.accumulate(e)
+    opens = np.concatenate([[True], s[1:] > reach[:-1]])
+    return s[opens], np.maximum.reduceat(e, np.flatnonzero(opens))
+
+
+def advance(
+    starts: np.ndarray, ends: np.ndarray, ps: np.ndarray, pe: np.ndarray, wall: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """Add plays (already in play order, all with pe > ps) to the stored ranges.
+
+    Returns the merged ranges and the batch's effective seconds
+    (sum of trunc(wall * new / (pe - ps))).
+    """
+    if len(ps) == 0:
+        return starts, ends, 0
+    earlier = np.concatenate([[np.iinfo(np.int64).min], np.maximum.accumulate(pe)[:-1]])
+    a = np.maximum(ps, earlier)
+    span = np.maximum(pe - a, 0)
+    new = np.where(span > 0, span - (covered_upto(starts, ends, pe) - covered_upto(starts, ends, np.minimum(a, pe))), 0)
+    num = wall * new
+    effect = int(np.sum(np.sign(num) * (np.abs(num) // (pe - ps))))
+    merged_s, merged_e = merge(np.concatenate([starts, ps]), np.concatenate([ends, pe]))
+    return merged_s, merged_e, effect

@@ -6,9 +6,6 @@
   length of each interval not covered by earlier rows.  In start order the
   earlier rows cover, right of ``start``, exactly ``[start, max(end))``, so a
   running maximum gives the answer without comparing pairs of rows.
-* ``uncovered_length``: the length of query intervals outside a set of
-  disjoint stored intervals, found with an as-of lookup of the cumulative
-  covered length (one sort per key, no pairs).
 """
 
 from __future__ import annotations
@@ -43,50 +40,3 @@ def newly_covered(df: DataFrame, keys: Sequence[str], order: Sequence[Column], s
     reach = F.max(end).over(w)
     from_point = F.greatest(F.col(start), F.coalesce(reach, F.col(start)))
     return df.withColumn(out, F.greatest(F.lit(0).cast("bigint"), (F.col(end) - from_point).cast("bigint")))
-
-
-def covered_from(df: DataFrame, keys: Sequence[str], order: Sequence[Column], start: str, end: str, out: str) -> DataFrame:
-    """Add ``out``: where the uncovered part of [start, end] begins, given earlier rows."""
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*_BEFORE)
-    reach = F.max(end).over(w)
-    return df.withColumn(out, F.greatest(F.col(start), F.coalesce(reach, F.col(start))))
-
-
-def uncovered_length(
-    queries: DataFrame, ranges: DataFrame, keys: Sequence[str], qid: str, a: str = "a", b: str = "b", out: str = "uncovered"
-) -> DataFrame:
-    """Per query ``qid``: the length of [a, b] outside the disjoint ``ranges`` (s, e) of its key."""
-    keys = list(keys)
-    rk = Window.partitionBy(*keys).orderBy("s").rowsBetween(*_BEFORE)
-    stored = ranges.select(*keys, "s", "e").withColumn("_cum", F.coalesce(F.sum(F.col("e") - F.col("s")).over(rk), F.lit(0)))
-    range_events = stored.select(
-        *keys, F.col("s").alias("_pos"), F.lit(0).alias("_kind"),
-        F.struct("s", "e", "_cum").alias("_r"), F.lit(None).cast(queries.schema[qid].dataType).alias("_q"),
-        F.lit(None).cast("string").alias("_side"),
-    )
-
-    def points(col: str, side: str) -> DataFrame:
-        return queries.select(
-            *keys, F.col(col).alias("_pos"), F.lit(1).alias("_kind"),
-            F.lit(None).cast(range_events.schema["_r"].dataType).alias("_r"), F.col(qid).alias("_q"),
-            F.lit(side).alias("_side"),
-        )
-
-    events = range_events.unionByName(points(a, "a")).unionByName(points(b, "b"))
-    w = Window.partitionBy(*keys).orderBy("_pos", "_kind").rowsBetween(*_UPTO)
-    last = F.last("_r", ignorenulls=True).over(w)
-    located = events.withColumn("_last", last).where(F.col("_kind") == 1)
-    covered = F.coalesce(
-        F.col("_last._cum") + F.least(F.greatest(F.col("_pos") - F.col("_last.s"), F.lit(0)), F.col("_last.e") - F.col("_last.s")),
-        F.lit(0),
-    )
-    measured = located.select("_q", "_side", "_pos", covered.alias("_f"))
-    per_query = measured.groupBy("_q").agg(
-        F.max(F.when(F.col("_side") == "a", F.col("_pos"))).alias("_a"),
-        F.max(F.when(F.col("_side") == "b", F.col("_pos"))).alias("_b"),
-        F.max(F.when(F.col("_side") == "a", F.col("_f"))).alias("_fa"),
-        F.max(F.when(F.col("_side") == "b", F.col("_f"))).alias("_fb"),
-    )
-    return per_query.select(
-        F.col("_q").alias(qid), ((F.col("_b") - F.col("_a")) - (F.col("_fb") - F.col("_fa"))).cast("bigint").alias(out)
-    )

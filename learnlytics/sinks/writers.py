@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from learnlytics.session import run_folder
+
 
 def write_partitions(
     df: DataFrame,
@@ -63,3 +65,13 @@ def write_bucketed(
 
 def read_bucketed(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write a small intermediate result to the shared job folder and read it back.
+
+    Its size is then known before it is joined, and its lineage is cut.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -109,7 +109,7 @@ def start_top3(spark: SparkSession, source: str, ranges: DataFrame, paths: JobPa
 def page_jump_count(spark: SparkSession, base: str) -> DataFrame:
     paths = JobPaths(run_folder(spark, "page_jump_count"))
     run_until_drained(start_jumps(spark, table_path(base, "page_feed"), paths))
-    return serving_table(spark, paths, JUMP_SCHEMA)
+    return serving_table(spark, paths, JUMP_SCHEMA, TRANSITION)
 
 
 def page_conversion_rate(spark: SparkSession, base: str) -> DataFrame:
@@ -122,7 +122,7 @@ def province_click_count(spark: SparkSession, base: str) -> DataFrame:
     paths = JobPaths(run_folder(spark, "province_click_count"))
     ranges = read_table(spark, base, "ip_ranges")
     run_until_drained(start_provinces(spark, table_path(base, "page_feed"), ranges, paths))
-    return serving_table(spark, paths, PROVINCE_SCHEMA)
+    return serving_table(spark, paths, PROVINCE_SCHEMA, ["province"])
 
 
 def province_top3(spark: SparkSession, base: str) -> DataFrame:

@@ -69,7 +69,7 @@ def start_point_state(spark: SparkSession, source: str, paths: JobPaths, **kw):
 def _drained_state(spark: SparkSession, base: str, name: str) -> DataFrame:
     paths = JobPaths(run_folder(spark, name))
     run_until_drained(start_point_state(spark, table_path(base, "quiz_feed"), paths))
-    return serving_table(spark, paths, STATE_SCHEMA)
+    return serving_table(spark, paths, STATE_SCHEMA, KEYS)
 
 
 def qz_point_history(spark: SparkSession, base: str) -> DataFrame:

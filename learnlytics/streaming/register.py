@@ -60,7 +60,7 @@ def start_totals(spark: SparkSession, source: str, paths: JobPaths, **kw):
 def register_sliding_count(spark: SparkSession, base: str) -> DataFrame:
     paths = JobPaths(run_folder(spark, "register_sliding_count"))
     run_until_drained(start_sliding(spark, table_path(base, "register_feed"), paths))
-    return serving_table(spark, paths, SLIDING_SCHEMA)
+    return serving_table(spark, paths, SLIDING_SCHEMA, ["window_start", "platform"])
 
 
 def register_running_total(spark: SparkSession, base: str) -> DataFrame:

@@ -9,7 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from learnlytics.streaming.snapshots import read_version
+from learnlytics.streaming.snapshots import read_latest, read_version
+
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep stream state in RocksDB (on local disk, checkpointed), unless a store is named."""
+    if spark.conf.get(STATE_STORE, None) is None:
+        spark.conf.set(STATE_STORE, ROCKSDB)
 
 
 @dataclass(frozen=True)
@@ -39,8 +49,10 @@ def start(
     """Start ``frame`` into a foreachBatch ``sink`` with a durable checkpoint.
 
     ``available_now`` drains what is there and stops (backfills, tests);
-    otherwise the job runs on a fixed micro-batch interval.
+    otherwise the job runs on a fixed micro-batch interval.  State stays
+    in RocksDB so all-time keyed state need not fit in executor memory.
     """
+    use_rocksdb_state(frame.sparkSession)
     writer = frame.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", paths.checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -55,5 +67,8 @@ def run_until_drained(query: StreamingQuery) -> None:
         raise RuntimeError(f"stream {query.name or query.id} failed: {error}")
 
 
-def serving_table(spark: SparkSession, paths: JobPaths, schema: T.StructType) -> DataFrame:
+def serving_table(spark: SparkSession, paths: JobPaths, schema: T.StructType, keys=None) -> DataFrame:
+    """The job's serving table: a change log when ``keys`` are given, else a snapshot."""
+    if keys:
+        return read_latest(spark, paths.table, schema, keys)
     return read_version(spark, paths.table, schema)

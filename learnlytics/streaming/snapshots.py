@@ -1,9 +1,19 @@
-"""Versioned snapshot tables written from ``foreachBatch``.
-
-Batch ``n`` writes folder ``v=<n>``; readers take the newest folder with a
-``_SUCCESS`` marker.  A batch replayed after a failure overwrites its own
-version and reads the version before it, so results never double count.
-Old versions are kept; expiring them is left to the table's owner.
+"""Serving tables written from ``foreachBatch``, replay-safe by batch id.
+
+Two layouts:
+
+* **Snapshot** (``replace_sink``): batch ``n`` writes the whole table to
+  ``v=<n>``; readers take the newest folder with a ``_SUCCESS`` marker.  Used
+  for small tables recomputed whole each batch (funnels, leaderboards).
+* **Change log** (``upsert_sink``): batch ``n`` writes only the rows whose
+  key changed to ``v=<n>``; the table is the newest row per key.  Every
+  ``compact_every`` batches the newest rows are also written whole to
+  ``c=<n>``, and readers start from the newest compaction, so neither
+  writing nor reading has to touch the whole history.
+
+A batch replayed after a failure overwrites its own folder, so results
+never double count.  Old folders are kept; expiring them is left to the
+table's owner.
 """
 
 from __future__ import annotations
@@ -14,12 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+COMPACT_EVERY = 50
+_VERSION = "_version"
 
-def _version_dir(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/v={batch_id:012d}"
 
+def _dir(root: str, prefix: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/{prefix}={batch_id:012d}"
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
+
+def _listing(spark: SparkSession, root: str, prefix: str) -> list[int]:
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -28,21 +41,25 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     out = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
+        if name.startswith(f"{prefix}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    return _listing(spark, root, "v")
+
+
+def write_version(df: DataFrame, root: str, batch_id: int, prefix: str = "v") -> None:
+    df.write.mode("overwrite").option("compression", "snappy").parquet(_dir(root, prefix, batch_id))
+
+
 def read_version(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """The newest committed version (older than ``before`` when given), else empty."""
+    """The newest committed snapshot (older than ``before`` when given), else empty."""
     versions = [v for v in committed_versions(spark, root) if before is None or v < before]
     if not versions:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(_version_dir(root, versions[-1]))
-
-
-def write_version(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").option("compression", "snappy").parquet(_version_dir(root, batch_id))
+    return spark.read.schema(schema).parquet(_dir(root, "v", versions[-1]))
 
 
 def replace_sink(root: str):
@@ -54,24 +71,36 @@ def replace_sink(root: str):
     return sink
 
 
-def upsert(previous: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``previous`` whose key is not updated, plus the updates (NULL-safe keys)."""
-    upd_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
-    cond = [previous[k].eqNullSafe(upd_keys[f"_u_{k}"]) for k in keys]
-    kept = previous.join(upd_keys, cond, "left_anti")
-    return kept.unionByName(updates.select(*previous.columns))
+def _newest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    picked = rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), _VERSION).alias("_row"))
+    return picked.select(*[F.col("_row")[c].alias(c) for c in columns])
+
+
+def read_latest(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], upto: int | None = None) -> DataFrame:
+    """The change-log table as of batch ``upto`` (default: all committed batches)."""
+    compactions = [c for c in _listing(spark, root, "c") if upto is None or c <= upto]
+    start = compactions[-1] if compactions else -1
+    changes = [v for v in _listing(spark, root, "v") if v > start and (upto is None or v <= upto)]
+    parts = []
+    if compactions:
+        parts.append(spark.read.schema(schema).parquet(_dir(root, "c", start)).withColumn(_VERSION, F.lit(start).cast("long")))
+    for v in changes:
+        parts.append(spark.read.schema(schema).parquet(_dir(root, "v", v)).withColumn(_VERSION, F.lit(v).cast("long")))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return _newest_per_key(rows, keys, schema.fieldNames())
 
 
-def upsert_sink(root: str, keys: Sequence[str], schema: T.StructType):
-    """foreachBatch function: changed keys replace their stored rows."""
+def upsert_sink(root: str, keys: Sequence[str], schema: T.StructType, compact_every: int = COMPACT_EVERY):
+    """foreachBatch function: append the batch's changed rows; compact now and then."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = read_version(spark, root, schema, before=batch_id)
-        updates = batch.select(*schema.fieldNames()).persist()
-        try:
-            write_version(upsert(previous, updates, keys), root, batch_id)
-        finally:
-            updates.unpersist()
+        write_version(batch.select(*schema.fieldNames()), root, batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            spark = batch.sparkSession
+            write_version(read_latest(spark, root, schema, keys, upto=batch_id), root, batch_id, prefix="c")
 
     return sink

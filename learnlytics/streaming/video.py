@@ -1,10 +1,11 @@
 """Video topic: watch time totals per attribute, and per user video the
 union of watched ranges, newly covered seconds and effective time.
 
-The per-video job keeps its own state table (merged ranges and totals per
-key) updated from ``foreachBatch``: each batch's plays are merged with the
-stored ranges of the keys they touch, so a play counts once, and the new
-seconds of a play exclude both stored ranges and earlier plays of the batch.
+The per-video job keeps merged ranges and totals per key in the state store
+(``applyInPandasWithState``): only the keys a batch touches are loaded, each
+play counts once, and a play's new seconds exclude both the stored ranges
+and earlier plays of the batch.  ``video_state`` is the same computation
+over a whole feed with window functions, the reference for the stream.
 """
 
 from __future__ import annotations
@@ -14,13 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from learnlytics.functions.numbers import idiv
-from learnlytics.operators.intervals import covered_from, merge_intervals, newly_covered, uncovered_length
+from learnlytics.operators.intervals import merge_intervals, newly_covered
 from learnlytics.session import run_folder
 from learnlytics.sources.tables import table_path
 from learnlytics.streaming.feeds import read_feed_stream
 from learnlytics.streaming.parsing import parse_video
 from learnlytics.streaming.runner import JobPaths, run_until_drained, serving_table, start
-from learnlytics.streaming.snapshots import read_version, upsert, upsert_sink, write_version
+from learnlytics.streaming.snapshots import upsert_sink
 
 KEYS = ["uid", "cwareid", "videoid"]
 PLAY_ORDER = ["ps", "pe", "ts", "te", "msg_id"]
@@ -85,48 +86,62 @@ def _finish(state: DataFrame) -> DataFrame:
     )
 
 
-def advance_state(previous: DataFrame, plays: DataFrame) -> DataFrame:
-    """State of the keys a batch touches, after adding the batch's plays."""
-    touched = plays.select(*KEYS).distinct()
-    prev = previous.join(touched, KEYS, "left_semi")
-    stored = prev.select(*KEYS, F.explode("ranges").alias("r")).select(*KEYS, "r.s", "r.e")
+STATE_TYPE = T.StructType(
+    [
+        T.StructField("starts", T.ArrayType(T.LongType())),
+        T.StructField("ends", T.ArrayType(T.LongType())),
+        T.StructField("totaltime", T.LongType()),
+        T.StructField("effecttime", T.LongType()),
+    ]
+)
+UPDATE_TYPE = T.StructType(
+    [
+        T.StructField("uid", T.LongType()),
+        T.StructField("cwareid", T.LongType()),
+        T.StructField("videoid", T.LongType()),
+        T.StructField("starts", T.ArrayType(T.LongType())),
+        T.StructField("ends", T.ArrayType(T.LongType())),
+        T.StructField("totaltime", T.LongType()),
+        T.StructField("effecttime", T.LongType()),
+    ]
+)
 
-    valid = plays.where(F.col("pe") > F.col("ps"))
-    starts = covered_from(valid, KEYS, [F.col(c) for c in PLAY_ORDER], "ps", "pe", "a")
-    queries = starts.where(F.col("a") < F.col("pe")).select(*KEYS, "msg_id", "a", F.col("pe").alias("b"))
-    fresh = uncovered_length(queries, stored, KEYS, "msg_id", "a", "b", "new")
-    effect = (
-        valid.join(fresh, "msg_id", "left")
-        .groupBy(*KEYS)
-        .agg(F.sum(idiv(F.col("wall") * F.coalesce("new", F.lit(0)), F.col("pe") - F.col("ps"))).alias("d_effect"))
+
+def _advance_key(key, batches, state):
+    """Fold one key's plays of a micro-batch into its stored ranges and totals."""
+    import numpy as np
+    import pandas as pd
+
+    from learnlytics.operators.interval_state import advance
+
+    if state.exists:
+        starts, ends, total, effect = state.get
+        starts, ends = np.asarray(starts, dtype=np.int64), np.asarray(ends, dtype=np.int64)
+    else:
+        starts, ends, total, effect = np.empty(0, np.int64), np.empty(0, np.int64), 0, 0
+    plays = pd.concat(list(batches), ignore_index=True)
+    total += int(plays["wall"].sum())
+    valid = plays[plays["pe"] > plays["ps"]].sort_values(PLAY_ORDER)
+    starts, ends, gained = advance(
+        starts, ends,
+        valid["ps"].to_numpy(np.int64), valid["pe"].to_numpy(np.int64), valid["wall"].to_numpy(np.int64),
     )
-    totals = plays.groupBy(*KEYS).agg(F.sum("wall").alias("d_total"))
-    merged = merge_intervals(stored.unionByName(valid.select(*KEYS, F.col("ps").alias("s"), F.col("pe").alias("e"))), KEYS)
-    ranges = _ranges_per_key(merged)
-    out = (
-        totals.join(effect, KEYS, "left")
-        .join(ranges, KEYS, "left")
-        .join(prev.select(*KEYS, F.col("totaltime").alias("p_total"), F.col("effecttime").alias("p_effect")), KEYS, "left")
-        .select(
-            *KEYS, "ranges",
-            (F.coalesce("p_total", F.lit(0)) + F.col("d_total")).alias("totaltime"),
-            (F.coalesce("p_effect", F.lit(0)) + F.coalesce("d_effect", F.lit(0))).alias("effecttime"),
-        )
+    effect += gained
+    state.update((starts.tolist(), ends.tolist(), int(total), int(effect)))
+    yield pd.DataFrame(
+        {"uid": [key[0]], "cwareid": [key[1]], "videoid": [key[2]], "starts": [starts.tolist()],
+         "ends": [ends.tolist()], "totaltime": [int(total)], "effecttime": [int(effect)]}
     )
-    return _finish(out)
 
 
-def state_sink(root: str):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = read_version(spark, root, STATE_SCHEMA, before=batch_id)
-        plays = parse_video(batch).persist()
-        try:
-            write_version(upsert(previous, advance_state(previous, plays), KEYS), root, batch_id)
-        finally:
-            plays.unpersist()
-
-    return sink
+def state_updates(feed: DataFrame) -> DataFrame:
+    """Per touched key, its new absolute state; keys are kept in the state store."""
+    plays = parse_video(feed).select(*KEYS, "msg_id", "ts", "te", "ps", "pe", "wall")
+    updates = plays.groupBy(*KEYS).applyInPandasWithState(
+        _advance_key, UPDATE_TYPE, STATE_TYPE, "update", "NoTimeout"
+    )
+    ranges = F.transform(F.arrays_zip("starts", "ends"), lambda r: F.struct(r["starts"].alias("s"), r["ends"].alias("e")))
+    return _finish(updates.select(*KEYS, ranges.alias("ranges"), "totaltime", "effecttime"))
 
 
 def interval_view(state: DataFrame) -> DataFrame:
@@ -138,8 +153,8 @@ def detail_view(state: DataFrame) -> DataFrame:
 
 
 def start_video_state(spark: SparkSession, source: str, paths: JobPaths, **kw):
-    frame = read_feed_stream(spark, source, kw.pop("max_files_per_trigger", None))
-    return start(frame, state_sink(paths.table), paths, "append", **kw)
+    frame = state_updates(read_feed_stream(spark, source, kw.pop("max_files_per_trigger", None)))
+    return start(frame, upsert_sink(paths.table, KEYS, STATE_SCHEMA), paths, "update", **kw)
 
 
 def start_attribute(spark: SparkSession, source: str, key: str, paths: JobPaths, **kw):
@@ -156,7 +171,7 @@ def start_attribute(spark: SparkSession, source: str, key: str, paths: JobPaths,
 def _drained_state(spark: SparkSession, base: str, name: str) -> DataFrame:
     paths = JobPaths(run_folder(spark, name))
     run_until_drained(start_video_state(spark, table_path(base, "video_feed"), paths))
-    return serving_table(spark, paths, STATE_SCHEMA)
+    return serving_table(spark, paths, STATE_SCHEMA, KEYS)
 
 
 def video_interval_merge(spark: SparkSession, base: str) -> DataFrame:
@@ -172,7 +187,7 @@ def _attribute_job(key: str, name: str):
         paths = JobPaths(run_folder(spark, name))
         query, schema = start_attribute(spark, table_path(base, "video_feed"), key, paths)
         run_until_drained(query)
-        return serving_table(spark, paths, schema)
+        return serving_table(spark, paths, schema, [key])
 
     job.__name__ = name
     job.__doc__ = f"Running total watch time per {key}."

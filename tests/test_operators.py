@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from learnlytics.operators.counting import two_stage_count
 from learnlytics.operators.history import merge_history
-from learnlytics.operators.intervals import merge_intervals, newly_covered, uncovered_length
+from learnlytics.operators.intervals import merge_intervals, newly_covered
 from learnlytics.operators.joins import broadcast_left_join, salted_left_join
 from learnlytics.operators.lists import joined_sorted_values
 from learnlytics.operators.ranges import lookup_range
@@ -43,18 +43,6 @@ def test_merge_and_new_coverage_match_brute_force(spark, pairs):
         seen |= span
 
 
-@settings(max_examples=15, deadline=None)
-@given(intervals, intervals)
-def test_uncovered_length_matches_brute_force(spark, stored, asked):
-    stored_df = spark.createDataFrame([(1, s, s + w) for s, w in stored], "k int, s bigint, e bigint")
-    ranges = merge_intervals(stored_df, ["k"])
-    covered = brute_union((r.s, r.e) for r in ranges.collect())
-    queries = spark.createDataFrame([(1, i, s, s + w) for i, (s, w) in enumerate(asked)], "k int, q int, a bigint, b bigint")
-    got = {r.q: r.uncovered for r in uncovered_length(queries, ranges, ["k"], "q").collect()}
-    for i, (s, w) in enumerate(asked):
-        assert got[i] == len(set(range(s, s + w)) - covered)
-
-
 def test_top_distinct_values_keeps_ties(spark):
     df = spark.createDataFrame([(1, v) for v in [90, 90, 80, 70, 60]] + [(2, None), (2, 5)], "p int, v int")
     top = sorted((r.p, -1 if r.v is None else r.v, r.rk) for r in top_distinct_values(df, ["p"], "v", 3, descending=True).collect())
@@ -131,3 +119,27 @@ def test_range_lookup_matches_brute_force(spark):
     for i, n in numbers:
         want = next((reg for s, e, reg in ranges if n is not None and s <= n <= e), None)
         assert got[i] == want
+
+
+@settings(max_examples=30, deadline=None)
+@given(intervals, intervals)
+def test_interval_state_matches_brute_force(stored, plays):
+    import numpy as np
+
+    from learnlytics.operators.interval_state import advance, merge
+
+    s0, e0 = merge(np.array([s for s, _ in stored], np.int64), np.array([s + w for s, w in stored], np.int64))
+    ordered = sorted((s, s + w) for s, w in plays)
+    ps = np.array([p for p, _ in ordered], np.int64)
+    pe = np.array([q for _, q in ordered], np.int64)
+    wall = pe - ps
+    s1, e1, effect = advance(s0, e0, ps, pe, wall)
+    seen = brute_union(zip(s0.tolist(), e0.tolist()))
+    want_effect = 0
+    for p, q in ordered:
+        span = set(range(p, q))
+        want_effect += len(span - seen)
+        seen |= span
+    assert effect == want_effect
+    assert brute_union(zip(s1.tolist(), e1.tolist())) == seen
+    assert all(a < b for a, b in zip(e1[:-1].tolist(), s1[1:].tolist()))

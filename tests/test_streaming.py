@@ -55,12 +55,12 @@ def test_register_jobs_resume(spark, data_dir):
     paths = resumed(spark, data_dir, "register_feed", lambda src, p, **kw: register.start_totals(spark, src, p, **kw))
     check(spark, data_dir, "register_running_total", serving_table(spark, paths, register.TOTAL_SCHEMA))
     paths = resumed(spark, data_dir, "register_feed", lambda src, p, **kw: register.start_sliding(spark, src, p, lateness="7 days", **kw))
-    check(spark, data_dir, "register_sliding_count", serving_table(spark, paths, register.SLIDING_SCHEMA))
+    check(spark, data_dir, "register_sliding_count", serving_table(spark, paths, register.SLIDING_SCHEMA, ["window_start", "platform"]))
 
 
 def test_quiz_state_resumes(spark, data_dir):
     paths = resumed(spark, data_dir, "quiz_feed", lambda src, p, **kw: quiz.start_point_state(spark, src, p, **kw))
-    state = serving_table(spark, paths, quiz.STATE_SCHEMA)
+    state = serving_table(spark, paths, quiz.STATE_SCHEMA, quiz.KEYS)
     check(spark, data_dir, "qz_point_history", quiz.history_view(state))
     check(spark, data_dir, "qz_point_mastery", quiz.mastery_view(state))
 
@@ -68,18 +68,18 @@ def test_quiz_state_resumes(spark, data_dir):
 def test_page_jobs_resume(spark, data_dir):
     ranges = read_table(spark, f"{data_dir}/sf0.01", "ip_ranges")
     jobs = [
-        ("page_jump_count", lambda src, p, **kw: page.start_jumps(spark, src, p, **kw), page.JUMP_SCHEMA),
-        ("page_conversion_rate", lambda src, p, **kw: page.start_funnel(spark, src, p, **kw), page.FUNNEL_SCHEMA),
-        ("province_click_count", lambda src, p, **kw: page.start_provinces(spark, src, ranges, p, **kw), page.PROVINCE_SCHEMA),
-        ("province_top3", lambda src, p, **kw: page.start_top3(spark, src, ranges, p, **kw), page.PROVINCE_SCHEMA),
+        ("page_jump_count", lambda src, p, **kw: page.start_jumps(spark, src, p, **kw), page.JUMP_SCHEMA, page.TRANSITION),
+        ("page_conversion_rate", lambda src, p, **kw: page.start_funnel(spark, src, p, **kw), page.FUNNEL_SCHEMA, None),
+        ("province_click_count", lambda src, p, **kw: page.start_provinces(spark, src, ranges, p, **kw), page.PROVINCE_SCHEMA, ["province"]),
+        ("province_top3", lambda src, p, **kw: page.start_top3(spark, src, ranges, p, **kw), page.PROVINCE_SCHEMA, None),
     ]
-    for name, starter, schema in jobs:
-        check(spark, data_dir, name, serving_table(spark, resumed(spark, data_dir, "page_feed", starter), schema))
+    for name, starter, schema, keys in jobs:
+        check(spark, data_dir, name, serving_table(spark, resumed(spark, data_dir, "page_feed", starter), schema, keys))
 
 
 def test_video_state_resumes(spark, data_dir):
     paths = resumed(spark, data_dir, "video_feed", lambda src, p, **kw: video.start_video_state(spark, src, p, **kw))
-    state = serving_table(spark, paths, video.STATE_SCHEMA)
+    state = serving_table(spark, paths, video.STATE_SCHEMA, video.KEYS)
     check(spark, data_dir, "video_interval_merge", video.interval_view(state))
     # effect time may depend on batch boundaries; total and covered time may not
     cols_e, expected = sql_rows(duck(f"{data_dir}/sf0.01"), reference_sql.query("video_learn_detail").replace(
@@ -97,7 +97,7 @@ def test_video_attribute_totals_resume(spark, data_dir):
             return query
 
         paths = resumed(spark, data_dir, "video_feed", starter)
-        check(spark, data_dir, name, serving_table(spark, paths, holder["schema"]))
+        check(spark, data_dir, name, serving_table(spark, paths, holder["schema"], [key]))
 
 
 def test_single_batch_video_effect_time_example(spark):
