@@ -25,23 +25,45 @@ def row_salt(df: DataFrame, n: int) -> DataFrame:
     return df.withColumn(SALT, F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(n)).cast("int"))
 
 
-def salted_left_join(fact: DataFrame, dim: DataFrame, keys: Sequence[str], n: int = 100) -> DataFrame:
-    """``fact LEFT JOIN dim USING keys`` with every key split ``n`` ways."""
+def salted_join(fact: DataFrame, dim: DataFrame, keys: Sequence[str], n: int = 100, how: str = "left") -> DataFrame:
+    """``fact JOIN dim USING keys`` (left or inner) with every key split ``n`` ways."""
     keys = list(keys)
     salted_fact = row_salt(fact, n)
     copies = dim.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-    joined = salted_fact.join(copies.hint("merge"), [*keys, SALT], "left")
+    joined = salted_fact.join(copies.hint("merge"), [*keys, SALT], how)
     return joined.drop(SALT)
 
 
+def salted_left_join(fact: DataFrame, dim: DataFrame, keys: Sequence[str], n: int = 100) -> DataFrame:
+    return salted_join(fact, dim, keys, n, "left")
+
+
 def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when ``dim`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
     return dim.limit(max_rows + 1).count() <= max_rows
 
 
+def broadcast_join(
+    fact: DataFrame, dim: DataFrame, keys: Sequence[str], how: str = "left",
+    max_rows: int = DEFAULT_BROADCAST_ROWS, salt: int = 100, staged: bool = False,
+) -> DataFrame:
+    """Join a dimension to a fact without moving the fact, when the dimension is small.
+
+    Dimensions keyed by few distinct values (tiers, adverts, sites) would
+    send whole shares of the fact to a handful of tasks in a shuffle join.
+    ``staged`` first writes the dimension to the shared job folder, so it is
+    computed once and its row count is read from file metadata.
+    """
+    if staged:
+        from learnlytics.sinks.writers import stage
+
+        dim = stage(dim, "dimension")
+    if fits_broadcast(dim, max_rows):
+        return fact.join(F.broadcast(dim), list(keys), how)
+    return salted_join(fact, dim, keys, salt, how)
+
+
 def broadcast_left_join(
     fact: DataFrame, dim: DataFrame, keys: Sequence[str], max_rows: int = DEFAULT_BROADCAST_ROWS, salt: int = 100
 ) -> DataFrame:
-    if fits_broadcast(dim, max_rows):
-        return fact.join(F.broadcast(dim), list(keys), "left")
-    return salted_left_join(fact, dim, keys, salt)
+    return broadcast_join(fact, dim, keys, "left", max_rows, salt)

@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 from learnlytics.functions.codes import score_band
 from learnlytics.functions.numbers import mean_half_up, ratio_half_up
 from learnlytics.operators.cleaning import clean_log
+from learnlytics.operators.joins import broadcast_join
 from learnlytics.operators.lists import joined_sorted_values
 from learnlytics.operators.topn import top_distinct_values
 from learnlytics.plans import log_specs
@@ -200,7 +201,8 @@ def build_answer_wide(
 
     Every match multiplies rows (an answer repeats per point and question of
     its chapter, per subject of its course and per centre of its view).  The
-    wide dimensions are pruned to the columns kept before the joins.
+    wide dimensions are pruned to the columns kept and, their size checked,
+    broadcast, so the answers are never shuffled for them.
     """
     a = answers.select(
         "userid", "paperviewid", "chapterid", "sitecourseid", "questionid", "majorid", "useranswer", "istrue",
@@ -212,13 +214,9 @@ def build_answer_wide(
     ma = major.select("majorid", "majorname", "shortname", *DAY_KEYS)
     pa = paper.select("paperviewid", "paperid", "paperviewname", "papername", "centerid", *DAY_KEYS)
     qu = question.select("questionid", *DAY_KEYS)
-    wide = (
-        a.join(co, ["sitecourseid", *DAY_KEYS])
-        .join(ch, ["chapterid", *DAY_KEYS])
-        .join(ma, ["majorid", *DAY_KEYS])
-        .join(pa, ["paperviewid", *DAY_KEYS])
-        .join(qu, ["questionid", *DAY_KEYS])
-    )
+    wide = a
+    for dim, key in [(co, "sitecourseid"), (ch, "chapterid"), (ma, "majorid"), (pa, "paperviewid"), (qu, "questionid")]:
+        wide = broadcast_join(wide, dim, [key, *DAY_KEYS], "inner", staged=True)
     return wide.select(
         "userid", "courseid", "questionid", "useranswer", "istrue", "lasttime", "opertype", "paperid",
         "spendtime", "chapterid", "chaptername", "pointid", "pointname", "sitecourseid", "sitecoursename",
@@ -374,7 +372,10 @@ def ads_low3_userdetail(spark: SparkSession, base: str, day: str | None = None)
 
 
 def ads_paper_scoresegment_user(spark: SparkSession, base: str, day: str | None = None) -> DataFrame:
-    return score_segment_users(dws_user_paper_detail(spark, base, day))
+    """User lists, listed by day, paper view and score band."""
+    return score_segment_users(dws_user_paper_detail(spark, base, day)).orderBy(
+        "dt", "paperviewid", F.col("score_segment").asc_nulls_first()
+    )
 
 
 def ads_user_paper_detail(spark: SparkSession, base: str, day: str | None = None) -> DataFrame:
@@ -382,4 +383,7 @@ def ads_user_paper_detail(spark: SparkSession, base: str, day: str | None = None
 
 
 def ads_user_question_detail(spark: SparkSession, base: str, day: str | None = None) -> DataFrame:
-    return question_error_detail(dws_user_paper_detail(spark, base, day))
+    """Question error rates, most errors first."""
+    return question_error_detail(dws_user_paper_detail(spark, base, day)).orderBy(
+        "dt", F.col("errcount").desc(), "questionid", "dn"
+    )

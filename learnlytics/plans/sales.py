@@ -123,14 +123,17 @@ def build_sales_wide(
     """Every cart line of the day with its course and payment, if any.
 
     ``strategy`` picks the course join: ``auto`` (Spark decides by size),
-    ``salted`` (hot course spread over 100 salts) or ``broadcast``
-    (size-checked).  All give the same multiset of rows.
+    ``merge`` (shuffle sort-merge join), ``salted`` (hot course spread over
+    100 salts) or ``broadcast`` (size-checked).  All give the same multiset
+    of rows.
     """
     c = _cart_side(_on_day(cart, day))
     k = _catalogue_side(_on_day(catalogue, day))
     keys = ["courseid", *DAY_KEYS]
     if strategy == "auto":
         with_course = c.join(k, keys, "left")
+    elif strategy == "merge":
+        with_course = c.join(k.hint("merge"), keys, "left")
     elif strategy == "salted":
         with_course = salted_left_join(c, k, keys, SALT_VALUES)
     elif strategy == "broadcast":

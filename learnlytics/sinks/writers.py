@@ -21,11 +21,20 @@ def write_partitions(
     partition_by: Sequence[str] = ("dt", "dn"),
     mode: str = "overwrite",
     compression: str = "snappy",
+    max_records_per_file: int = 5_000_000,
 ) -> None:
-    """Write ``df`` partitioned; ``overwrite`` replaces only the partitions written."""
+    """Write ``df`` partitioned; ``overwrite`` replaces only the partitions written.
+
+    ``append`` adds files instead.  Files are capped at ``max_records_per_file``.
+    """
     cols = list(partition_by)
     out = df.hint("rebalance", *cols) if cols else df
-    writer = out.write.mode(mode).option("compression", compression).option("partitionOverwriteMode", "dynamic")
+    writer = (
+        out.write.mode(mode)
+        .option("compression", compression)
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", max_records_per_file)
+    )
     if cols:
         writer = writer.partitionBy(*cols)
     writer.parquet(path)

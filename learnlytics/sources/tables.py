@@ -12,3 +12,25 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one Parquet table; column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(base, name))
+
+
+def scan_partition(
+    spark: SparkSession,
+    path: str,
+    day: str | None = None,
+    tenant: str | None = None,
+    columns: list[str] | None = None,
+) -> DataFrame:
+    """Chosen columns of a table partitioned by ``dt``/``dn``, whole or one day and tenant.
+
+    The day and tenant are compared as text, so they prune partitions and
+    reach the Parquet scan as pushed filters.
+    """
+    from pyspark.sql import functions as F
+
+    df = spark.read.parquet(path)
+    if day is not None:
+        df = df.where(F.col("dt") == F.lit(str(day)))
+    if tenant is not None:
+        df = df.where(F.col("dn") == F.lit(tenant))
+    return df.select(*columns) if columns else df

@@ -72,3 +72,8 @@ def serving_table(spark: SparkSession, paths: JobPaths, schema: T.StructType, ke
     if keys:
         return read_latest(spark, paths.table, schema, keys)
     return read_version(spark, paths.table, schema)
+
+
+def start_console(frame: DataFrame, output_mode: str = "update", rows: int = 20) -> StreamingQuery:
+    """Print each micro-batch's rows, for watching a job by hand."""
+    return frame.writeStream.outputMode(output_mode).format("console").option("numRows", rows).option("truncate", False).start()

@@ -119,18 +119,19 @@ def _advance_key(key, batches, state):
         starts, ends = np.asarray(starts, dtype=np.int64), np.asarray(ends, dtype=np.int64)
     else:
         starts, ends, total, effect = np.empty(0, np.int64), np.empty(0, np.int64), 0, 0
-    plays = pd.concat(list(batches), ignore_index=True)
-    total += int(plays["wall"].sum())
-    valid = plays[plays["pe"] > plays["ps"]].sort_values(PLAY_ORDER)
-    starts, ends, gained = advance(
-        starts, ends,
-        valid["ps"].to_numpy(np.int64), valid["pe"].to_numpy(np.int64), valid["wall"].to_numpy(np.int64),
-    )
+    frames = list(batches)
+    plays = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    col = {c: plays[c].to_numpy(np.int64) for c in ("msg_id", "ts", "te", "ps", "pe", "wall")}
+    total += int(col["wall"].sum())
+    valid = np.flatnonzero(col["pe"] > col["ps"])
+    order = valid[np.lexsort(tuple(col[c][valid] for c in reversed(PLAY_ORDER)))]
+    starts, ends, gained = advance(starts, ends, col["ps"][order], col["pe"][order], col["wall"][order])
     effect += gained
-    state.update((starts.tolist(), ends.tolist(), int(total), int(effect)))
+    starts_list, ends_list = starts.tolist(), ends.tolist()
+    state.update((starts_list, ends_list, int(total), int(effect)))
     yield pd.DataFrame(
-        {"uid": [key[0]], "cwareid": [key[1]], "videoid": [key[2]], "starts": [starts.tolist()],
-         "ends": [ends.tolist()], "totaltime": [int(total)], "effecttime": [int(effect)]}
+        {"uid": [key[0]], "cwareid": [key[1]], "videoid": [key[2]], "starts": [starts_list],
+         "ends": [ends_list], "totaltime": [int(total)], "effecttime": [int(effect)]}
     )
 
 

@@ -143,3 +143,12 @@ def test_interval_state_matches_brute_force(stored, plays):
     assert effect == want_effect
     assert brute_union(zip(s1.tolist(), e1.tolist())) == seen
     assert all(a < b for a, b in zip(e1[:-1].tolist(), s1[1:].tolist()))
+
+
+def test_add_totals_merges_both_sides(spark):
+    from learnlytics.operators.counting import add_totals
+
+    stored = spark.createDataFrame([("a", 5), ("b", 1), (None, 2)], "k string, n bigint")
+    batch = spark.createDataFrame([("a", 2), ("c", 4), (None, 1)], "k string, n bigint")
+    got = {r.k: r.n for r in add_totals(stored, batch, ["k"], ["n"]).collect()}
+    assert got == {"a": 7, "b": 1, "c": 4, None: 3}

@@ -57,3 +57,26 @@ def test_batch_plans_have_no_python(spark, data_dir):
 def test_member_reports_rank_with_group_limit(spark, data_dir):
     text = plan(member.ads_register_top3memberpay(spark, f"{data_dir}/sf0.01"))
     assert "WindowGroupLimit" in text
+
+
+def test_merge_strategy_equals_plain(spark, data_dir):
+    base = f"{data_dir}/sf0.01"
+    inputs = sales._sales_inputs(spark, base)
+    plain = sales.build_sales_wide(*inputs)
+    merged = sales.build_sales_wide(*inputs, strategy="merge")
+    assert "SortMergeJoin [courseid" in plan(merged)
+    assert plain.exceptAll(merged).count() == 0 and merged.exceptAll(plain).count() == 0
+
+
+def test_partition_scan_prunes_day_and_tenant(spark, data_dir):
+    import tempfile
+
+    from learnlytics.sinks.writers import write_partitions
+    from learnlytics.sources.tables import scan_partition
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/answers"
+    write_partitions(quiz.dwd_qz_member_paper_question(spark, f"{data_dir}/sf0.01"), out)
+    df = scan_partition(spark, out, day="20240319", tenant="webB", columns=["userid", "score"])
+    text = plan(df)
+    assert "PartitionFilters: [isnotnull(dt" in text and "ReadSchema: struct<userid:bigint,score:decimal(4,1)>" in text
+    assert df.count() == quiz.dwd_qz_member_paper_question(spark, f"{data_dir}/sf0.01").where("dt = '20240319' and dn = 'webB'").count()
