@@ -6,6 +6,12 @@
   length of each interval not covered by earlier rows.  In start order the
   earlier rows cover, right of ``start``, exactly ``[start, max(end))``, so a
   running maximum gives the answer without comparing pairs of rows.
+
+Both have a bucketed form for keys too large for one task: intervals are
+cut by the position of their start into fixed-width buckets, each bucket is
+processed on its own, and only a small per-bucket summary (the largest end,
+or the merged islands) crosses buckets, so a hot key spreads over as many
+tasks as it has buckets.
 """
 
 from __future__ import annotations
@@ -40,3 +46,35 @@ def newly_covered(df: DataFrame, keys: Sequence[str], order: Sequence[Column], s
     reach = F.max(end).over(w)
     from_point = F.greatest(F.col(start), F.coalesce(reach, F.col(start)))
     return df.withColumn(out, F.greatest(F.lit(0).cast("bigint"), (F.col(end) - from_point).cast("bigint")))
+
+
+
+def merge_intervals_bucketed(
+    df: DataFrame, keys: Sequence[str], start: str = "s", end: str = "e", width: int = 600
+) -> DataFrame:
+    """``merge_intervals`` in two stages: islands per start bucket, then per key."""
+    keys = list(keys)
+    bucketed = df.withColumn("_bucket", F.floor(F.col(start) / width))
+    local = merge_intervals(bucketed.select(*keys, "_bucket", start, end), [*keys, "_bucket"], start, end)
+    return merge_intervals(local.select(*keys, start, end), keys, start, end)
+
+
+def newly_covered_bucketed(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], start: str, end: str, out: str, width: int = 600
+) -> DataFrame:
+    """``newly_covered`` with each key split into start buckets.
+
+    The running maximum end entering a bucket is the largest end of all
+    earlier buckets of the key, found on the per-bucket maxima.
+    """
+    keys = list(keys)
+    bucketed = df.withColumn("_bucket", F.floor(F.col(start) / width))
+    tops = bucketed.groupBy(*keys, "_bucket").agg(F.max(end).alias("_top"))
+    carry_w = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(*_BEFORE)
+    carried = tops.select(*keys, "_bucket", F.max("_top").over(carry_w).alias("_carry"))
+    joined = bucketed.join(carried, [*keys, "_bucket"], "left")
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(*_BEFORE)
+    reach = F.greatest(F.max(end).over(w), F.col("_carry"))
+    from_point = F.greatest(F.col(start), F.coalesce(reach, F.col(start)))
+    fresh = F.greatest(F.lit(0).cast("bigint"), (F.col(end) - from_point).cast("bigint"))
+    return joined.withColumn(out, fresh).drop("_bucket", "_carry")

@@ -167,7 +167,7 @@ def build_member_wide(
     r = least_rows(regtypes, ["uid", "dn"], REGTYPE_COLUMNS).withColumnRenamed("createtime", "reg_createtime")
     a = least_rows(ads, ["adid", "dn"]).withColumnRenamed("adid", "ad_id")
     s = least_rows(sites, ["siteid", "dn"]).select(
-        F.col("siteid").alias("websiteid"), "dn", "sitename", "siteurl",
+        F.col("siteid").alias("websiteid"), "dn", F.col("siteid").alias("site_siteid"), "sitename", "siteurl",
         F.col("delete").alias("site_delete"), F.col("createtime").alias("site_createtime"),
         F.col("creator").alias("site_creator"),
     )
@@ -187,7 +187,7 @@ def build_member_wide(
         cols.append("domain")
     cols += [
         "isranreg", "regsource", "regsourcename", "adname",
-        F.col("websiteid").alias("siteid"), "sitename", "siteurl", "site_delete", "site_createtime",
+        F.col("site_siteid").alias("siteid"), "sitename", "siteurl", "site_delete", "site_createtime",
         "site_creator",
         least_tier["vip_id"].alias("vip_id"), "vip_level", "vip_start_time", "vip_end_time",
         "vip_last_modify_time",

@@ -102,7 +102,7 @@ dws_member AS (
         CAST(pay.paymoney AS DECIMAL(20,4)) AS paymoney,
         m.phone, m.qq, m.register, m.regupdatetime, m.unitname, m.userip, m.zipcode,
         r.appkey, r.appregurl, r.bdp_uuid, r.createtime AS reg_createtime, r.domain, r.isranreg, r.regsource, r.regsourcename,
-        a.adname, r.websiteid AS siteid, s.sitename, s.siteurl, s.delete AS site_delete, s.createtime AS site_createtime,
+        a.adname, s.siteid, s.sitename, s.siteurl, s.delete AS site_delete, s.createtime AS site_createtime,
         s.creator AS site_creator, lt.vip_id, vip.vip_level, vip.vip_start_time, vip.vip_end_time, vip.vip_last_modify_time,
         lt.max_free AS vip_max_free, lt.min_free AS vip_min_free, vip.vip_next_level_max AS vip_next_level, lt.operator AS vip_operator,
         m.dt, m.dn

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from learnlytics.functions.numbers import idiv
-from learnlytics.operators.intervals import merge_intervals, newly_covered
+from learnlytics.operators.intervals import merge_intervals_bucketed, newly_covered_bucketed
 from learnlytics.session import run_folder
 from learnlytics.sources.tables import table_path
 from learnlytics.streaming.feeds import read_feed_stream
@@ -62,14 +62,18 @@ def _ranges_per_key(merged: DataFrame) -> DataFrame:
 
 
 def video_state(plays: DataFrame) -> DataFrame:
-    """Whole-feed state per key from plays alone (the reference for the stream)."""
+    """Whole-feed state per key from plays alone (the reference for the stream).
+
+    Window work is split by start bucket, so one heavily watched video does
+    not land on a single task.
+    """
     totals = plays.groupBy(*KEYS).agg(F.sum("wall").cast("bigint").alias("totaltime"))
     valid = plays.where(F.col("pe") > F.col("ps"))
-    fresh = newly_covered(valid, KEYS, [F.col(c) for c in PLAY_ORDER], "ps", "pe", "new")
+    fresh = newly_covered_bucketed(valid, KEYS, [F.col(c) for c in PLAY_ORDER], "ps", "pe", "new")
     effect = fresh.groupBy(*KEYS).agg(
         F.sum(idiv(F.col("wall") * F.col("new"), F.col("pe") - F.col("ps"))).cast("bigint").alias("effecttime")
     )
-    merged = merge_intervals(valid.select(*KEYS, F.col("ps").alias("s"), F.col("pe").alias("e")), KEYS)
+    merged = merge_intervals_bucketed(valid.select(*KEYS, F.col("ps").alias("s"), F.col("pe").alias("e")), KEYS)
     ranges = _ranges_per_key(merged)
     out = totals.join(effect, KEYS, "left").join(ranges, KEYS, "left")
     return _finish(out)

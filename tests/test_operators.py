@@ -152,3 +152,18 @@ def test_add_totals_merges_both_sides(spark):
     batch = spark.createDataFrame([("a", 2), ("c", 4), (None, 1)], "k string, n bigint")
     got = {r.k: r.n for r in add_totals(stored, batch, ["k"], ["n"]).collect()}
     assert got == {"a": 7, "b": 1, "c": 4, None: 3}
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3000), st.integers(1, 900)), min_size=1, max_size=20))
+def test_bucketed_forms_equal_plain(spark, pairs):
+    from learnlytics.operators.intervals import merge_intervals_bucketed, newly_covered_bucketed
+
+    df = spark.createDataFrame([(1, i, s, s + w) for i, (s, w) in enumerate(pairs)], "k int, id int, s bigint, e bigint")
+    order = [F.col("s"), F.col("e"), F.col("id")]
+    plain = sorted(map(tuple, merge_intervals(df.select("k", "s", "e"), ["k"]).collect()))
+    split = sorted(map(tuple, merge_intervals_bucketed(df.select("k", "s", "e"), ["k"], width=200).collect()))
+    assert plain == split
+    a = {r.id: r.new for r in newly_covered(df, ["k"], order, "s", "e", "new").collect()}
+    b = {r.id: r.new for r in newly_covered_bucketed(df, ["k"], order, "s", "e", "new", width=200).collect()}
+    assert a == b

@@ -132,3 +132,11 @@ def test_archive_resumes_exactly_once(spark, data_dir):
     assert cols_a == cols_e and actual == expected, diff(expected, actual)
     files = list(Path(paths.table).rglob("*.txt.snappy")) + list(Path(paths.table).rglob("*.snappy"))
     assert files, "archive files are compressed"
+
+
+def test_whole_feed_video_state_matches_reference(spark, data_dir):
+    from learnlytics.streaming.parsing import parse_video
+
+    state = video.video_state(parse_video(read_table(spark, f"{data_dir}/sf0.01", "video_feed")))
+    check(spark, data_dir, "video_learn_detail", video.detail_view(state))
+    check(spark, data_dir, "video_interval_merge", video.interval_view(state))
