@@ -1,7 +1,7 @@
 """Daily warehouse jobs: clean, widen and report one load day (or all).
 
 Each layer is written and the next layer reads what was written, as a
-warehouse does: cleaned tables replace their day's partitions, wide tables
+warehouse does (tables of one layer are written as concurrent jobs): cleaned tables replace their day's partitions, wide tables
 and reports replace theirs, dimension logs replace the whole table, and the
 payment history is merged into a new snapshot version rather than over the
 table being read.  Each job returns what it wrote: one row per table with
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from learnlytics.operators.history import merge_history
 from learnlytics.plans import member, quiz, sales
 from learnlytics.session import run_folder
-from learnlytics.sinks.writers import replace_table, write_bucketed, write_partitions
+from learnlytics.sinks.writers import replace_table, run_concurrently, write_bucketed, write_partitions
 from learnlytics.sources.json_logs import quarantine
 from learnlytics.sources.tables import read_table
 from learnlytics.streaming.snapshots import committed_versions, read_version, write_version
@@ -59,6 +59,13 @@ def _reader(spark: SparkSession, out: str, day: str | None):
     return read
 
 
+def _writer(df: DataFrame, path: str):
+    def task() -> None:
+        write_partitions(df, path)
+
+    return task
+
+
 def _next_version(spark: SparkSession, root: str) -> int:
     versions = committed_versions(spark, root)
     return versions[-1] + 1 if versions else 0
@@ -73,11 +80,21 @@ def quarantine_logs(spark: SparkSession, base: str, out: str, logfiles: list[str
 
 def run_member_day(spark: SparkSession, base: str, out: str, day: str | None = None) -> DataFrame:
     t = _table_path(out)
-    write_partitions(_day(member.dwd_member(spark, base), day), t("dwd_member"))
-    write_partitions(_day(member.dwd_member_regtype(spark, base), day), t("dwd_member_regtype"))
-    write_partitions(_day(member.dwd_pcentermempaymoney(spark, base), day), t("dwd_pcentermempaymoney"))
-    for name in ("dwd_base_ad", "dwd_base_website", "dwd_vip_level"):
-        replace_table(getattr(member, name)(spark, base), t(name), ["dn"])
+    cleaned = [
+        (member.dwd_member, True), (member.dwd_member_regtype, True), (member.dwd_pcentermempaymoney, True),
+        (member.dwd_base_ad, False), (member.dwd_base_website, False), (member.dwd_vip_level, False),
+    ]
+
+    def clean_task(build, daily_table):
+        def task():
+            if daily_table:
+                write_partitions(_day(build(spark, base), day), t(build.__name__))
+            else:
+                replace_table(build(spark, base), t(build.__name__), ["dn"])
+
+        return task
+
+    run_concurrently(clean_task(build, daily_table) for build, daily_table in cleaned)
 
     read = _reader(spark, out, None)
     wide = member.build_member_wide(
@@ -93,9 +110,9 @@ def run_member_day(spark: SparkSession, base: str, out: str, day: str | None = N
     write_version(merge_history(stored, daily, ["uid", "dn"]), history_root, version)
 
     dws = _day(read("dws_member"), day)
-    for dim in member.REPORT_DIMENSIONS:
-        write_partitions(member.count_by(dws, dim), t(f"ads_register_{dim.replace('_', '')}num"))
-    write_partitions(member.top3_payers(dws), t("ads_register_top3memberpay"))
+    reports = {f"ads_register_{dim.replace('_', '')}num": member.count_by(dws, dim) for dim in member.REPORT_DIMENSIONS}
+    reports["ads_register_top3memberpay"] = member.top3_payers(dws)
+    run_concurrently(_writer(df, t(name)) for name, df in reports.items())
 
     names = [
         "dwd_member", "dwd_member_regtype", "dwd_pcentermempaymoney", "dwd_base_ad", "dwd_base_website",
@@ -120,15 +137,18 @@ QUIZ_DIMENSIONS = [
 def run_quiz_day(spark: SparkSession, base: str, out: str, day: str | None = None) -> DataFrame:
     t = _table_path(out)
     read = _reader(spark, out, day)
-    for name in QUIZ_DIMENSIONS:
-        write_partitions(_day(getattr(quiz, name)(spark, base), day), t(name))
-    write_partitions(_day(quiz.dwd_qz_member_paper_question(spark, base), day), t("dwd_qz_member_paper_question"))
-
-    write_partitions(quiz.build_chapter_wide(read("dwd_qz_chapter"), read("dwd_qz_chapter_list"), read("dwd_qz_point"), read("dwd_qz_point_question")), t("dws_qz_chapter"))
-    write_partitions(quiz.build_course_wide(read("dwd_qz_site_course"), read("dwd_qz_course"), read("dwd_qz_course_edusubject")), t("dws_qz_course"))
-    write_partitions(quiz.build_major_wide(read("dwd_qz_major"), read("dwd_qz_website"), read("dwd_qz_business")), t("dws_qz_major"))
-    write_partitions(quiz.build_paper_wide(read("dwd_qz_paper_view"), read("dwd_qz_center_paper"), read("dwd_qz_center"), read("dwd_qz_paper")), t("dws_qz_paper"))
-    write_partitions(quiz.build_question_wide(read("dwd_qz_question"), read("dwd_qz_question_type")), t("dws_qz_question"))
+    cleaned = {name: getattr(quiz, name)(spark, base) for name in QUIZ_DIMENSIONS}
+    cleaned["dwd_qz_member_paper_question"] = quiz.dwd_qz_member_paper_question(spark, base)
+    run_concurrently(_writer(_day(df, day), t(name)) for name, df in cleaned.items())
+
+    wide_dims = {
+        "dws_qz_chapter": quiz.build_chapter_wide(read("dwd_qz_chapter"), read("dwd_qz_chapter_list"), read("dwd_qz_point"), read("dwd_qz_point_question")),
+        "dws_qz_course": quiz.build_course_wide(read("dwd_qz_site_course"), read("dwd_qz_course"), read("dwd_qz_course_edusubject")),
+        "dws_qz_major": quiz.build_major_wide(read("dwd_qz_major"), read("dwd_qz_website"), read("dwd_qz_business")),
+        "dws_qz_paper": quiz.build_paper_wide(read("dwd_qz_paper_view"), read("dwd_qz_center_paper"), read("dwd_qz_center"), read("dwd_qz_paper")),
+        "dws_qz_question": quiz.build_question_wide(read("dwd_qz_question"), read("dwd_qz_question_type")),
+    }
+    run_concurrently(_writer(df, t(name)) for name, df in wide_dims.items())
     detail = quiz.build_answer_wide(
         read("dwd_qz_member_paper_question"), read("dws_qz_course"), read("dws_qz_chapter"), read("dws_qz_major"),
         read("dws_qz_paper"), read("dws_qz_question"),
@@ -145,8 +165,7 @@ def run_quiz_day(spark: SparkSession, base: str, out: str, day: str | None = Non
         "ads_user_paper_detail": quiz.paper_pass_detail(d),
         "ads_user_question_detail": quiz.question_error_detail(d),
     }
-    for name, df in reports.items():
-        write_partitions(df, t(name))
+    run_concurrently(_writer(df, t(name)) for name, df in reports.items())
     names = [*QUIZ_DIMENSIONS, "dwd_qz_member_paper_question", "dws_qz_chapter", "dws_qz_course", "dws_qz_major",
              "dws_qz_paper", "dws_qz_question", "dws_user_paper_detail", *reports]
     written = {n: read(n) for n in names}
@@ -157,9 +176,8 @@ def run_quiz_day(spark: SparkSession, base: str, out: str, day: str | None = Non
 def run_sales_day(spark: SparkSession, base: str, out: str, day: str | None = None) -> DataFrame:
     t = _table_path(out)
     read = _reader(spark, out, day)
-    write_partitions(_day(sales.dwd_sale_course(spark, base), day), t("dwd_sale_course"))
-    write_partitions(_day(sales.dwd_course_pay(spark, base), day), t("dwd_course_pay"))
-    write_partitions(_day(sales.dwd_course_shopping_cart(spark, base), day), t("dwd_course_shopping_cart"))
+    cleaned = {name: getattr(sales, name)(spark, base) for name in ("dwd_sale_course", "dwd_course_pay", "dwd_course_shopping_cart")}
+    run_concurrently(_writer(_day(df, day), t(name)) for name, df in cleaned.items())
     write_bucketed(read("dwd_course_shopping_cart"), sales.CART_TABLE, t(sales.CART_TABLE))
     write_bucketed(read("dwd_course_pay"), sales.PAY_TABLE, t(sales.PAY_TABLE))
     wide = sales.build_sales_wide_bucketed(spark, sales.CART_TABLE, sales.PAY_TABLE, read("dwd_sale_course"), day)

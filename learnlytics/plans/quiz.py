@@ -21,6 +21,7 @@ from learnlytics.operators.joins import broadcast_join
 from learnlytics.operators.lists import joined_sorted_values
 from learnlytics.operators.topn import top_distinct_values
 from learnlytics.plans import log_specs
+from learnlytics.sinks.writers import stage_many
 from learnlytics.sources.tables import read_table
 
 DAY_KEYS = ["dn", "dt"]
@@ -201,8 +202,9 @@ def build_answer_wide(
 
     Every match multiplies rows (an answer repeats per point and question of
     its chapter, per subject of its course and per centre of its view).  The
-    wide dimensions are pruned to the columns kept and, their size checked,
-    broadcast, so the answers are never shuffled for them.
+    wide dimensions are pruned to the columns kept, staged in the shared job
+    folder (as concurrent jobs) and, their size checked, broadcast, so the
+    answers are never shuffled for them.
     """
     a = answers.select(
         "userid", "paperviewid", "chapterid", "sitecourseid", "questionid", "majorid", "useranswer", "istrue",
@@ -214,9 +216,10 @@ def build_answer_wide(
     ma = major.select("majorid", "majorname", "shortname", *DAY_KEYS)
     pa = paper.select("paperviewid", "paperid", "paperviewname", "papername", "centerid", *DAY_KEYS)
     qu = question.select("questionid", *DAY_KEYS)
+    dims = stage_many({"sitecourseid": co, "chapterid": ch, "majorid": ma, "paperviewid": pa, "questionid": qu})
     wide = a
-    for dim, key in [(co, "sitecourseid"), (ch, "chapterid"), (ma, "majorid"), (pa, "paperviewid"), (qu, "questionid")]:
-        wide = broadcast_join(wide, dim, [key, *DAY_KEYS], "inner", staged=True)
+    for key, dim in dims.items():
+        wide = broadcast_join(wide, dim, [key, *DAY_KEYS], "inner")
     return wide.select(
         "userid", "courseid", "questionid", "useranswer", "istrue", "lasttime", "opertype", "paperid",
         "spendtime", "chapterid", "chaptername", "pointid", "pointname", "sitecourseid", "sitecoursename",

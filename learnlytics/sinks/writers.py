@@ -84,3 +84,22 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def stage_many(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """``stage`` several small frames at once, as concurrent Spark jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+        futures = {name: pool.submit(stage, df, name) for name, df in frames.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
+def run_concurrently(tasks) -> None:
+    """Run independent write tasks (callables) as concurrent Spark jobs; re-raise failures."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(tasks)))) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()

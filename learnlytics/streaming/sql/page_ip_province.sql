@@ -9,6 +9,6 @@ n AS (
     FROM e
 ),
 p AS (
-    SELECT n.*, split_part(r.region, '|', 3) AS rp FROM n LEFT JOIN ip_ranges r ON n.ipn BETWEEN r.ip_start AND r.ip_end
+    SELECT n.*, string_split(r.region, '|')[3] AS rp FROM n LEFT JOIN ip_ranges r ON n.ipn BETWEEN r.ip_start AND r.ip_end
 )
-SELECT msg_id, uid, ip, coalesce(nullif(rp, ''), 'unknown') AS province FROM p
+SELECT msg_id, uid, ip, coalesce(rp, 'unknown') AS province FROM p
