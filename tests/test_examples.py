@@ -42,3 +42,19 @@ def test_quiz_lines_need_six_integer_fields(spark):
 
     rows = parse_quiz(feed).collect()
     assert [(r.msg_id, r.istrue) for r in rows] == [(0, "1"), (3, "")]
+
+
+def test_publish_round_trip(spark, data_dir):
+    from collections import Counter
+
+    from learnlytics.sources.tables import read_table
+    from learnlytics.streaming import publish
+    from learnlytics.streaming.feeds import TOPICS
+
+    base = f"{data_dir}/odd"
+    messages = publish.publish_topic_replay(spark, base)
+    assert messages.columns == ["topic", "key", "value"]
+    assert messages.where("key IS NOT NULL").count() == 0
+    got = Counter((r.topic, r.value) for r in messages.collect())
+    want = Counter((topic, r.value) for feed, topic in TOPICS.items() for r in read_table(spark, base, feed).collect())
+    assert got == want
