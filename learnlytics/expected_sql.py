@@ -1,4 +1,4 @@
-"""DuckDB reference SQL of the queries, one ``<query>.sql`` file each.
+"""DuckDB SQL stating the expected result of each query, one ``<query>.sql`` file each.
 
 Each file states, over the raw tables registered as views under their own
 names, what its query returns for all load days; the tests compare the

@@ -38,9 +38,29 @@ def salted_left_join(fact: DataFrame, dim: DataFrame, keys: Sequence[str], n: in
     return salted_join(fact, dim, keys, n, "left")
 
 
-def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return dim.limit(max_rows + 1).count() <= max_rows
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's size estimate of ``df`` (an upper bound for scans, filters and projections)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when ``dim`` has at most ``max_rows`` rows and fits ``max_bytes``.
+
+    The row count reads at most ``max_rows + 1`` rows.  The byte bound uses
+    the planner's estimate, or, when that estimate is inflated by joins,
+    the counted rows times the estimated row width.
+    """
+    rows = dim.limit(max_rows + 1).count()
+    if rows > max_rows:
+        return False
+    estimate = estimated_bytes(dim)
+    if estimate <= max_bytes:
+        return True
+    width = int(dim._jdf.schema().defaultSize())
+    return rows * width <= max_bytes
 
 
 def broadcast_join(

@@ -5,7 +5,7 @@ The per-video job keeps merged ranges and totals per key in the state store
 (``applyInPandasWithState``): only the keys a batch touches are loaded, each
 play counts once, and a play's new seconds exclude both the stored ranges
 and earlier plays of the batch.  ``video_state`` is the same computation
-over a whole feed with window functions, the reference for the stream.
+over a whole feed with window functions, which the stream is checked against.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ def _ranges_per_key(merged: DataFrame) -> DataFrame:
 
 
 def video_state(plays: DataFrame) -> DataFrame:
-    """Whole-feed state per key from plays alone (the reference for the stream).
+    """Whole-feed state per key from plays alone (what the stream is checked against).
 
     Window work is split by start bucket, so one heavily watched video does
     not land on a single task.

@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference SQL, as multisets."""
+"""Comparison of Spark results with the expected-result SQL run by DuckDB, as multisets."""
 
 from __future__ import annotations
 

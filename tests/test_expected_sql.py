@@ -1,8 +1,8 @@
-"""Every query with reference SQL returns exactly the SQL's rows at sf0.01."""
+"""Every query with expected-result SQL returns exactly the SQL's rows."""
 
 import pytest
 
-from learnlytics import reference_sql
+from learnlytics import expected_sql
 from learnlytics.plans import member, quiz, sales
 from learnlytics.sources.json_logs import line_quality_query, line_quarantine_query
 from learnlytics.streaming import archive, page, quiz as quiz_stream, register, video
@@ -40,16 +40,16 @@ QUERIES = {
     "raw_log_archive": archive.raw_log_archive,
 }
 
-SQL = reference_sql.all_queries()
+SQL = expected_sql.all_queries()
 
 
-def test_every_reference_has_a_query():
+def test_every_statement_has_a_query():
     assert set(SQL) <= set(QUERIES)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_reference_sql(spark, data_dir, name, scale):
+def test_query_matches_expected_sql(spark, data_dir, name, scale):
     base = f"{data_dir}/{scale}"
     cols_e, expected = sql_rows(duck(base), SQL[name])
     cols_a, actual = spark_rows(QUERIES[name](spark, base))

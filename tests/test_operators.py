@@ -167,3 +167,12 @@ def test_bucketed_forms_equal_plain(spark, pairs):
     a = {r.id: r.new for r in newly_covered(df, ["k"], order, "s", "e", "new").collect()}
     b = {r.id: r.new for r in newly_covered_bucketed(df, ["k"], order, "s", "e", "new", width=200).collect()}
     assert a == b
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    from learnlytics.operators.joins import fits_broadcast
+
+    small = spark.range(100).selectExpr("id", "repeat('x', 10) AS pad")
+    assert fits_broadcast(small)
+    assert not fits_broadcast(small, max_rows=99)
+    assert not fits_broadcast(small, max_bytes=100)

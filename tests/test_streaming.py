@@ -1,8 +1,8 @@
-"""Streams resumed from their checkpoints equal the whole-feed reference.
+"""Streams resumed from their checkpoints equal the whole-feed result.
 
 Each feed is cut into four files.  The job drains two of them one file per
 micro-batch, stops, and is restarted on the same checkpoint after the other
-two land; the final serving table must equal the reference SQL over the
+two land; the final serving table must equal the expected-result SQL over the
 whole feed, so no message is lost or counted twice.
 """
 
@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from learnlytics import reference_sql
+from learnlytics import expected_sql
 from learnlytics.sources.tables import read_table
 from learnlytics.streaming import archive, page, quiz, register, video
 from learnlytics.streaming.runner import JobPaths, run_until_drained, serving_table
@@ -45,7 +45,7 @@ def resumed(spark, data_dir, feed, starter):
 
 
 def check(spark, data_dir, name, actual):
-    cols_e, expected = sql_rows(duck(f"{data_dir}/sf0.01"), reference_sql.query(name))
+    cols_e, expected = sql_rows(duck(f"{data_dir}/sf0.01"), expected_sql.query(name))
     cols_a, got = spark_rows(actual)
     assert cols_a == cols_e
     assert got == expected, diff(expected, got)
@@ -82,7 +82,7 @@ def test_video_state_resumes(spark, data_dir):
     state = serving_table(spark, paths, video.STATE_SCHEMA, video.KEYS)
     check(spark, data_dir, "video_interval_merge", video.interval_view(state))
     # effect time may depend on batch boundaries; total and covered time may not
-    cols_e, expected = sql_rows(duck(f"{data_dir}/sf0.01"), reference_sql.query("video_learn_detail").replace(
+    cols_e, expected = sql_rows(duck(f"{data_dir}/sf0.01"), expected_sql.query("video_learn_detail").replace(
         "CAST(coalesce(f.effecttime, 0) AS BIGINT) AS effecttime,", ""))
     _, got = spark_rows(video.detail_view(state).drop("effecttime"))
     assert got == expected, diff(expected, got)
@@ -126,7 +126,7 @@ def test_archive_resumes_exactly_once(spark, data_dir):
     run_until_drained(archive.start_archive(spark, sources, paths, max_files_per_trigger=1))
     got = archive.read_archive(spark, paths.table)
     con = duck(f"{data_dir}/sf0.01")
-    sql = reference_sql.query("raw_log_archive")
+    sql = expected_sql.query("raw_log_archive")
     cols_e, expected = sql_rows(con, f"SELECT * FROM ({sql.split(chr(10), 1)[1]}) WHERE topic IN ('register_topic', 'page_topic')")
     cols_a, actual = spark_rows(got)
     assert cols_a == cols_e and actual == expected, diff(expected, actual)
@@ -134,7 +134,7 @@ def test_archive_resumes_exactly_once(spark, data_dir):
     assert files, "archive files are compressed"
 
 
-def test_whole_feed_video_state_matches_reference(spark, data_dir):
+def test_whole_feed_video_state_matches_expected(spark, data_dir):
     from learnlytics.streaming.parsing import parse_video
 
     state = video.video_state(parse_video(read_table(spark, f"{data_dir}/sf0.01", "video_feed")))
