@@ -24,16 +24,23 @@ def parse_object(line: Column) -> Column:
     return F.when(braced, F.from_json(line, _MAP))
 
 
-def with_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add the parsed map as column ``_fields`` (NULL for invalid lines)."""
-    return df.withColumn(FIELDS, parse_object(F.col(line_col)))
+def objects(df: DataFrame, text_col: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows whose ``text_col`` is one JSON object, with columns ``keep`` and ``_fields``.
+
+    The text is parsed exactly once: a filter on the parsed value would be
+    pushed below the projection by the optimizer and parse every row twice,
+    so invalid rows are dropped by exploding a list that holds the parsed
+    map only when it is valid.
+    """
+    parsed = F.filter(F.array(parse_object(F.col(text_col))), lambda m: m.isNotNull())
+    return df.select(*keep, F.explode(parsed).alias(FIELDS))
 
 
 def read_json_log(lines: DataFrame, logfile: str | None = None, line_col: str = "line") -> DataFrame:
     """Kept lines of one log file, each with its parsed ``_fields`` map."""
     if logfile is not None:
         lines = lines.where(F.col("logfile") == logfile)
-    return with_fields(lines, line_col).where(F.col(FIELDS).isNotNull())
+    return objects(lines, line_col)
 
 
 def line_quality(lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from learnlytics.functions import fields
 from learnlytics.functions.codes import platform_name
 from learnlytics.functions.numbers import wall_seconds
 from learnlytics.functions.text import datetime_utc
-from learnlytics.sources.json_logs import FIELDS, parse_object
+from learnlytics.sources.json_logs import objects
 
 _INTEGER = r"^-?[0-9]+$"
 
@@ -51,7 +51,7 @@ PAGE_KEYS = ["uid", "app_id", "device_id", "ip", "last_page_id", "page_id", "nex
 
 def page_objects(feed: DataFrame) -> DataFrame:
     """Page messages that are one JSON object, with the parsed fields."""
-    return feed.select("msg_id", parse_object(F.col("value")).alias(FIELDS)).where(F.col(FIELDS).isNotNull())
+    return objects(feed, "value", ("msg_id",))
 
 
 def parse_page(feed: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ VIDEO_INTS = ["uid", "cwareid", "videoid", "chapterid", "edutypeid", "subjectid"
 
 def parse_video(feed: DataFrame) -> DataFrame:
     """Plays: integer fields with a missing key as 0, and whole wall seconds."""
-    objs = feed.select("msg_id", parse_object(F.col("value")).alias(FIELDS)).where(F.col(FIELDS).isNotNull())
+    objs = objects(feed, "value", ("msg_id",))
     rows = objs.select(
         "msg_id",
         *[fields.integer(k).alias(k) for k in VIDEO_INTS],
