@@ -140,3 +140,36 @@ def test_whole_feed_video_state_matches_expected(spark, data_dir):
     state = video.video_state(parse_video(read_table(spark, f"{data_dir}/sf0.01", "video_feed")))
     check(spark, data_dir, "video_learn_detail", video.detail_view(state))
     check(spark, data_dir, "video_interval_merge", video.interval_view(state))
+
+
+def test_sliding_count_drops_only_messages_later_than_allowed(spark):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    folder = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp")) / "register_feed"
+    folder.mkdir()
+    arrival = dt.datetime(2024, 3, 10, tzinfo=dt.timezone.utc)
+
+    def write(name, rows):
+        # made-up registration lines: uid, platform code, event time
+        table = pa.table({
+            "msg_id": pa.array([m for m, _ in rows], pa.int64()),
+            "kpartition": pa.array([0] * len(rows), pa.int32()),
+            "arrival": pa.array([arrival] * len(rows), pa.timestamp("us", tz="UTC")),
+            "value": pa.array([v for _, v in rows], pa.string()),
+        })
+        pq.write_table(table, folder / name)
+
+    # late rows are judged against the watermark of the batch before, so the late one comes third
+    write("part-0.parquet", [(1, "7\t1\t2024-03-10 12:00:00"), (2, "8\t2\t2024-03-10 12:00:03")])
+    write("part-1.parquet", [(4, "10\t1\t2024-03-10 11:00:00")])
+    write("part-2.parquet", [(3, "9\t1\t2024-03-08 12:00:00")])
+    results = {}
+    for lateness in ["1 day", "7 days"]:
+        paths = JobPaths(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        run_until_drained(register.start_sliding(spark, str(folder), paths, lateness=lateness, max_files_per_trigger=1))
+        table = serving_table(spark, paths, register.SLIDING_SCHEMA, ["window_start", "platform"])
+        results[lateness] = table.where("platform = 'PC'").agg(F.sum("num")).first()[0]
+    # each message falls in 10 windows; the two-day-late one is dropped only under a one-day lateness
+    assert results == {"1 day": 20, "7 days": 30}
