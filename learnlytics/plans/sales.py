@@ -187,3 +187,25 @@ def course_cart_counts(spark: SparkSession, base: str) -> DataFrame:
     cart = read_table(spark, base, "cart_lines").select("courseid", "orderid", "dt", "dn", "createtime")
     counts = two_stage_count(cart, ["courseid", "dt", "dn"], out="lines")
     return counts.select("courseid", "dt", "dn", "lines")
+
+
+def sales_summary(cart: DataFrame, pay: DataFrame, day: str | None = None) -> DataFrame:
+    """Per (courseid, dt, dn): cart lines, lines whose order has a payment that day, and their money.
+
+    Payments are reduced to distinct paid orders first, so an order paid
+    twice still counts its lines once; the per-course totals combine
+    map-side, so the hot course costs no single task more than its share.
+    """
+    paid = _on_day(pay, day).select("orderid", *DAY_KEYS).distinct().withColumn("_paid", F.lit(True))
+    lines = _on_day(cart, day).join(paid, ["orderid", *DAY_KEYS], "left")
+    is_paid = F.coalesce(F.col("_paid"), F.lit(False))
+    return lines.groupBy("courseid", *DAY_KEYS).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(is_paid).alias("paid_lines"),
+        F.sum("sellmoney").cast("decimal(20,4)").alias("sellmoney"),
+        F.sum(F.when(is_paid, F.col("sellmoney"))).cast("decimal(20,4)").alias("paid_sellmoney"),
+    ).select("courseid", "dt", "dn", "lines", "paid_lines", "sellmoney", "paid_sellmoney")
+
+
+def course_sales_summary(spark: SparkSession, base: str, day: str | None = None) -> DataFrame:
+    return sales_summary(dwd_course_shopping_cart(spark, base), dwd_course_pay(spark, base), day)

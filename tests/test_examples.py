@@ -58,3 +58,17 @@ def test_publish_round_trip(spark, data_dir):
     got = Counter((r.topic, r.value) for r in messages.collect())
     want = Counter((topic, r.value) for feed, topic in TOPICS.items() for r in read_table(spark, base, feed).collect())
     assert got == want
+
+
+def test_sales_summary_counts_paid_lines_once(spark):
+    from learnlytics.plans import sales
+
+    # made-up cart lines and payments: order 1 paid twice, order 2 unpaid, order 3 paid the next day
+    cart = spark.createDataFrame(
+        [(42, 1, Decimal("10"), "20240319", "webA"), (42, 1, Decimal("5"), "20240319", "webA"),
+         (42, 2, Decimal("7"), "20240319", "webA"), (7, 3, Decimal("1"), "20240319", "webA")],
+        "courseid bigint, orderid bigint, sellmoney decimal(10,4), dt string, dn string",
+    )
+    pay = spark.createDataFrame([(1, "20240319", "webA"), (1, "20240319", "webA"), (3, "20240320", "webA")], "orderid bigint, dt string, dn string")
+    got = {r.courseid: (r.lines, r.paid_lines, r.sellmoney, r.paid_sellmoney) for r in sales.sales_summary(cart, pay).collect()}
+    assert got == {42: (3, 2, Decimal("22"), Decimal("15")), 7: (1, 0, Decimal("1"), None)}

@@ -20,7 +20,7 @@ QUERIES = {
     **{n: getattr(sales, n) for n in [
         "dwd_sale_course", "dwd_course_pay", "dwd_course_shopping_cart", "dwd_course_pay_cluster",
         "dwd_course_shopping_cart_cluster", "dws_salecourse_detail", "salecourse_salted", "salecourse_broadcast",
-        "salecourse_bucketed", "course_cart_counts"]},
+        "salecourse_bucketed", "course_cart_counts", "course_sales_summary"]},
     "register_sliding_count": register.register_sliding_count,
     "register_running_total": register.register_running_total,
     "qz_point_history": quiz_stream.qz_point_history,
