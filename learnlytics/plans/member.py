@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from learnlytics.functions.codes import regsource_name
 from learnlytics.functions.masking import mask_fullname, mask_password, mask_phone

@@ -10,7 +10,6 @@ import tempfile
 from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from learnlytics import expected_sql
