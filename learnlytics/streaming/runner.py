@@ -37,6 +37,11 @@ class JobPaths:
         return f"{self.root}/table"
 
 
+def state_width(spark: SparkSession, requested: int | None = None) -> int:
+    """Number of state partitions for a new stream: as requested, else twice the cluster's cores."""
+    return requested or max(1, 2 * spark.sparkContext.defaultParallelism)
+
+
 def start(
     frame: DataFrame,
     sink: Callable[[DataFrame, int], None],
@@ -45,19 +50,28 @@ def start(
     available_now: bool = True,
     processing_time: str = "3 seconds",
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start ``frame`` into a foreachBatch ``sink`` with a durable checkpoint.
 
     ``available_now`` drains what is there and stops (backfills, tests);
     otherwise the job runs on a fixed micro-batch interval.  State stays
     in RocksDB so all-time keyed state need not fit in executor memory.
+    The state width is fixed when a checkpoint is first created; it is set
+    for this query only and the session's shuffle width is left as it was.
     """
-    use_rocksdb_state(frame.sparkSession)
+    spark = frame.sparkSession
+    use_rocksdb_state(spark)
     writer = frame.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", paths.checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_width(spark, state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def run_until_drained(query: StreamingQuery) -> None:
