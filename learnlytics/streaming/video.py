@@ -111,6 +111,9 @@ UPDATE_TYPE = T.StructType(
 )
 
 
+UPDATE_COLUMNS = UPDATE_TYPE.fieldNames()
+
+
 def _advance_key(key, batches, state):
     """Fold one key's plays of a micro-batch into its stored ranges and totals."""
     import numpy as np
@@ -125,7 +128,9 @@ def _advance_key(key, batches, state):
         starts, ends, total, effect = np.empty(0, np.int64), np.empty(0, np.int64), 0, 0
     frames = list(batches)
     plays = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    col = {c: plays[c].to_numpy(np.int64) for c in ("msg_id", "ts", "te", "ps", "pe", "wall")}
+    # every input column is a 64-bit integer, so one conversion serves all of them
+    values = plays.to_numpy(np.int64)
+    col = {name: values[:, i] for i, name in enumerate(plays.columns)}
     total += int(col["wall"].sum())
     valid = np.flatnonzero(col["pe"] > col["ps"])
     order = valid[np.lexsort(tuple(col[c][valid] for c in reversed(PLAY_ORDER)))]
@@ -133,10 +138,7 @@ def _advance_key(key, batches, state):
     effect += gained
     starts_list, ends_list = starts.tolist(), ends.tolist()
     state.update((starts_list, ends_list, int(total), int(effect)))
-    yield pd.DataFrame(
-        {"uid": [key[0]], "cwareid": [key[1]], "videoid": [key[2]], "starts": [starts_list],
-         "ends": [ends_list], "totaltime": [int(total)], "effecttime": [int(effect)]}
-    )
+    yield pd.DataFrame([(key[0], key[1], key[2], starts_list, ends_list, int(total), int(effect))], columns=UPDATE_COLUMNS)
 
 
 def state_updates(feed: DataFrame) -> DataFrame:
