@@ -164,6 +164,11 @@ def test_sliding_count_drops_only_messages_later_than_allowed(spark):
     write("part-0.parquet", [(1, "7\t1\t2024-03-10 12:00:00"), (2, "8\t2\t2024-03-10 12:00:03")])
     write("part-1.parquet", [(4, "10\t1\t2024-03-10 11:00:00")])
     write("part-2.parquet", [(3, "9\t1\t2024-03-08 12:00:00")])
+    # the file source takes files in modification-time order; make that order certain
+    import os
+
+    for i in range(3):
+        os.utime(folder / f"part-{i}.parquet", (1_700_000_000 + 10 * i, 1_700_000_000 + 10 * i))
     results = {}
     for lateness in ["1 day", "7 days"]:
         paths = JobPaths(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
