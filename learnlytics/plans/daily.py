@@ -21,7 +21,7 @@ from learnlytics.plans import member, quiz, sales
 from learnlytics.session import run_folder
 from learnlytics.sinks.writers import replace_table, run_concurrently, write_bucketed, write_partitions
 from learnlytics.sources.json_logs import quarantine
-from learnlytics.sources.tables import read_table
+from learnlytics.sources.tables import read_partitioned, read_table
 from learnlytics.streaming.snapshots import committed_versions, read_version, write_version
 
 HISTORY_SCHEMA = T.StructType(
@@ -54,7 +54,7 @@ def _table_path(out: str):
 
 def _reader(spark: SparkSession, out: str, day: str | None):
     def read(name: str) -> DataFrame:
-        return _day(spark.read.parquet(f"{out}/{name}"), day)
+        return _day(read_partitioned(spark, f"{out}/{name}"), day)
 
     return read
 
@@ -75,7 +75,7 @@ def quarantine_logs(spark: SparkSession, base: str, out: str, logfiles: list[str
     """Keep the dropped lines of the given dimension logs beside the cleaned tables."""
     lines = read_table(spark, base, "dim_logs").where(F.col("logfile").isin(logfiles))
     replace_table(quarantine(lines), f"{out}/ods_quarantine")
-    return spark.read.parquet(f"{out}/ods_quarantine")
+    return read_partitioned(spark, f"{out}/ods_quarantine")
 
 
 def run_member_day(spark: SparkSession, base: str, out: str, day: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ def test_member_days_one_at_a_time_equal_full_history(spark, data_dir):
     pay = member.dwd_pcentermempaymoney(spark, base).where(F.col("dt").isin(days))
     expected = member.merge_history(None, member.build_daily_pay(pay, member.dwd_vip_level(spark, base)), ["uid", "dn"])
     assert rows(history) == rows(expected)
-    wide = spark.read.parquet(f"{out}/dws_member").where("dt = '20240319'")
+    wide = daily.read_partitioned(spark, f"{out}/dws_member").where("dt = '20240319'")
     assert wide.count() == member.dws_member(spark, base, "20240319").count()
 
 
@@ -36,3 +36,27 @@ def test_quiz_and_sales_days_write_every_layer(spark, data_dir):
     assert again == quiz
     sales = {r.table: r.rows for r in daily.run_sales_day(spark, base, out, "20240319").collect()}
     assert sales["dws_salecourse_detail"] >= sales["dwd_course_shopping_cart"] > 0
+
+
+def test_daily_jobs_over_all_days_equal_standalone_queries(spark, data_dir):
+    from collections import Counter
+
+    from learnlytics.plans import quiz, sales
+    from learnlytics.sources.tables import read_partitioned
+
+    base = f"{data_dir}/odd"
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    daily.run_member_day(spark, base, f"{out}/member")
+    daily.run_quiz_day(spark, base, f"{out}/quiz")
+    daily.run_sales_day(spark, base, f"{out}/sales")
+    pairs = [
+        (f"{out}/member/dws_member", member.dws_member(spark, base)),
+        (f"{out}/member/ads_register_top3memberpay", member.top3_payers(member.dws_member(spark, base))),
+        (f"{out}/quiz/dws_user_paper_detail", quiz.dws_user_paper_detail(spark, base)),
+        (f"{out}/quiz/ads_user_question_detail", quiz.question_error_detail(quiz.dws_user_paper_detail(spark, base))),
+        (f"{out}/sales/dws_salecourse_detail", sales.dws_salecourse_detail(spark, base)),
+    ]
+    for path, expected in pairs:
+        written = read_partitioned(spark, path).select(*expected.columns)
+        assert written.dtypes == expected.dtypes, path
+        assert Counter(map(tuple, written.collect())) == Counter(map(tuple, expected.collect())), path
