@@ -7,11 +7,13 @@ group keeps its least doc_id.
 1. Documents with equal sets are one class from the start, so thousands of
    copies cost one row each.
 2. Classes are compared where a band of their compressed registers is equal.
-   In each band bucket all members are first compared with one of them, which
-   another bucket chooses anew. So even a large group of near copies joins up
-   without listing its pairs.
-3. What is still apart within a bucket is then compared in full, so no link
-   between different parts is lost.
+   In each band bucket all members are first compared with its most central
+   one, which has the least share of shingles that no other candidate has. So
+   even a large group of near copies joins up without listing its pairs.
+3. Members still apart within a bucket are then compared with each other,
+   unless it is certain that they stay below the limit: a pair has at most as
+   many shingles in common as the lesser number of non-private ones, summed over
+   hash classes. So no link between different parts is lost.
 
 Pairs go through the collision-corrected estimate first and are confirmed on
 the full shingle sets.
@@ -38,6 +40,7 @@ from learnlytics.sources.tables import read_table
 PERCENT = 85
 #: The estimate's error is about 0.02, so this leaves out no pair that reaches the limit.
 MARGIN = 0.12
+PARTS = 64
 
 
 def _sketches(shingle: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -75,12 +78,32 @@ def _likely(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return run
 
 
+def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size of each set, and how many of its shingles others have too: overall and for each of PARTS hash classes."""
+    for batch in batches:
+        sizes, profiles = [], []
+        for shingles, private in zip(batch.column("shingles"), batch.column("private")):
+            values = shingles.values.to_numpy()
+            sizes.append(len(values))
+            profile = np.bincount(values & (PARTS - 1), minlength=PARTS)
+            if private.is_valid:
+                profile = profile - np.bincount(private.values.to_numpy() & (PARTS - 1), minlength=PARTS)
+            profiles.append(profile.astype(np.int32))
+        columns = [
+            batch.column("doc_id"),
+            pa.array(sizes, pa.int32()),
+            pa.array([int(x.sum()) for x in profiles], pa.int32()),
+            pa.array(profiles, pa.list_(pa.int32())),
+        ]
+        yield pa.record_batch(columns, ["sized", "size", "open", "profile"])
+
+
 def _linked(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
             for left, right in zip(batch.column("left"), batch.column("right")):
-                x, y = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
+                x, y = left.values.to_numpy(), right.values.to_numpy()
                 both = np.sort(np.concatenate([x, y]))
                 common = int((both[1:] == both[:-1]).sum())
                 good.append(100 * common >= percent * (len(x) + len(y) - common))
@@ -112,31 +135,47 @@ def near_copy_groups(spark: SparkSession, docs: DataFrame, percent: int = PERCEN
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            found = pa.array([x.tobytes() for x in shingle_sets(part.column("text"), shingle)], pa.binary())
+            found = pa.array([x.view(np.int64) for x in shingle_sets(part.column("text"), shingle)], pa.list_(pa.int64()))
             yield pa.record_batch([part.column("doc_id"), found], ["doc_id", "shingles"])
 
-    sets = store(spark, sets.mapInArrow(full_sets, "doc_id long, shingles binary"), "near_copies")
+    sets = store(spark, sets.mapInArrow(full_sets, "doc_id long, shingles array<long>"), "near_copies")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         likely = _both_sides(pairs, first, "registers").mapInArrow(_likely(percent), "a long, b long")
         return _both_sides(likely, sets, "shingles").mapInArrow(_linked(percent), "a long, b long")
 
-    hubs = members.groupBy(F.col("band").alias("hub_band")).agg(F.min_by("id", F.xxhash64("id", "band")).alias("hub"))
+    # Shingles that other candidates have too: no more can be common to a pair.
+    holders = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("sets"), F.min("doc_id").alias("only"))
+    private = holders.where("sets = 1").groupBy(F.col("only")).agg(F.collect_list("shingle").alias("private"))
+    sizes = sets.join(private, F.col("doc_id") == F.col("only"), "left").select("doc_id", "shingles", "private")
+    sizes = sizes.mapInArrow(_profiles, "sized long, size int, open int, profile array<int>")
+    members = store(spark, members.join(sizes, F.col("id") == F.col("sized")).drop("sized"), "near_copies")
+
+    central = F.struct(-F.col("open") / F.col("size"), "id")
+    hubs = members.groupBy(F.col("band").alias("hub_band")).agg(F.min(central).getField("id").alias("hub"))
     pairs = members.join(hubs, F.col("band") == F.col("hub_band")).where("id <> hub")
     links = store(spark, confirm(pairs.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()), "near_copies")
     groups = connected_components(spark, links)
 
-    placed = members.join(groups, F.col("id") == F.col("node"), "left").select("band", "id", F.coalesce("component", "id").alias("part"))
-    placed = store(spark, placed, "near_copies")
-    parts = placed.groupBy("band", "part").agg(F.count("*").alias("size"))
-    main = parts.groupBy(F.col("band").alias("main_band")).agg(F.max_by("part", F.struct("size", "part")).alias("main"), F.count("*").alias("parts"))
+    placed = members.join(groups, F.col("id") == F.col("node"), "left")
+    placed = store(spark, placed.select("band", "id", "size", "open", "profile", F.coalesce("component", "id").alias("part")), "near_copies")
+    parts = placed.groupBy("band", "part").agg(F.count("*").alias("members"))
+    main = parts.groupBy(F.col("band").alias("main_band")).agg(F.max_by("part", F.struct("members", "part")).alias("main"), F.count("*").alias("parts"))
     main = main.where("parts > 1").drop("parts")
     open_bands = placed.join(main, F.col("band") == F.col("main_band")).drop("main_band")
-    apart = open_bands.where("part <> main").select("band", F.col("id").alias("a"), F.col("part").alias("part_a"), "main")
-    others = open_bands.select(F.col("band").alias("band_b"), F.col("id").alias("b"), F.col("part").alias("part_b"))
+    sided = lambda x: open_bands.select("band" if x == "a" else F.col("band").alias("band_b"), *[F.col(c).alias(f"{c}_{x}") for c in ("id", "part", "size", "open", "profile")], *(["main"] if x == "a" else []))
+    reaches = lambda common: 100 * common >= percent * (F.col("size_a") + F.col("size_b") - common)
+    common = F.aggregate(F.zip_with("profile_a", "profile_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
     # A pair with the main part is listed from its other end, any other pair from its lesser id.
-    rest = apart.join(others, (F.col("band") == F.col("band_b")) & (F.col("part_a") != F.col("part_b")) & ((F.col("part_b") == F.col("main")) | (F.col("a") < F.col("b"))))
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    rest = sided("a").where("part_a <> main").join(
+        sided("b"),
+        (F.col("band") == F.col("band_b"))
+        & (F.col("part_a") != F.col("part_b"))
+        & ((F.col("part_b") == F.col("main")) | (F.col("id_a") < F.col("id_b")))
+        & reaches(F.least("open_a", "open_b"))
+        & reaches(common),
+    )
+    rest = rest.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
     groups = connected_components(spark, links.union(confirm(rest)))
 
     placed = classes.join(groups, F.col("class_id") == F.col("node"), "left")
