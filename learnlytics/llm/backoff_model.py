@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlytics.llm.blocks import range_count, split_keys, unpack, word_hashes, write_blocks
+from learnlytics.llm.blocks import expand, range_count, split_keys, squeeze, unpack, word_hashes, write_blocks
 from learnlytics.llm.sampling import fold
 from learnlytics.session import run_folder
 from learnlytics.sources.tables import read_table
@@ -60,38 +60,34 @@ class Tokens:
         return np.unique(self.before.astype(np.int64) * len(self.words) + self.at, return_inverse=True)
 
 
-def _bytes(values: np.ndarray, kind: type) -> bytes:
-    return values.astype(kind).tobytes()
-
-
 def _send_words(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, data in zip(batch.column("block").to_pylist(), batch.column("data")):
             tokens = Tokens(unpack(data.as_py()))
             counts = np.bincount(tokens.at[tokens.learn], minlength=len(tokens.words))
-            rows = [(r, block, tokens.words[s].tobytes(), _bytes(counts[s], np.int64)) for r, s in split_keys(tokens.words, ranges)]
+            rows = [(r, block, tokens.words[s].tobytes(), squeeze(counts[s])) for r, s in split_keys(tokens.words, ranges)]
             yield pa.record_batch([pa.array(x) for x in zip(*rows)], ["range", "block", "words", "counts"])
 
 
 def _add_words(table: pa.Table) -> pa.Table:
     keys = [np.frombuffer(x, np.uint64) for x in table.column("words").to_pylist()]
-    counts = np.concatenate([np.frombuffer(x, np.int64) for x in table.column("counts").to_pylist()])
+    counts = np.concatenate([expand(x) for x in table.column("counts").to_pylist()])
     words, at = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.zeros(len(words), np.int64)
     np.add.at(total, at, counts)
     answers = np.split(total[at], np.cumsum([len(x) for x in keys])[:-1])
-    return pa.table({"range": table.column("range"), "block": table.column("block"), "counts": pa.array([x.tobytes() for x in answers])})
+    return pa.table({"range": table.column("range"), "block": table.column("block"), "counts": pa.array([squeeze(x) for x in answers])})
 
 
-def _in_order(table: pa.Table, column: str, kind: type) -> np.ndarray:
+def _in_order(table: pa.Table, column: str, width: int = 1) -> np.ndarray:
     """The answers of all ranges, which follow each other like the sorted words of the block."""
     rows = sorted(zip(table.column("range").to_pylist(), table.column(column).to_pylist()))
-    return np.concatenate([np.frombuffer(x, kind) for _, x in rows])
+    return np.concatenate([expand(x).reshape(width, -1) for _, x in rows], axis=1)
 
 
 def _send_pairs(left: pa.Table, right: pa.Table, ranges: int) -> pa.Table:
     block, tokens = left.column("block")[0].as_py(), Tokens(unpack(left.column("data")[0].as_py()))
-    word_counts = _in_order(right, "counts", np.int64)
+    word_counts = _in_order(right, "counts")[0]
     pairs, at = tokens.pairs()
     counts = np.bincount(at[tokens.learn], minlength=len(pairs))
     before, word = np.divmod(pairs, len(tokens.words))
@@ -101,25 +97,25 @@ def _send_pairs(left: pa.Table, right: pa.Table, ranges: int) -> pa.Table:
     rows = []
     for r, s in split_keys(tokens.words, ranges):
         p = slice(first[s.start], first[s.stop])
-        rows.append((r, block, tokens.words[s].tobytes(), _bytes(np.diff(first[s.start : s.stop + 1]), np.int32), short[word[p]].tobytes(), _bytes(counts[p], np.int32), _bytes(word_counts[word[p]], np.int64)))
+        rows.append((r, block, tokens.words[s].tobytes(), squeeze(np.diff(first[s.start : s.stop + 1])), short[word[p]].tobytes(), squeeze(counts[p]), squeeze(word_counts[word[p]])))
     return pa.table([pa.array(x) for x in zip(*rows)], ["range", "block", "words", "followers", "next", "counts", "next_counts"])
 
 
 def _add_pairs(table: pa.Table) -> pa.Table:
     """Totals of a range: for each pair its count, for each word sums over its followers (see ``_sums``)."""
-    read = lambda column, kind: [np.frombuffer(x, kind) for x in table.column(column).to_pylist()]
-    heads, sizes, counts = read("words", np.uint64), read("followers", np.int32), read("counts", np.int32)
+    read = lambda column, get: [get(x) for x in table.column(column).to_pylist()]
+    heads, sizes, counts = read("words", lambda x: np.frombuffer(x, np.uint64)), read("followers", expand), read("counts", expand)
     words, head_at = np.unique(np.concatenate(heads), return_inverse=True)
     owner = np.repeat(head_at, np.concatenate(sizes))
-    raw = np.concatenate(read("next", np.uint8)).reshape(-1, 6)
+    raw = np.concatenate(read("next", lambda x: np.frombuffer(x, np.uint8))).reshape(-1, 6)
     follower = np.zeros((len(raw), 8), np.uint8)
     follower[:, :6] = raw
     follower = follower.view(np.uint64)[:, 0]
     order = np.lexsort((follower, owner))
     new = np.append(True, (follower[order][1:] != follower[order][:-1]) | (owner[order][1:] != owner[order][:-1]))
     begin = np.flatnonzero(new)
-    total = np.add.reduceat(np.concatenate(counts)[order].astype(np.int64), begin)
-    sums = _sums(owner[order][begin], total, np.concatenate(read("next_counts", np.int64))[order][begin], len(words))
+    total = np.add.reduceat(np.concatenate(counts)[order], begin)
+    sums = _sums(owner[order][begin], total, np.concatenate(read("next_counts", expand))[order][begin], len(words))
     back = np.zeros(len(order), np.int64)
     back[order] = total[np.cumsum(new) - 1]
     pair_answers = np.split(back, np.cumsum([len(x) for x in counts])[:-1])
@@ -131,8 +127,8 @@ def _add_pairs(table: pa.Table) -> pa.Table:
         {
             "range": table.column("range"),
             "block": table.column("block"),
-            "pair_counts": pa.array([x.tobytes() for x in pair_answers]),
-            "word_sums": pa.array([x.tobytes() for x in head_answers]),
+            "pair_counts": pa.array([squeeze(x) for x in pair_answers]),
+            "word_sums": pa.array([squeeze(x.T) for x in head_answers]),
             "overall": pa.array([overall] + [None] * (n - 1), pa.list_(pa.int64())),
         }
     )
@@ -199,8 +195,8 @@ def _score(left: pa.Table, right: pa.Table, overall: list[int]) -> pa.Table:
     part = unpack(left.column("data")[0].as_py())
     tokens, model = Tokens(part), Katz(overall)
     pairs, at = tokens.pairs()
-    pair_counts = _in_order(right, "pair_counts", np.int64)
-    sums = _in_order(right, "word_sums", np.int64).reshape(-1, 3 + 2 * CUT)
+    pair_counts = _in_order(right, "pair_counts")[0]
+    sums = _in_order(right, "word_sums", 3 + 2 * CUT).T
     counts = sums[:, 0]
     before, word = np.divmod(pairs, len(tokens.words))
     divisor, weight = model.before(sums)
@@ -235,7 +231,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, learn: Column) -> DataFram
     path = f"{run_folder(spark, 'backoff_model')}/counts"
     pairs.groupBy("range").applyInArrow(
         _add_pairs, "range long, block long, pair_counts binary, word_sums binary, overall array<long>"
-    ).write.option("compression", "zstd").parquet(path)
+    ).write.option("compression", "none").parquet(path)
     stored = spark.read.parquet(path)
     sums = stored.select(*[F.coalesce(F.sum(F.get("overall", F.lit(i))), F.lit(0)) for i in range(2 * CUT + 4)]).first()
     overall = [int(x) for x in sums]

@@ -40,6 +40,21 @@ def unpack(data: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(data).read_all().combine_chunks().to_batches()[0]
 
 
+_ZSTD = pa.Codec("zstd", 3)
+
+
+def squeeze(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed with their equal-valued high bytes side by side."""
+    planes = np.ascontiguousarray(values, np.int64).reshape(-1).view(np.uint8).reshape(-1, 8).T
+    return len(values.reshape(-1)).to_bytes(8, "little") + _ZSTD.compress(planes.tobytes(), asbytes=True)
+
+
+def expand(data: bytes) -> np.ndarray:
+    count = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(_ZSTD.decompress(data[8:], count * 8, asbytes=True), np.uint8).reshape(8, count)
+    return np.ascontiguousarray(planes.T).view(np.int64).reshape(-1)
+
+
 def write_blocks(spark: SparkSession, docs: DataFrame, name: str, size: int = BLOCK_BYTES) -> DataFrame:
     """Store documents as rows (block, data) of about ``size`` bytes of text, or one longer document."""
 
