@@ -90,15 +90,15 @@ def common_lines(docs: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
 
 
 def judge_documents(docs: DataFrame, max_pages: int = MAX_PAGES, max_common_share: float = MAX_COMMON_SHARE) -> DataFrame:
-    """One row per document with its statistics, ``base_failed`` and ``kept``.
+    """One row per document with its statistics, ``base_failed``, ``kept`` and its lines above the limit.
 
     A document is depleted if more than ``max_common_share`` of the characters
     of its words lie in lines above the limit.
     """
-    marks = common_lines(docs, max_pages).select(F.col("doc_id").alias("marked_id"), "common_chars")
+    marks = common_lines(docs, max_pages).withColumnRenamed("doc_id", "marked_id")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     judged = text_statistics(docs).withColumn("base_failed", failed)
-    judged = judged.join(marks, F.col("doc_id") == F.col("marked_id"), "left").drop("marked_id")
+    judged = judged.join(marks, F.col("doc_id").eqNullSafe(F.col("marked_id")), "left").drop("marked_id")
     share = F.coalesce("common_chars", F.lit(0)) / F.greatest(F.col("word_chars") + F.col("n_words"), F.lit(1))
     judged = judged.withColumn("common_share", share).drop("common_chars")
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("common_share") <= max_common_share))
@@ -106,11 +106,10 @@ def judge_documents(docs: DataFrame, max_pages: int = MAX_PAGES, max_common_shar
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, without their lines above the limit; columns as given."""
-    kept = judge_documents(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    good = docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
-    return drop_lines(good, common_lines(docs))
+    judged = judge_documents(docs).where("kept").groupBy("doc_id").agg(F.first("common_lines").alias("common_lines"))
+    return drop_lines(docs, judged, "inner")
 
 
 def line_frequency_rules(spark: SparkSession, base: str) -> DataFrame:
     """Quality verdicts over all documents."""
-    return judge_documents(read_table(spark, base, "documents"))
+    return judge_documents(read_table(spark, base, "documents")).drop("common_lines")

@@ -51,14 +51,15 @@ def mark_lines(lines: DataFrame, common: DataFrame) -> DataFrame:
     return hit.groupBy("doc_id").agg(F.collect_set("line").alias("common_lines"), F.sum("chars").alias("common_chars"))
 
 
-def drop_lines(docs: DataFrame, marks: DataFrame) -> DataFrame:
+def drop_lines(docs: DataFrame, marks: DataFrame, how: str = "left") -> DataFrame:
     """The documents without their marked lines; all columns stay, ``n_chars`` follows the text.
 
-    Documents without a marked line keep their text byte for byte.
+    ``marks`` has one row per doc_id. Documents without a marked line keep their
+    text byte for byte; with ``how`` "inner", documents without a row go.
     """
     marks = marks.select(F.col("doc_id").alias("marked_id"), "common_lines")
     packed = docs.select(F.struct("*").alias("doc"))
-    joined = packed.join(marks, F.col("doc.doc_id") == F.col("marked_id"), "left")
+    joined = packed.join(marks, F.col("doc.doc_id").eqNullSafe(F.col("marked_id")), how)
     left = F.filter(F.split("doc.text", "\n"), lambda x: ~F.array_contains("common_lines", line_key(x)))
     text = F.when(F.col("common_lines").isNull(), F.col("doc.text")).otherwise(F.array_join(left, "\n"))
     joined = joined.select("doc", text.alias("cleaned"))
