@@ -20,9 +20,12 @@ from pyspark.sql import SparkSession
 from learnlytics.plans import daily
 from learnlytics.session import configure
 from learnlytics.sources.tables import read_table
-from learnlytics.streaming import page, quiz, register, video
+from learnlytics.streaming import archive, page, quiz, register, video
+from learnlytics.streaming.feeds import read_kafka_topic
 from learnlytics.streaming.runner import JobPaths, run_until_drained
 
+# Columns with running watch-time totals; each is a stream job of its own.
+WATCH_TOTALS = ["chapterid", "cwareid", "edutypeid", "sourcetype_learn", "subjectid"]
 DAILY = {"member": daily.run_member_day, "quiz": daily.run_quiz_day, "sales": daily.run_sales_day}
 
 
@@ -39,6 +42,8 @@ def _streams(spark: SparkSession, args):
         "page_provinces": lambda src, p, **kw: page.start_provinces(spark, src, ranges(), p, **kw),
         "page_top3": lambda src, p, **kw: page.start_top3(spark, src, ranges(), p, **kw),
         "video_state": lambda src, p, **kw: video.start_video_state(spark, src, p, **kw),
+        **{key: lambda src, p, key=key, **kw: video.start_attribute(spark, src, key, p, **kw)[0] for key in WATCH_TOTALS},
+        "archive": lambda src, p, **kw: archive.start_archive(spark, {args.topic: src}, p, **kw),
     }
 
 
@@ -52,8 +57,10 @@ def main(argv: list[str] | None = None) -> None:
     d.add_argument("--day", default=None, help="load day yyyyMMdd; every day when omitted")
     s = sub.add_parser("stream", help="start a stream job")
     s.add_argument("job", choices=["register_sliding", "register_totals", "quiz_points", "page_jumps", "page_funnel",
-                                   "page_provinces", "page_top3", "video_state"])
-    s.add_argument("--source", required=True, help="landing folder of the topic's Parquet files")
+                                   "page_provinces", "page_top3", "video_state", "archive", *WATCH_TOTALS])
+    s.add_argument("--topic", default=None, help="topic name of the source (archive, Kafka)")
+    s.add_argument("--servers", default=None, help="Kafka servers; reads --topic instead of a landing folder")
+    s.add_argument("--source", default=None, help="landing folder of the topic's Parquet files")
     s.add_argument("--folder", required=True, help="shared folder for checkpoint and serving table")
     s.add_argument("--ranges", default=None, help="folder holding ip_ranges.parquet (province jobs)")
     s.add_argument("--lateness", default=register.DEFAULT_LATENESS)
@@ -65,8 +72,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "daily":
         DAILY[args.domain](spark, args.base, args.out, args.day).show(100, truncate=False)
         return
+    source = read_kafka_topic(spark, args.servers, args.topic) if args.servers else args.source
     query = _streams(spark, args)[args.job](
-        args.source, JobPaths(args.folder), max_files_per_trigger=args.max_files_per_trigger,
+        source, JobPaths(args.folder), max_files_per_trigger=args.max_files_per_trigger,
         available_now=args.until_drained,
     )
     run_until_drained(query)

@@ -30,8 +30,12 @@ def history_to_days(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     return history.select(*keys, "start_time", "vip_level", delta.cast("decimal(20,4)").alias("day_amount"))
 
 
-def merge_history(history: DataFrame | None, days: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge daily rows (``paymoney`` = the day's amount) into ``history``."""
+def merge_history(history: DataFrame | None, days: DataFrame, keys: Sequence[str], loaded: str | None = None) -> DataFrame:
+    """Merge daily rows (``paymoney`` = the day's amount) into ``history``.
+
+    ``loaded`` (yyyyMMdd) is the day that ``days`` hold in full: its stored rows
+    go first, so amounts withdrawn since do not stay.
+    """
     keys = list(keys)
     incoming = days.select(
         *keys, "start_time", "vip_level",
@@ -40,6 +44,8 @@ def merge_history(history: DataFrame | None, days: DataFrame, keys: Sequence[str
     )
     if history is not None:
         stored = history_to_days(history, keys).withColumn("_prio", F.lit(0))
+        if loaded is not None:
+            stored = stored.where(F.translate("start_time", "-", "") != loaded)
         incoming = stored.unionByName(incoming)
     picked = incoming.groupBy(*keys, "start_time").agg(
         F.max_by(F.struct("day_amount", "vip_level"), "_prio").alias("_day")

@@ -3,10 +3,11 @@
 * ``salted_left_join``: a hot key on the fact side is spread over ``n``
   salt values; the dimension is copied once per salt.  The salt comes from
   a hash of the row, so reruns and retried tasks place rows identically.
-* ``broadcast_left_join``: ships the dimension whole to every task after
-  checking its row count; beyond the limit it falls back to the salted
-  shuffle join, so an unexpectedly large dimension never reaches a driver
-  broadcast.
+* ``broadcast_left_join``: ships the dimension whole to every task if its
+  measured bytes allow; a larger one is joined as Spark sees fit.
+
+Other joins against dimensions are plain joins: Spark broadcasts small sides by
+its own threshold and splits skewed keys at run time.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
-DEFAULT_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def row_salt(df: DataFrame, n: int) -> DataFrame:
@@ -38,52 +39,12 @@ def salted_left_join(fact: DataFrame, dim: DataFrame, keys: Sequence[str], n: in
     return salted_join(fact, dim, keys, n, "left")
 
 
-DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Spark's size estimate of ``df`` (an upper bound for scans, filters and projections)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows and fits ``max_bytes``.
-
-    The row count reads at most ``max_rows + 1`` rows.  The byte bound uses
-    the planner's estimate, or, when that estimate is inflated by joins,
-    the counted rows times the estimated row width.
-    """
-    rows = dim.limit(max_rows + 1).count()
-    if rows > max_rows:
-        return False
-    estimate = estimated_bytes(dim)
-    if estimate <= max_bytes:
-        return True
-    width = int(dim._jdf.schema().defaultSize())
-    return rows * width <= max_bytes
-
-
-def broadcast_join(
-    fact: DataFrame, dim: DataFrame, keys: Sequence[str], how: str = "left",
-    max_rows: int = DEFAULT_BROADCAST_ROWS, salt: int = 100, staged: bool = False,
-) -> DataFrame:
-    """Join a dimension to a fact without moving the fact, when the dimension is small.
-
-    Dimensions keyed by few distinct values (tiers, adverts, sites) would
-    send whole shares of the fact to a handful of tasks in a shuffle join.
-    ``staged`` first writes the dimension to the shared job folder, so it is
-    computed once and its row count is read from file metadata.
-    """
-    if staged:
-        from learnlytics.sinks.writers import stage
-
-        dim = stage(dim, "dimension")
-    if fits_broadcast(dim, max_rows):
-        return fact.join(F.broadcast(dim), list(keys), how)
-    return salted_join(fact, dim, keys, salt, how)
+def text_bytes(df: DataFrame) -> int:
+    """Bytes of all rows written as JSON, an upper bound for their texts and numbers."""
+    return df.agg(F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))).first()[0]
 
 
-def broadcast_left_join(
-    fact: DataFrame, dim: DataFrame, keys: Sequence[str], max_rows: int = DEFAULT_BROADCAST_ROWS, salt: int = 100
-) -> DataFrame:
-    return broadcast_join(fact, dim, keys, "left", max_rows, salt)
+def broadcast_left_join(fact: DataFrame, dim: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Left join that sends ``dim`` to every task when it has at most ``max_bytes``."""
+    small = text_bytes(dim) <= max_bytes
+    return fact.join(F.broadcast(dim) if small else dim, list(keys), "left")

@@ -13,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnlytics.operators.joins import fits_broadcast
-
 BIN_BITS = 16
 
 
@@ -30,8 +28,6 @@ def lookup_range(
     """Left-join each row of ``df`` to the range holding ``number`` (NULL payload if none)."""
     bins = range_bins(ranges.select(start, end, *payload), start, end, bin_bits)
     bins = bins.select(F.col("_bin").alias("_rbin"), F.col(start).alias("_rs"), F.col(end).alias("_re"), *payload)
-    if fits_broadcast(bins):
-        bins = F.broadcast(bins)
     keyed = df.withColumn("_bin", F.shiftright(F.col(number), bin_bits))
     cond = (keyed["_bin"] == bins["_rbin"]) & (keyed[number] >= bins["_rs"]) & (keyed[number] <= bins["_re"])
     return keyed.join(bins, cond, "left").drop("_bin", "_rbin", "_rs", "_re")

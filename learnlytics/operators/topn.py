@@ -6,9 +6,8 @@ shuffle.  ``top_distinct_values`` keeps every row holding one of the N
 best distinct values: the ranking runs over the distinct values of each
 group (a combining aggregate, so a hot group costs no more than its number
 of distinct values).  The kept values, at most N per group, are staged in
-the shared job folder, and when their row count allows they are broadcast
-and matched back to the rows with a null-safe join, so the rows themselves
-are never shuffled.
+the shared job folder, so Spark knows their size, and matched back to the rows
+with a null-safe join. While they are small, the rows are not shuffled.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from learnlytics.operators.joins import fits_broadcast
 from learnlytics.sinks.writers import stage
 
 
@@ -48,8 +46,6 @@ def top_distinct_values(
     w = Window.partitionBy(*partition).orderBy(order)
     kept = values.withColumn(rank_col, F.dense_rank().over(w)).where(F.col(rank_col) <= n)
     kept = stage(kept.select(*[F.col(c).alias(f"_k_{c}") for c in partition], F.col(value).alias("_k_v"), rank_col), "top_values")
-    if fits_broadcast(kept):
-        kept = F.broadcast(kept)
     cond = [df[c] == kept[f"_k_{c}"] for c in partition] + [df[value].eqNullSafe(kept["_k_v"])]
     joined = df.join(kept, cond, "inner")
     return joined.drop(*[f"_k_{c}" for c in partition], "_k_v")

@@ -59,9 +59,9 @@ def _reader(spark: SparkSession, out: str, day: str | None):
     return read
 
 
-def _writer(df: DataFrame, path: str):
+def _writer(df: DataFrame, path: str, day: str | None):
     def task() -> None:
-        write_partitions(df, path)
+        write_partitions(df, path, day)
 
     return task
 
@@ -88,7 +88,7 @@ def run_member_day(spark: SparkSession, base: str, out: str, day: str | None = N
     def clean_task(build, daily_table):
         def task():
             if daily_table:
-                write_partitions(_day(build(spark, base), day), t(build.__name__))
+                write_partitions(_day(build(spark, base), day), t(build.__name__), day)
             else:
                 replace_table(build(spark, base), t(build.__name__), ["dn"])
 
@@ -101,18 +101,18 @@ def run_member_day(spark: SparkSession, base: str, out: str, day: str | None = N
         read("dwd_member"), read("dwd_member_regtype"), read("dwd_base_ad"), read("dwd_base_website"),
         read("dwd_pcentermempaymoney"), read("dwd_vip_level"), day=day,
     )
-    write_partitions(wide, t("dws_member"))
+    write_partitions(wide, t("dws_member"), day)
 
     daily = member.build_daily_pay(read("dwd_pcentermempaymoney"), read("dwd_vip_level"), day)
     history_root = t("dws_member_zipper")
     version = _next_version(spark, history_root)
     stored = read_version(spark, history_root, HISTORY_SCHEMA) if version else None
-    write_version(merge_history(stored, daily, ["uid", "dn"]), history_root, version)
+    write_version(merge_history(stored, daily, ["uid", "dn"], day), history_root, version)
 
     dws = _day(read("dws_member"), day)
     reports = {f"ads_register_{dim.replace('_', '')}num": member.count_by(dws, dim) for dim in member.REPORT_DIMENSIONS}
     reports["ads_register_top3memberpay"] = member.top3_payers(dws)
-    run_concurrently(_writer(df, t(name)) for name, df in reports.items())
+    run_concurrently(_writer(df, t(name), day) for name, df in reports.items())
 
     names = [
         "dwd_member", "dwd_member_regtype", "dwd_pcentermempaymoney", "dwd_base_ad", "dwd_base_website",
@@ -139,7 +139,7 @@ def run_quiz_day(spark: SparkSession, base: str, out: str, day: str | None = Non
     read = _reader(spark, out, day)
     cleaned = {name: getattr(quiz, name)(spark, base) for name in QUIZ_DIMENSIONS}
     cleaned["dwd_qz_member_paper_question"] = quiz.dwd_qz_member_paper_question(spark, base)
-    run_concurrently(_writer(_day(df, day), t(name)) for name, df in cleaned.items())
+    run_concurrently(_writer(_day(df, day), t(name), day) for name, df in cleaned.items())
 
     wide_dims = {
         "dws_qz_chapter": quiz.build_chapter_wide(read("dwd_qz_chapter"), read("dwd_qz_chapter_list"), read("dwd_qz_point"), read("dwd_qz_point_question")),
@@ -148,12 +148,12 @@ def run_quiz_day(spark: SparkSession, base: str, out: str, day: str | None = Non
         "dws_qz_paper": quiz.build_paper_wide(read("dwd_qz_paper_view"), read("dwd_qz_center_paper"), read("dwd_qz_center"), read("dwd_qz_paper")),
         "dws_qz_question": quiz.build_question_wide(read("dwd_qz_question"), read("dwd_qz_question_type")),
     }
-    run_concurrently(_writer(df, t(name)) for name, df in wide_dims.items())
+    run_concurrently(_writer(df, t(name), day) for name, df in wide_dims.items())
     detail = quiz.build_answer_wide(
         read("dwd_qz_member_paper_question"), read("dws_qz_course"), read("dws_qz_chapter"), read("dws_qz_major"),
         read("dws_qz_paper"), read("dws_qz_question"),
     )
-    write_partitions(detail, t("dws_user_paper_detail"))
+    write_partitions(detail, t("dws_user_paper_detail"), day)
 
     d = read("dws_user_paper_detail")
     reports = {
@@ -165,7 +165,7 @@ def run_quiz_day(spark: SparkSession, base: str, out: str, day: str | None = Non
         "ads_user_paper_detail": quiz.paper_pass_detail(d),
         "ads_user_question_detail": quiz.question_error_detail(d),
     }
-    run_concurrently(_writer(df, t(name)) for name, df in reports.items())
+    run_concurrently(_writer(df, t(name), day) for name, df in reports.items())
     names = [*QUIZ_DIMENSIONS, "dwd_qz_member_paper_question", "dws_qz_chapter", "dws_qz_course", "dws_qz_major",
              "dws_qz_paper", "dws_qz_question", "dws_user_paper_detail", *reports]
     written = {n: read(n) for n in names}
@@ -177,11 +177,11 @@ def run_sales_day(spark: SparkSession, base: str, out: str, day: str | None = No
     t = _table_path(out)
     read = _reader(spark, out, day)
     cleaned = {name: getattr(sales, name)(spark, base) for name in ("dwd_sale_course", "dwd_course_pay", "dwd_course_shopping_cart")}
-    run_concurrently(_writer(_day(df, day), t(name)) for name, df in cleaned.items())
+    run_concurrently(_writer(_day(df, day), t(name), day) for name, df in cleaned.items())
     write_bucketed(read("dwd_course_shopping_cart"), sales.CART_TABLE, t(sales.CART_TABLE))
     write_bucketed(read("dwd_course_pay"), sales.PAY_TABLE, t(sales.PAY_TABLE))
     wide = sales.build_sales_wide_bucketed(spark, sales.CART_TABLE, sales.PAY_TABLE, read("dwd_sale_course"), day)
-    write_partitions(wide, t("dws_salecourse_detail"))
+    write_partitions(wide, t("dws_salecourse_detail"), day)
     names = ["dwd_sale_course", "dwd_course_pay", "dwd_course_shopping_cart", "dws_salecourse_detail"]
     written = {n: read(n) for n in names}
     written[sales.CART_TABLE] = _day(spark.table(sales.CART_TABLE), day)

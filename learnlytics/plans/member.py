@@ -16,7 +16,6 @@ from learnlytics.functions.masking import mask_fullname, mask_password, mask_pho
 from learnlytics.functions.text import dt_to_date_text, plain_decimal
 from learnlytics.operators.cleaning import clean_log
 from learnlytics.operators.history import OPEN_END, merge_history
-from learnlytics.operators.joins import broadcast_join
 from learnlytics.operators.least import least_rows, least_struct
 from learnlytics.operators.topn import top_n_rows
 from learnlytics.plans import log_specs
@@ -129,7 +128,7 @@ def tier_summary(tiers: DataFrame) -> DataFrame:
 
 def member_payment_summary(payments: DataFrame, tiers: DataFrame) -> DataFrame:
     """Per (uid, dn), over every day: lifetime payment sum and VIP attributes."""
-    joined = broadcast_join(payments.select("uid", "dn", "vip_id", "paymoney"), tier_summary(tiers), ["vip_id", "dn"])
+    joined = payments.select("uid", "dn", "vip_id", "paymoney").join(tier_summary(tiers), ["vip_id", "dn"], "left")
     return joined.groupBy("uid", "dn").agg(
         F.sum(_money()).alias("paymoney"),
         F.max("t_max_level").alias("vip_level"),
@@ -173,7 +172,7 @@ def build_member_wide(
     p = member_payment_summary(payments, tiers)
 
     by_member = m.drop("paymoney").join(r.drop("dt"), ["uid", "dn"], "left").join(p, ["uid", "dn"], "left")
-    wide = broadcast_join(broadcast_join(by_member, a, ["ad_id", "dn"]), s, ["websiteid", "dn"])
+    wide = by_member.join(a, ["ad_id", "dn"], "left").join(s, ["websiteid", "dn"], "left")
     least_tier = F.col("t_least")
     paymoney = F.col("paymoney").cast("decimal(20,4)")
     cols = [
@@ -226,7 +225,7 @@ def build_daily_pay(payments: DataFrame, tiers: DataFrame, day: str | None = Non
     Payments inner-join tier rows, so a payment counts once per matching tier
     row.  ``start_time`` is the day as yyyy-MM-dd and the range is open.
     """
-    day_pay = broadcast_join(_on_day(payments, day), tiers.select("vip_id", "dn", "vip_level"), ["vip_id", "dn"], "inner")
+    day_pay = _on_day(payments, day).join(tiers.select("vip_id", "dn", "vip_level"), ["vip_id", "dn"])
     return day_pay.groupBy("uid", "dn", "dt").agg(
         F.sum(_money()).cast("decimal(20,4)").alias("paymoney"),
         F.max("vip_level").alias("vip_level"),

@@ -17,7 +17,6 @@ from pyspark.sql.window import Window
 from learnlytics.functions.codes import score_band
 from learnlytics.functions.numbers import mean_half_up, ratio_half_up
 from learnlytics.operators.cleaning import clean_log
-from learnlytics.operators.joins import broadcast_join
 from learnlytics.operators.lists import joined_sorted_values
 from learnlytics.operators.topn import top_distinct_values
 from learnlytics.plans import log_specs
@@ -203,8 +202,8 @@ def build_answer_wide(
     Every match multiplies rows (an answer repeats per point and question of
     its chapter, per subject of its course and per centre of its view).  The
     wide dimensions are pruned to the columns kept, staged in the shared job
-    folder (as concurrent jobs) and, their size checked, broadcast, so the
-    answers are never shuffled for them.
+    folder (as concurrent jobs), so Spark knows their size and broadcasts them
+    while they are small; the answers are then not shuffled for them.
     """
     a = answers.select(
         "userid", "paperviewid", "chapterid", "sitecourseid", "questionid", "majorid", "useranswer", "istrue",
@@ -219,7 +218,7 @@ def build_answer_wide(
     dims = stage_many({"sitecourseid": co, "chapterid": ch, "majorid": ma, "paperviewid": pa, "questionid": qu})
     wide = a
     for key, dim in dims.items():
-        wide = broadcast_join(wide, dim, [key, *DAY_KEYS], "inner")
+        wide = wide.join(dim, [key, *DAY_KEYS])
     return wide.select(
         "userid", "courseid", "questionid", "useranswer", "istrue", "lasttime", "opertype", "paperid",
         "spendtime", "chapterid", "chaptername", "pointid", "pointname", "sitecourseid", "sitecoursename",

@@ -149,15 +149,17 @@ def build_sales_wide_bucketed(
 ) -> DataFrame:
     """The wide table from tables bucketed on ``orderid``.
 
-    The cart-payment join runs bucket against bucket with no exchange: the
-    stored hash partitioning on ``orderid`` is accepted for the wider key
-    ``(orderid, dt, dn)``.  The catalogue is then joined size-checked.
+    The cart-payment join runs bucket against bucket with no exchange: its only
+    join key is ``orderid``; day and tenant are compared as bounds.
     """
-    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
     cart = _cart_side(_on_day(read_bucketed(spark, cart_table), day))
     pay = _pay_side(_on_day(read_bucketed(spark, pay_table), day))
-    with_pay = cart.join(pay.hint("merge"), ["orderid", *DAY_KEYS], "left")
-    wide = broadcast_left_join(with_pay, _catalogue_side(_on_day(catalogue, day)), ["courseid", *DAY_KEYS])
+    pay = pay.withColumnsRenamed({c: f"pay_{c}" for c in ("orderid", *DAY_KEYS)})
+    same = F.col("orderid") == F.col("pay_orderid")
+    for c in DAY_KEYS:
+        same &= F.col(c).between(F.col(f"pay_{c}"), F.col(f"pay_{c}"))
+    with_pay = cart.join(pay.hint("merge"), same, "left").drop("pay_orderid", *[f"pay_{c}" for c in DAY_KEYS])
+    wide = with_pay.join(_catalogue_side(_on_day(catalogue, day)), ["courseid", *DAY_KEYS], "left")
     return wide.select(*WIDE_COLUMNS)
 
 

@@ -1,8 +1,7 @@
 """Table writers.
 
-Daily tables are partitioned by load day and tenant and written with
-dynamic partition overwrite, so rerunning a day replaces exactly that day's
-partitions.  A rebalance hint keeps files few per partition without pushing
+Daily tables are partitioned by load day and tenant. Rerunning a day replaces
+that day as a whole, tenants without rows included, and leaves other days.  A rebalance hint keeps files few per partition without pushing
 a large partition through one task.
 """
 
@@ -18,21 +17,25 @@ from learnlytics.session import run_folder
 def write_partitions(
     df: DataFrame,
     path: str,
+    day: str | None = None,
     partition_by: Sequence[str] = ("dt", "dn"),
     mode: str = "overwrite",
     compression: str = "snappy",
     max_records_per_file: int = 5_000_000,
 ) -> None:
-    """Write ``df`` partitioned; ``overwrite`` replaces only the partitions written.
+    """Write ``df`` partitioned; ``overwrite`` replaces ``day``, or the whole table without one.
 
-    ``append`` adds files instead.  Files are capped at ``max_records_per_file``.
+    With a day, ``df`` must hold rows of that day only. ``append`` adds files instead.  Files are capped at ``max_records_per_file``.
     """
     cols = list(partition_by)
+    if day is not None:
+        df, path = df.drop(cols[0]), f"{path}/{cols[0]}={day}"
+        cols = cols[1:]
     out = df.hint("rebalance", *cols) if cols else df
     writer = (
         out.write.mode(mode)
         .option("compression", compression)
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .option("maxRecordsPerFile", max_records_per_file)
     )
     if cols:
@@ -42,7 +45,7 @@ def write_partitions(
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a whole table (dimension logs carry no load day)."""
-    writer = df.write.mode("overwrite").option("compression", "snappy")
+    writer = df.write.mode("overwrite").option("compression", "snappy").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -67,6 +70,7 @@ def write_bucketed(
         .bucketBy(buckets, key)
         .sortBy(key)
         .option("path", path)
+        .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .saveAsTable(table)
     )

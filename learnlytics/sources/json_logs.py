@@ -19,9 +19,12 @@ _MAP = T.MapType(T.StringType(), T.StringType())
 
 def parse_object(line: Column) -> Column:
     """The line as a key-to-text map, or NULL when it is not one JSON object."""
-    trimmed = F.trim(line)
+    trimmed = F.btrim(line, F.lit(" \t\r\n"))
     braced = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(braced, F.from_json(line, _MAP))
+    # Within a list, text after the first object makes the whole invalid or longer.
+    parsed = F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), T.ArrayType(_MAP), {"allowSingleQuotes": "false"})
+    single = F.filter(F.array(parsed), lambda found: F.size(found) == 1)  # parses once
+    return F.when(braced, F.get(F.get(single, F.lit(0)), F.lit(0)))
 
 
 def objects(df: DataFrame, text_col: str, keep: tuple[str, ...] = ()) -> DataFrame:

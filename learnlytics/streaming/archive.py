@@ -1,5 +1,6 @@
-"""Raw archive of the four topics: values verbatim, one folder per topic and
-arrival day, compressed text, append only.
+"""Raw archive of the four topics: one folder per topic and arrival day,
+compressed text, append only. Values read back verbatim; line breaks within a
+message are escaped in the files.
 
 The file sink records committed files in its own log, so a restarted job
 resumes from the checkpoint without losing or repeating messages, and no
@@ -8,7 +9,7 @@ written file is ever rewritten.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,12 +20,26 @@ from learnlytics.streaming.feeds import TOPICS, read_feed_stream
 from learnlytics.streaming.runner import JobPaths, run_until_drained
 
 
+def escape_breaks(value: Column) -> Column:
+    """Line breaks and backslashes as two characters, so that a message is one line."""
+    for plain, marked in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        value = F.replace(value, F.lit(plain), F.lit(marked))
+    return value
+
+
+def restore_breaks(line: Column) -> Column:
+    """The message that ``escape_breaks`` made a line of."""
+    parts = F.split(line, r"\\\\")  # pairs of backslashes
+    parts = F.transform(parts, lambda x: F.replace(F.replace(x, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return F.array_join(parts, "\\")
+
+
 def tag_topic(feed: DataFrame, topic: str) -> DataFrame:
     """Keep only what the archive stores: topic, arrival day (UTC) and the value."""
     return feed.select(
         F.lit(topic).alias("topic"),
         utc_day(F.col("arrival")).alias("dt"),
-        F.col("value"),
+        escape_breaks(F.col("value")).alias("value"),
     )
 
 
@@ -50,7 +65,8 @@ def start_archive(
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archived messages with their topic and day (day kept as text)."""
-    return spark.read.schema("value string, topic string, dt string").text(path).select("topic", "dt", "value")
+    lines = spark.read.schema("value string, topic string, dt string").text(path)
+    return lines.select("topic", "dt", restore_breaks(F.col("value")).alias("value"))
 
 
 def feed_sources(base: str) -> dict[str, str]:

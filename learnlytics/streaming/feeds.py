@@ -30,8 +30,14 @@ def as_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of a feed (a file or a landing folder)."""
+def read_feed_stream(spark: SparkSession, path: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files of a feed (a file or a landing folder).
+
+    A streaming DataFrame with the feed's columns, such as ``read_kafka_topic``
+    gives, is taken as it is.
+    """
+    if isinstance(path, DataFrame):
+        return path
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -37,7 +37,7 @@ PROVINCE_SCHEMA = T.StructType([T.StructField("province", T.StringType()), T.Str
 def with_province(df: DataFrame, ranges: DataFrame, ip_col: str = "ip") -> DataFrame:
     """Add ``province``: third '|' field of the range holding the IPv4 address, else 'unknown'."""
     numbered = df.withColumn("_ip", ipv4_to_long(F.col(ip_col)))
-    regions = ranges.select("ip_start", "ip_end", F.split("region", r"\|").getItem(2).alias("_province"))
+    regions = ranges.select("ip_start", "ip_end", F.get(F.split("region", r"\|"), F.lit(2)).alias("_province"))
     found = lookup_range(numbered, "_ip", regions, "ip_start", "ip_end", ["_province"])
     return found.withColumn("province", F.coalesce(F.col("_province"), F.lit(UNKNOWN))).drop("_ip", "_province")
 

@@ -128,7 +128,8 @@ def _advance_key(key, batches, state):
         starts, ends, total, effect = np.empty(0, np.int64), np.empty(0, np.int64), 0, 0
     frames = list(batches)
     plays = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    # every input column is a 64-bit integer, so one conversion serves all of them
+    # all of these columns are 64-bit integers, so one conversion serves them; keys may be missing
+    plays = plays.drop(columns=KEYS)
     values = plays.to_numpy(np.int64)
     col = {name: values[:, i] for i, name in enumerate(plays.columns)}
     total += int(col["wall"].sum())
@@ -143,7 +144,16 @@ def _advance_key(key, batches, state):
 
 def state_updates(feed: DataFrame) -> DataFrame:
     """Per touched key, its new absolute state; keys are kept in the state store."""
-    plays = parse_video(feed).select(*KEYS, "msg_id", "ts", "te", "ps", "pe", "wall")
+    # The arrays of the state function hold whole numbers only: a play without a readable
+    # range covers nothing, and one without readable times adds nothing and comes first.
+    first, ranged = F.lit(-(2**63)), F.col("ps").isNotNull() & F.col("pe").isNotNull()
+    plays = parse_video(feed).select(
+        *KEYS,
+        F.coalesce("msg_id", first).alias("msg_id"),
+        *[F.coalesce(c, first).alias(c) for c in ("ts", "te")],
+        *[F.when(ranged, F.col(c)).otherwise(0).alias(c) for c in ("ps", "pe")],
+        F.coalesce("wall", F.lit(0)).alias("wall"),
+    )
     updates = plays.groupBy(*KEYS).applyInPandasWithState(
         _advance_key, UPDATE_TYPE, STATE_TYPE, "update", "NoTimeout"
     )

@@ -76,7 +76,7 @@ def test_salted_and_broadcast_joins_equal_plain(spark):
     dim = spark.createDataFrame([(42, "hot"), (42, "hot2"), (8, "e")], "k int, name string")
     plain = Counter(map(tuple, fact.join(dim, ["k"], "left").select("k", "x", "name").collect()))
     salted = Counter(map(tuple, salted_left_join(fact, dim, ["k"], 10).select("k", "x", "name").collect()))
-    shipped = Counter(map(tuple, broadcast_left_join(fact, dim, ["k"], max_rows=1).select("k", "x", "name").collect()))
+    shipped = Counter(map(tuple, broadcast_left_join(fact, dim, ["k"], max_bytes=1).select("k", "x", "name").collect()))
     assert plain == salted == shipped
 
 
@@ -169,10 +169,7 @@ def test_bucketed_forms_equal_plain(spark, pairs):
     assert a == b
 
 
-def test_broadcast_check_bounds_rows_and_bytes(spark):
-    from learnlytics.operators.joins import fits_broadcast
-
-    small = spark.range(100).selectExpr("id", "repeat('x', 10) AS pad")
-    assert fits_broadcast(small)
-    assert not fits_broadcast(small, max_rows=99)
-    assert not fits_broadcast(small, max_bytes=100)
+def test_wide_text_is_not_broadcast(spark):
+    fact, dim = spark.range(50).toDF("id"), spark.range(100).selectExpr("id", "repeat('x', 1000) AS pad")
+    plans = [broadcast_left_join(fact, dim, ["id"], limit)._jdf.queryExecution().optimizedPlan().toString() for limit in (10_000, 10_000_000)]
+    assert ["broadcast" in x for x in plans] == [False, True]
