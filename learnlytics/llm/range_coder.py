@@ -24,17 +24,19 @@ SYMBOLS = 3 + MOST_BITS
 SLOTS = 1024
 TOP, BOTTOM = np.uint64(1 << 56), np.uint64(1 << 48)
 MAGIC = b"TIDS1\0\0\0"
+#: What one more count of a symbol adds to the upper ends of all symbols' shares.
+STEPS = np.triu(np.full((SYMBOLS, SYMBOLS), 4, np.int32))
 
 
 class _Model:
-    """Predictions and symbol odds of every block."""
+    """Predictions of every block, and its symbol odds as running totals over the symbols."""
 
     def __init__(self, lanes: int):
         self.rows = np.arange(lanes)
         self.after_one = np.zeros((lanes, SLOTS), np.int64)
         self.after_two = np.zeros((lanes, SLOTS), np.int64)
-        self.overall = np.ones((lanes, SYMBOLS), np.int64)
-        self.local = np.zeros((lanes, 6, SYMBOLS), np.int64)
+        self.overall = np.tile(np.arange(1, SYMBOLS + 1, dtype=np.int32), (lanes, 1))
+        self.local = np.zeros((lanes * 6, SYMBOLS), np.int32)
         self.last = np.zeros(lanes, np.int64)
         self.before = np.zeros(lanes, np.int64)
         self.kind = np.full(lanes, 2)
@@ -44,12 +46,14 @@ class _Model:
         self.slot_one = self.last % SLOTS
         self.slot_two = (self.last * 31 + self.before * 17) % SLOTS
         self.one, self.two = self.after_one[self.rows, self.slot_one], self.after_two[self.rows, self.slot_two]
-        self.case = self.kind * 2 + (self.one == self.two)
-        return np.cumsum(self.overall + 4 * self.local[self.rows, self.case], axis=1)
+        self.case = self.rows * 6 + self.kind * 2 + (self.one == self.two)
+        self.seen = self.local.take(self.case, axis=0)
+        return self.overall + self.seen
 
     def learn(self, ids: np.ndarray, symbols: np.ndarray) -> None:
-        self.overall[self.rows, symbols] += 4
-        self.local[self.rows, self.case, symbols] += 4
+        steps = STEPS.take(symbols, axis=0)
+        self.overall += steps
+        self.local[self.case] = self.seen + 4 * steps
         self.after_one[self.rows, self.slot_one] = ids
         self.after_two[self.rows, self.slot_two] = ids
         self.before, self.last, self.kind = self.last, ids, np.minimum(symbols, 2)

@@ -6,6 +6,10 @@ documents, range-coded in independent, checksummed blocks (``range_coder.py``),
 with the documents' ids and lengths beside it. ``part`` and ``segment`` give
 the order, so readers find any document's place from the lengths alone.
 
+Where a tokenizer drops white space, a word's ids don't depend on the words
+around it. Each distinct word of a segment is then encoded once; with other
+tokenizers, each distinct text is.
+
 Defined cases: a null text is empty and has the end id alone; a null doc_id
 sorts first; rows with the same doc_id follow each other by text; an empty
 table gives an empty result.
@@ -13,6 +17,7 @@ table gives an empty result.
 
 from __future__ import annotations
 
+import itertools
 import os
 import zlib
 from collections.abc import Iterator
@@ -24,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnlytics.llm.range_coder import decode, encode
-from learnlytics.llm.words import slices
+from learnlytics.llm.words import find_words, runs, slices
 from learnlytics.session import run_folder
 from learnlytics.sources.tables import read_table
 
@@ -33,6 +38,31 @@ END = 2
 SEGMENT_BYTES = 4 << 20
 
 
+def drops_space(tokenizer) -> bool:
+    """Whether words are encoded alike with and without white space and other words beside them."""
+    ids = [tokenizer.encode(x, add_special_tokens=False).ids for x in ("a \t\n b", "a", "b")]
+    return ids[0] == ids[1] + ids[2]
+
+
+def token_ids(tokenizer, texts: pa.Array, end: int, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts, each followed by ``end``, and the number of ids of each text."""
+    if by_word:
+        w = find_words(texts)
+        _, at, unit = np.unique(w.hashes, return_index=True, return_inverse=True)
+        data, first = w.data.tobytes(), w.first
+        distinct = [data[a:b].decode() for a, b in zip(w.starts[at].tolist(), w.ends[at].tolist())]
+    else:
+        coded = texts.dictionary_encode()
+        distinct, unit, first = coded.dictionary.to_pylist(), coded.indices.to_numpy(), np.arange(len(texts) + 1)
+    found = [x.ids for x in tokenizer.encode_batch_fast(distinct, add_special_tokens=False)] + [[end]]
+    sizes = np.array([len(x) for x in found])
+    flat = np.fromiter(itertools.chain.from_iterable(found), np.int64, int(sizes.sum()))
+    unit = np.insert(unit, first[1:], len(distinct))
+    counts = sizes[unit]
+    ids = flat[np.repeat((np.cumsum(sizes) - sizes)[unit], counts) + runs(counts)]
+    return ids, np.add.reduceat(counts, first[:-1] + np.arange(len(texts)))
+
+
 def write_tokens(docs: DataFrame, path: str, vocabulary: str, end: int = END) -> None:
     """Encode all texts with the tokenizer in ``vocabulary`` and store them below ``path``.
 
@@ -42,18 +72,19 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end: int = END) ->
         definition = file.read()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core already
         from tokenizers import Tokenizer
 
         tokenizer, part = Tokenizer.from_str(definition), TaskContext.get().partitionId()
+        by_word = drops_space(tokenizer)
         for number, rows in enumerate(slices(batches, most=SEGMENT_BYTES)):
-            found = tokenizer.encode_batch_fast(rows.column("text").to_pylist(), add_special_tokens=False)
-            ids = [np.array([*x.ids, end], np.int64) for x in found]
+            ids, lengths = token_ids(tokenizer, rows.column("text"), end, by_word)
             columns = [
                 pa.array([part]),
                 pa.array([number]),
                 pa.array([rows.column("doc_id").to_pylist()], pa.list_(rows.schema.field("doc_id").type)),
-                pa.array([[len(x) for x in ids]], pa.list_(pa.int64())),
-                pa.array([encode(np.concatenate(ids))], pa.binary()),
+                pa.array([lengths], pa.list_(pa.int64())),
+                pa.array([encode(ids)], pa.binary()),
             ]
             yield pa.record_batch(columns, ["part", "segment", "doc_ids", "lengths", "data"])
 
