@@ -35,7 +35,9 @@ from learnlytics.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 END = 2
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 2 << 20
+AT_ONCE = 5000
+KEPT = 300_000
 
 
 def drops_space(tokenizer) -> bool:
@@ -44,8 +46,11 @@ def drops_space(tokenizer) -> bool:
     return ids[0] == ids[1] + ids[2]
 
 
-def token_ids(tokenizer, texts: pa.Array, end: int, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts, each followed by ``end``, and the number of ids of each text."""
+def token_ids(tokenizer, texts: pa.Array, end: int, by_word: bool, known: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts, each followed by ``end``, and the number of ids of each text.
+
+    ``known`` keeps the ids of words for the next call.
+    """
     if by_word:
         w = find_words(texts)
         _, at, unit = np.unique(w.hashes, return_index=True, return_inverse=True)
@@ -54,9 +59,16 @@ def token_ids(tokenizer, texts: pa.Array, end: int, by_word: bool) -> tuple[np.n
     else:
         coded = texts.dictionary_encode()
         distinct, unit, first = coded.dictionary.to_pylist(), coded.indices.to_numpy(), np.arange(len(texts) + 1)
-    found = [x.ids for x in tokenizer.encode_batch_fast(distinct, add_special_tokens=False)] + [[end]]
-    sizes = np.array([len(x) for x in found])
-    flat = np.fromiter(itertools.chain.from_iterable(found), np.int64, int(sizes.sum()))
+    if len(known) > KEPT:
+        known.clear()
+    for part in itertools.batched([x for x in distinct if x not in known], AT_ONCE):  # results take far more memory than the ids
+        for word, made in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+            known[word] = np.array(made.ids, np.int32).tobytes()
+    found = [*map(known.__getitem__, distinct), np.array([end], np.int32).tobytes()]
+    if not by_word:
+        known.clear()
+    sizes = np.array([len(x) // 4 for x in found])
+    flat = np.frombuffer(b"".join(found), np.int32)
     unit = np.insert(unit, first[1:], len(distinct))
     counts = sizes[unit]
     ids = flat[np.repeat((np.cumsum(sizes) - sizes)[unit], counts) + runs(counts)]
@@ -76,9 +88,9 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end: int = END) ->
         from tokenizers import Tokenizer
 
         tokenizer, part = Tokenizer.from_str(definition), TaskContext.get().partitionId()
-        by_word = drops_space(tokenizer)
+        by_word, known = drops_space(tokenizer), {}
         for number, rows in enumerate(slices(batches, most=SEGMENT_BYTES)):
-            ids, lengths = token_ids(tokenizer, rows.column("text"), end, by_word)
+            ids, lengths = token_ids(tokenizer, rows.column("text"), end, by_word, known)
             columns = [
                 pa.array([part]),
                 pa.array([number]),
