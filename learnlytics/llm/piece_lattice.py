@@ -37,7 +37,7 @@ from learnlytics.sources.tables import read_table
 MODEL = "piece_bpe_32k.model"
 N_BEST = 3
 SPACE = "▁"
-KEPT = 400_000
+KEPT = 200_000
 _STRETCH = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
