@@ -6,14 +6,15 @@ an A* search that runs backward from the end, so it meets the segmentations in
 order of their score, and stops after the N best.
 
 No piece holds a word and a space after it, so the lattice narrows to one point
-before each space. Each stretch between such points is searched once per task
-and kept; the N best of a text are put together from the stretches' own.
+before each space, and around line ends and tabs if no piece holds them. The best
+ids of each stretch between such points are kept for its next occurrence. A text's
+N best differ only in the stretches that lose least by it; A* searches those.
 
 Piece scores are log probabilities by Zipf's law over the vocabulary's merge
 order. Characters without a piece are spelled in byte pieces.
 
 Defined cases: a null text is empty; an empty text has no piece, one
-segmentation and score 0; ties go to the piece with the lower id; the visible
+segmentation and score 0; ties go to the longer last piece; the visible
 space character U+2581 reads back as a space.
 """
 
@@ -22,10 +23,12 @@ from __future__ import annotations
 import heapq
 import itertools
 import math
+import operator
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +40,10 @@ from learnlytics.sources.tables import read_table
 MODEL = "piece_bpe_32k.model"
 N_BEST = 3
 SPACE = "▁"
-KEPT = 200_000
-_STRETCH = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: Characters of all stretches that a worker keeps, so that long ones cannot fill its memory.
+KEPT = 3_000_000
+
+_by_score = operator.itemgetter(0)
 
 
 @dataclass
@@ -50,59 +55,99 @@ class Pieces:
     byte_score: float
     spelled: list[bytes]
     longest: int
-    kept: dict[str, tuple] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        self.steps: dict[str, tuple] = {piece[:n]: () for piece in self.known for n in range(1, len(piece))}
+        self.steps |= {piece: ((number,), score) for piece, (number, score) in self.known.items()}
+        alone = "".join(c for c in "\n\t" if not any(c in piece for piece in self.known))
+        self.cut = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" + (f"|[{alone}]" if alone else ""))
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start anew with no stretch kept."""
+        self.held = 0
+        self.number: dict[str, int] = {}
+        self.ids: list[bytes] = []
+        self.scores, self.losses = array("d"), array("d")
+
+    def forward(self, text: str) -> tuple[list[float], list[list[tuple]]]:
+        """The best score up to every position, and the pieces that end there as (score up to its end, start, ids)."""
+        get, size = self.steps.get, len(text)
+        best, into = [0.0] + [-math.inf] * size, [[] for _ in range(size + 1)]
+        for start, character in enumerate(text):
+            so_far = best[start]
+            if character not in self.known:
+                spelled = tuple([self.bytes_at[b] for b in character.encode()])
+                total = so_far + self.byte_score * len(spelled)
+                into[start + 1].append((total, start, spelled))
+                if total > best[start + 1]:
+                    best[start + 1] = total
+            for end in range(start + 1, size + 1):
+                piece = get(text[start:end])
+                if piece is None:  # no piece begins like this
+                    break
+                if piece:
+                    total = so_far + piece[1]
+                    into[end].append((total, start, piece[0]))
+                    if total > best[end]:
+                        best[end] = total
+        return best, into
 
     def search(self, text: str, most: int = N_BEST) -> list[tuple[float, tuple]]:
         """The ``most`` best segmentations as (score, ids), best first."""
-        best, into = [0.0], [[]]
-        for end in range(1, len(text) + 1):
-            found, top = [], -math.inf
-            for start in range(max(0, end - self.longest), end):
-                piece = self.known.get(text[start:end])
-                if piece:
-                    found.append((start, (piece[0],), piece[1]))
-                    top = max(top, best[start] + piece[1])
-            if text[end - 1] not in self.known:
-                spelled = tuple(self.bytes_at[b] for b in text[end - 1].encode())
-                found.append((end - 1, spelled, self.byte_score * len(spelled)))
-                top = max(top, best[end - 1] + found[-1][2])
-            best.append(top)
-            into.append(found)
-        open_ends, out = [(-best[-1], len(text), 0.0, ())], []
+        best, into = self.forward(text)
+        open_ends, out = [(0.0, len(text), ())], []
         while open_ends and len(out) < most:
-            _, at, score, after = heapq.heappop(open_ends)
+            loss, at, after = heapq.heappop(open_ends)
             if not at:
                 ids = []
                 while after:
                     ids.extend(after[0])
                     after = after[1]
-                out.append((score, tuple(ids)))
+                out.append((best[-1] - loss, tuple(ids)))
                 continue
-            for start, ids, own in into[at]:
-                heapq.heappush(open_ends, (-(best[start] + own + score), start, own + score, (ids, after)))
+            for total, start, ids in into[at]:
+                heapq.heappush(open_ends, (loss + best[at] - total, start, (ids, after)))
         return out
 
-    def stretch(self, text: str, most: int) -> tuple:
-        """Ids of the best segmentation, its score, the loss of the second, and all scores."""
-        found = self.search(text, most)
-        scores = [s for s, _ in found]
-        if len(self.kept) >= KEPT:
-            self.kept.clear()
-        made = self.kept[text] = np.array(found[0][1], np.int32).tobytes(), scores[0], scores[0] - scores[1] if len(scores) > 1 else math.inf, scores
-        return made
+    def _keep(self, text: str) -> None:
+        """Keep the best ids of a stretch, their score, and what the second best loses.
+
+        The second best leaves the best way at one place, so the losses beside that way tell it.
+        """
+        best, into = self.forward(text)
+        at, ids, loss = len(text), [], math.inf
+        while at:
+            top = max(into[at], key=_by_score) if len(into[at]) > 1 else into[at][0]
+            for edge in into[at]:
+                if edge is not top and best[at] - edge[0] < loss:
+                    loss = best[at] - edge[0]
+            ids.append(top[2])
+            at = top[1]
+        self.number[text] = len(self.ids)
+        self.held += len(text)
+        self.ids.append(array("i", itertools.chain.from_iterable(reversed(ids))).tobytes())
+        self.scores.append(best[-1])
+        self.losses.append(loss)
 
     def encode(self, text: str, most: int = N_BEST) -> tuple[np.ndarray, list[float]]:
         """Ids of the best segmentation and the scores of the ``most`` best."""
         if not text:
             return np.zeros(0, np.int32), [0.0]
-        get = self.kept.get
-        parts = [get(x) or self.stretch(x, most) for x in _STRETCH.findall(SPACE + text.replace(" ", SPACE))]
-        # Only the stretches with the smallest losses can differ among the N best.
-        close = heapq.nsmallest(most - 1, parts, key=lambda x: x[2])
-        total, losses = sum(x[1] for x in parts), [0.0]
-        for part in close:
-            losses = heapq.nsmallest(most, (a + part[1] - s for a, s in itertools.product(losses, part[3])))
-        return np.frombuffer(b"".join([x[0] for x in parts]), np.int32), [total - x for x in losses]
+        if self.held > KEPT:
+            self._forget()
+        parts = self.cut.findall(SPACE + text.replace(" ", SPACE))
+        for part in set(parts).difference(self.number):
+            self._keep(part)
+        at = list(map(self.number.__getitem__, parts))
+        total, losses = float(np.frombuffer(self.scores)[at].sum()), np.frombuffer(self.losses)[at]
+        # Only the stretches whose second best loses least can differ among the N best.
+        close = np.argpartition(losses, most - 2)[: most - 1] if 1 < most <= len(at) else range(len(at))
+        least = [0.0]
+        for part in close if most > 1 else []:
+            found = self.search(parts[part], most)
+            least = heapq.nsmallest(most, (a + found[0][0] - s for a, (s, _) in itertools.product(least, found)))
+        return np.frombuffer(b"".join(map(self.ids.__getitem__, at)), np.int32), [total - x for x in least]
 
     def decode(self, ids: list[int]) -> str:
         text = b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace")
