@@ -66,27 +66,32 @@ class _Interval:
         self.low = np.zeros(lanes, np.uint64)
         self.width = np.full(lanes, ~np.uint64(0))
 
-    def narrow(self, start: np.ndarray, share: np.ndarray, unit: np.ndarray):
-        """Take a share of the interval; yields the blocks that give off a byte, again and again."""
-        self.low = self.low + start * unit
-        self.width = share * unit
+    def narrow(self, offset: np.ndarray, width: np.ndarray):
+        """Take a part of the interval; yields the blocks that give off a byte, again and again."""
+        self.low, self.width = self.low + offset, width
+        at, low = np.arange(len(width)), self.low
         while True:
-            sure = (self.low ^ (self.low + self.width)) < TOP
-            tight = ~sure & (self.width < BOTTOM)
-            out = np.flatnonzero(sure | tight)
-            if not len(out):
+            sure = (low ^ (low + width)) < TOP
+            more = np.flatnonzero(sure | (width < BOTTOM))
+            if not len(more):
                 return
-            at = np.flatnonzero(tight)
-            self.width[at] = (~self.low[at] + np.uint64(1)) & (BOTTOM - np.uint64(1))
-            yield out
-            self.low[out] <<= np.uint64(8)
-            self.width[out] <<= np.uint64(8)
+            at, low, width, sure = at[more], low[more], width[more], sure[more]
+            yield at
+            width = np.where(sure, width, (~low + np.uint64(1)) & (BOTTOM - np.uint64(1))) << np.uint64(8)
+            low = low << np.uint64(8)
+            self.low[at], self.width[at] = low, width
 
 
 def _bit_lengths(ids: np.ndarray) -> np.ndarray:
     return np.frexp(ids.astype(np.float64))[1]
 
 
+def _share(unit: np.ndarray, ends: np.ndarray, rows: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Offset and width of each block's symbol in its interval."""
+    low = np.where(symbols > 0, ends[rows, symbols - 1], 0)
+    return low.astype(np.uint64) * unit, (ends[rows, symbols] - low).astype(np.uint64) * unit
+
+
 def _sizes(count: int) -> np.ndarray:
     full, rest = divmod(count, BLOCK)
     return np.array([BLOCK] * full + [rest] * (rest > 0), np.int64)
@@ -114,12 +119,11 @@ def encode(ids: np.ndarray) -> bytes:
         ends = model.predict()
         bits = _bit_lengths(now)
         symbols = np.where(now == model.two, 0, np.where(now == model.one, 1, 2 + bits))
-        high = ends[model.rows, symbols]
-        low = np.where(symbols > 0, ends[model.rows, symbols - 1], 0)
-        give(interval.narrow(low.astype(np.uint64), (high - low).astype(np.uint64), interval.width // ends[:, -1].astype(np.uint64)))
+        start, width = _share(interval.width // ends[:, -1].astype(np.uint64), ends, model.rows, symbols)
         free = np.where(symbols > 2, bits - 1, 0).astype(np.uint64)  # the highest bit is known
         rest = np.where(symbols > 2, now, 0).astype(np.uint64) & ((np.uint64(1) << free) - np.uint64(1))
-        give(interval.narrow(rest, np.ones(lanes, np.uint64), interval.width >> free))
+        width >>= free
+        give(interval.narrow(start + rest * width, width))
         model.learn(now, symbols)
     for _ in range(8):
         give([model.rows])
@@ -152,14 +156,11 @@ def decode(data: bytes) -> np.ndarray:
         unit = interval.width // ends[:, -1].astype(np.uint64)
         value = np.minimum((code - interval.low) // unit, (ends[:, -1] - 1).astype(np.uint64)).astype(np.int64)
         symbols = (ends <= value[:, None]).sum(axis=1)
-        high = ends[model.rows, symbols]
-        low = np.where(symbols > 0, ends[model.rows, symbols - 1], 0)
-        for moved in interval.narrow(low.astype(np.uint64), (high - low).astype(np.uint64), unit):
-            take(moved)
+        start, width = _share(unit, ends, model.rows, symbols)
         free = np.where(symbols > 2, symbols - 3, 0).astype(np.uint64)
-        unit = interval.width >> free
-        rest = (code - interval.low) // unit & ((np.uint64(1) << free) - np.uint64(1))
-        for moved in interval.narrow(rest, np.ones(lanes, np.uint64), unit):
+        width >>= free
+        rest = np.minimum((code - interval.low - start) // width, (np.uint64(1) << free) - np.uint64(1))
+        for moved in interval.narrow(start + rest * width, width):
             take(moved)
         literal = np.where(symbols > 2, (np.uint64(1) << free) | rest, np.uint64(0)).astype(np.int64)
         now = np.where(symbols == 0, model.two, np.where(symbols == 1, model.one, literal))
