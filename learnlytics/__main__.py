@@ -37,6 +37,7 @@ def _streams(spark: SparkSession, args):
         "register_sliding": lambda src, p, **kw: register.start_sliding(spark, src, p, lateness=args.lateness, **kw),
         "register_totals": lambda src, p, **kw: register.start_totals(spark, src, p, **kw),
         "quiz_points": lambda src, p, **kw: quiz.start_point_state(spark, src, p, **kw),
+        "wrong_questions": lambda src, p, **kw: quiz.start_wrong_questions(spark, src, p, **kw),
         "page_jumps": lambda src, p, **kw: page.start_jumps(spark, src, p, **kw),
         "page_funnel": lambda src, p, **kw: page.start_funnel(spark, src, p, **kw),
         "page_provinces": lambda src, p, **kw: page.start_provinces(spark, src, ranges(), p, **kw),
@@ -56,7 +57,7 @@ def main(argv: list[str] | None = None) -> None:
     d.add_argument("--out", required=True, help="warehouse folder to write")
     d.add_argument("--day", default=None, help="load day yyyyMMdd; every day when omitted")
     s = sub.add_parser("stream", help="start a stream job")
-    s.add_argument("job", choices=["register_sliding", "register_totals", "quiz_points", "page_jumps", "page_funnel",
+    s.add_argument("job", choices=["register_sliding", "register_totals", "quiz_points", "wrong_questions", "page_jumps", "page_funnel",
                                    "page_provinces", "page_top3", "video_state", "archive", *WATCH_TOTALS])
     s.add_argument("--topic", default=None, help="topic name of the source (archive, Kafka)")
     s.add_argument("--servers", default=None, help="Kafka servers; reads --topic instead of a landing folder")

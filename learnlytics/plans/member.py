@@ -247,6 +247,16 @@ def dws_member_zipper(spark: SparkSession, base: str) -> DataFrame:
     return merge_history(None, daily, keys=["uid", "dn"])
 
 
+def valid_on(history: DataFrame, day: str) -> DataFrame:
+    """The history row of each member that holds on ``day`` (yyyy-MM-dd); a range includes its first day, not its last."""
+    return history.where((F.col("start_time") <= day) & (F.col("end_time") > day)).withColumn("as_of", F.lit(day))
+
+
+def member_history_as_of(spark: SparkSession, base: str, day: str = "2024-03-18") -> DataFrame:
+    """What each member had paid, and their VIP level, as of a day."""
+    return valid_on(dws_member_zipper(spark, base), day)
+
+
 # ------------------------------------------------------------------ reports
 
 REPORT_DIMENSIONS = ("appregurl", "sitename", "regsourcename", "adname", "memberlevel", "vip_level")

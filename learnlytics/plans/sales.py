@@ -211,3 +211,46 @@ def sales_summary(cart: DataFrame, pay: DataFrame, day: str | None = None) -> Da
 
 def course_sales_summary(spark: SparkSession, base: str, day: str | None = None) -> DataFrame:
     return sales_summary(dwd_course_shopping_cart(spark, base), dwd_course_pay(spark, base), day)
+
+
+# ----------------------------------------------------------- reconciliation
+
+
+def _order_totals(rows: DataFrame, amount: str, prefix: str, total: str) -> DataFrame:
+    """Rows and money per (orderid, dn); no total if any amount is unreadable.
+
+    Rows equal in every column are log copies. Dealing them out by order first
+    lets copies, totals and the later join share one shuffle.
+    """
+    distinct = rows.repartition("orderid", "dn").distinct()
+    money = plain_decimal(F.col(amount))
+    return distinct.groupBy("orderid", "dn").agg(
+        F.count(F.lit(1)).alias(f"{prefix}_rows"),
+        F.when(F.count(money) == F.count(F.lit(1)), F.sum(money)).cast("decimal(20,4)").alias(total),
+    )
+
+
+def reconcile_orders(cart: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each order's cart lines against its payments, over all days."""
+    carts = _order_totals(cart, "sellmoney", "cart", "cart_total")
+    paid = _order_totals(payments, "paymoney", "payment", "paid_total")
+    difference = F.col("difference")
+    status = (
+        F.when(F.col("cart_rows") == 0, "no cart")
+        .when(F.col("payment_rows") == 0, "unpaid")
+        .when(difference.isNull(), "unknown")
+        .when(difference == 0, "paid")
+        .when(difference < 0, "underpaid")
+        .otherwise("overpaid")
+    )
+    return carts.join(paid, ["orderid", "dn"], "full").select(
+        "orderid", "dn",
+        F.coalesce("cart_rows", F.lit(0).cast("long")).alias("cart_rows"), "cart_total",
+        F.coalesce("payment_rows", F.lit(0).cast("long")).alias("payment_rows"), "paid_total",
+        (F.col("paid_total") - F.col("cart_total")).cast("decimal(20,4)").alias("difference"),
+    ).withColumn("status", status)
+
+
+def order_payment_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Flags orders that are unpaid, underpaid, overpaid or have no cart line."""
+    return reconcile_orders(read_table(spark, base, "cart_lines"), read_table(spark, base, "course_payments"))

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,13 +94,17 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType, keys: Sequ
     return _newest_per_key(rows, keys, schema.fieldNames())
 
 
-def upsert_sink(root: str, keys: Sequence[str], schema: T.StructType, compact_every: int = COMPACT_EVERY):
-    """foreachBatch function: append the batch's changed rows; compact now and then."""
+def upsert_sink(root: str, keys: Sequence[str], schema: T.StructType, compact_every: int = COMPACT_EVERY, live: Column | None = None):
+    """foreachBatch function: append the batch's changed rows; compact now and then.
+
+    Rows that are not ``live`` mark keys that have left the table; a compaction leaves them out.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_version(batch.select(*schema.fieldNames()), root, batch_id)
         if compact_every and batch_id % compact_every == compact_every - 1:
             spark = batch.sparkSession
-            write_version(read_latest(spark, root, schema, keys, upto=batch_id), root, batch_id, prefix="c")
+            latest = read_latest(spark, root, schema, keys, upto=batch_id)
+            write_version(latest if live is None else latest.where(live), root, batch_id, prefix="c")
 
     return sink

@@ -13,18 +13,19 @@ QUERIES = {
     "ods_line_quarantine": line_quarantine_query,
     **{n: getattr(member, n) for n in [
         "dwd_member", "dwd_member_regtype", "dwd_base_ad", "dwd_base_website", "dwd_pcentermempaymoney", "dwd_vip_level",
-        "dws_member", "dws_member_api", "member_daily_pay", "dws_member_zipper", "ads_register_appregurlnum",
+        "dws_member", "dws_member_api", "member_daily_pay", "dws_member_zipper", "member_history_as_of", "ads_register_appregurlnum",
         "ads_register_sitenamenum", "ads_register_regsourcenamenum", "ads_register_adnamenum",
         "ads_register_memberlevelnum", "ads_register_viplevelnum", "ads_register_top3memberpay"]},
     **{n: getattr(quiz, n) for n in dir(quiz) if n.startswith(("dwd_qz", "dws_", "ads_"))},
     **{n: getattr(sales, n) for n in [
         "dwd_sale_course", "dwd_course_pay", "dwd_course_shopping_cart", "dwd_course_pay_cluster",
         "dwd_course_shopping_cart_cluster", "dws_salecourse_detail", "salecourse_salted", "salecourse_broadcast",
-        "salecourse_bucketed", "course_cart_counts", "course_sales_summary"]},
+        "salecourse_bucketed", "course_cart_counts", "course_sales_summary", "order_payment_reconciliation"]},
     "register_sliding_count": register.register_sliding_count,
     "register_running_total": register.register_running_total,
     "qz_point_history": quiz_stream.qz_point_history,
     "qz_point_mastery": quiz_stream.qz_point_mastery,
+    "wrong_question_book": quiz_stream.wrong_question_book,
     "page_jump_count": page.page_jump_count,
     "page_conversion_rate": page.page_conversion_rate,
     "province_click_count": page.province_click_count,

@@ -64,6 +64,13 @@ def test_quiz_state_resumes(spark, data_dir):
     check(spark, data_dir, "qz_point_mastery", quiz.mastery_view(state))
 
 
+def test_corrected_questions_leave_the_stored_table(spark, data_dir):
+    paths = resumed(spark, data_dir, "quiz_feed", lambda src, p, **kw: quiz.start_wrong_questions(spark, src, p, compact_every=2, **kw))
+    state = serving_table(spark, paths, quiz.QUESTION_SCHEMA, quiz.QUESTION_KEYS)
+    assert state.where("not wrong").isEmpty()  # the fourth batch ended with a compaction
+    check(spark, data_dir, "wrong_question_book", quiz.wrong_view(state))
+
+
 def test_page_jobs_resume(spark, data_dir):
     ranges = read_table(spark, f"{data_dir}/sf0.01", "ip_ranges")
     jobs = [
