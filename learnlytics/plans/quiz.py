@@ -10,7 +10,10 @@ Spark's size check and the fact is never shuffled for them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import mul
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -227,6 +230,26 @@ def build_answer_wide(
     )
 
 
+def build_answer_copies(
+    answers: DataFrame, course: DataFrame, chapter: DataFrame, major: DataFrame, paper: DataFrame, question: DataFrame
+) -> DataFrame:
+    """The answer wide table for counts and sums: each answer once per paper view name.
+
+    ``copies`` is the number of its rows in the wide table, the product of its
+    matches in each dimension, so no answer is multiplied before it is summed.
+    """
+    dims = {"sitecourseid": course, "chapterid": chapter, "majorid": major, "paperviewid": paper, "questionid": question}
+    counted = {
+        key: dim.groupBy(key, *DAY_KEYS, *(["paperviewname"] if key == "paperviewid" else [])).agg(F.count(F.lit(1)).alias(f"{key}_copies"))
+        for key, dim in dims.items()
+    }
+    rows = answers.select(*dims, "spendtime", "score", F.col("question_answer").alias("user_question_answer"), *DAY_KEYS)
+    for key, dim in stage_many(counted).items():
+        rows = rows.join(dim, [key, *DAY_KEYS])
+    copies = reduce(mul, [F.col(f"{key}_copies") for key in dims])
+    return rows.select("paperviewid", "paperviewname", "questionid", "spendtime", "score", "user_question_answer", copies.alias("copies"), *DAY_KEYS)
+
+
 def dws_qz_chapter(spark: SparkSession, base: str, day: str | None = None) -> DataFrame:
     s = log_specs
     return build_chapter_wide(
@@ -265,15 +288,17 @@ def dws_qz_question(spark: SparkSession, base: str, day: str | None = None) -> D
 
 
 def dws_user_paper_detail(spark: SparkSession, base: str, day: str | None = None) -> DataFrame:
+    return build_answer_wide(*_answer_inputs(spark, base, day))
+
+
+def _answer_inputs(spark: SparkSession, base: str, day: str | None) -> list[DataFrame]:
     answers = _on_day(dwd_qz_member_paper_question(spark, base), day)
-    return build_answer_wide(
-        answers,
-        dws_qz_course(spark, base, day),
-        dws_qz_chapter(spark, base, day),
-        dws_qz_major(spark, base, day),
-        dws_qz_paper(spark, base, day),
-        dws_qz_question(spark, base, day),
-    )
+    dims = (dws_qz_course, dws_qz_chapter, dws_qz_major, dws_qz_paper, dws_qz_question)
+    return [answers, *(dim(spark, base, day) for dim in dims)]
+
+
+def _answer_copies(spark: SparkSession, base: str, day: str | None) -> DataFrame:
+    return build_answer_copies(*_answer_inputs(spark, base, day))
 
 
 # ------------------------------------------------------------------ reports
@@ -281,11 +306,20 @@ def dws_user_paper_detail(spark: SparkSession, base: str, day: str | None = None
 VIEW_KEYS = ["paperviewid", "paperviewname", "dn", "dt"]
 
 
+def _copies_if(detail: DataFrame, condition: Column) -> Column:
+    """Number of wide rows that meet a condition; a row stands for ``copies`` rows if it has that column."""
+    return F.sum(F.when(condition, _copies(detail)).otherwise(F.lit(0).cast("bigint")))
+
+
+def _copies(detail: DataFrame) -> Column:
+    return F.col("copies") if "copies" in detail.columns else F.lit(1).cast("bigint")
+
+
 def paper_avg_time_and_score(detail: DataFrame) -> DataFrame:
     """Exact means of score and time spent per paper view, half-up to 0.1."""
     agg = detail.groupBy(*VIEW_KEYS).agg(
-        F.sum("score").alias("s_score"), F.count("score").alias("n_score"),
-        F.sum("spendtime").alias("s_time"), F.count("spendtime").alias("n_time"),
+        F.sum(F.col("score") * _copies(detail)).alias("s_score"), _copies_if(detail, F.col("score").isNotNull()).alias("n_score"),
+        F.sum(F.col("spendtime") * _copies(detail)).alias("s_time"), _copies_if(detail, F.col("spendtime").isNotNull()).alias("n_time"),
     )
     return agg.select(
         "paperviewid", "paperviewname",
@@ -326,7 +360,7 @@ def paper_pass_detail(detail: DataFrame) -> DataFrame:
     """Fail (0..60) and pass (>60) counts per view; both must be positive."""
     fail = (F.col("score") >= 0) & (F.col("score") <= 60)
     per_name = detail.groupBy(*VIEW_KEYS).agg(
-        F.count_if(fail).alias("name_fail"), F.count_if(F.col("score") > 60).alias("name_pass")
+        _copies_if(detail, fail).alias("name_fail"), _copies_if(detail, F.col("score") > 60).alias("name_pass")
     )
     view = Window.partitionBy("paperviewid", "dn", "dt")
     counted = per_name.select(
@@ -346,8 +380,8 @@ def paper_pass_detail(detail: DataFrame) -> DataFrame:
 
 def question_error_detail(detail: DataFrame) -> DataFrame:
     agg = detail.groupBy("questionid", "dn", "dt").agg(
-        F.count_if(F.col("user_question_answer") == 0).alias("errcount"),
-        F.count_if(F.col("user_question_answer") == 1).alias("rightcount"),
+        _copies_if(detail, F.col("user_question_answer") == 0).alias("errcount"),
+        _copies_if(detail, F.col("user_question_answer") == 1).alias("rightcount"),
     )
     kept = agg.where((F.col("errcount") > 0) & (F.col("rightcount") > 0))
     return kept.select(
@@ -358,11 +392,11 @@ def question_error_detail(detail: DataFrame) -> DataFrame:
 
 
 def ads_paper_avgtimeandscore(spark: SparkSession, base: str, day: str | None = None) -> DataFrame:
-    return paper_avg_time_and_score(dws_user_paper_detail(spark, base, day))
+    return paper_avg_time_and_score(_answer_copies(spark, base, day))
 
 
 def ads_paper_maxdetail(spark: SparkSession, base: str, day: str | None = None) -> DataFrame:
-    return paper_max_min(dws_user_paper_detail(spark, base, day))
+    return paper_max_min(_answer_copies(spark, base, day))
 
 
 def ads_top3_userdetail(spark: SparkSession, base: str, day: str | None = None) -> DataFrame:
@@ -381,11 +415,11 @@ def ads_paper_scoresegment_user(spark: SparkSession, base: str, day: str | None
 
 
 def ads_user_paper_detail(spark: SparkSession, base: str, day: str | None = None) -> DataFrame:
-    return paper_pass_detail(dws_user_paper_detail(spark, base, day))
+    return paper_pass_detail(_answer_copies(spark, base, day))
 
 
 def ads_user_question_detail(spark: SparkSession, base: str, day: str | None = None) -> DataFrame:
     """Question error rates, most errors first."""
-    return question_error_detail(dws_user_paper_detail(spark, base, day)).orderBy(
+    return question_error_detail(_answer_copies(spark, base, day)).orderBy(
         "dt", F.col("errcount").desc(), "questionid", "dn"
     )
