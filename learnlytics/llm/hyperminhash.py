@@ -2,9 +2,9 @@
 
 A set of 64-bit hashes falls into REGISTERS buckets by its top bits. A register
 keeps of the least remaining value only how many zeros it starts with and its
-next MANTISSA bits, in 16 bits altogether. Empty registers copy another one,
-chosen by a fixed sequence for each register, so small sets compare as well as
-large ones.
+next MANTISSA bits, in 16 bits altogether. An empty register takes the least
+hash of all values, by a hash function of its own. This depends on the values
+alone, not on how many there are, so small sets compare as well as large ones.
 """
 
 from __future__ import annotations
@@ -19,9 +19,8 @@ BAND = 6
 BANDS = 32
 SHINGLE = 3
 
-_TRIES = 48
 _rng = np.random.default_rng(11)
-_SOURCES = _rng.integers(0, REGISTERS, (_TRIES, REGISTERS))
+_SPREAD = _rng.integers(1, 1 << 63, REGISTERS, dtype=np.uint64) << np.uint64(1) | np.uint64(1)
 _ORDER = _rng.permutation(REGISTERS)[: BAND * BANDS].reshape(BANDS, BAND)
 _FACTORS = (_rng.integers(1, 1 << 62, BAND, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
 
@@ -48,28 +47,24 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> list[np.ndarray]:
     return out
 
 
+def _compress(values: np.ndarray) -> np.ndarray:
+    """How many zeros each value starts with, and the MANTISSA bits after its first one."""
+    zeros = np.maximum(64 - np.frexp(values.astype(np.float64))[1], 0)
+    mantissa = (values << (zeros + 1).astype(np.uint64)) >> np.uint64(64 - MANTISSA)
+    return (zeros.astype(np.uint64) << np.uint64(MANTISSA) | mantissa).astype(np.uint16)
+
+
 def sketch(values: np.ndarray) -> np.ndarray:
     """The registers of a sorted, non-empty set."""
     buckets = (values >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
     first = np.append(True, buckets[1:] != buckets[:-1])
-    rest = values[first] << np.uint64(BUCKET_BITS) | np.uint64(1 << (BUCKET_BITS - 1))
-    zeros = 63 - np.frexp(rest.astype(np.float64))[1] + 1
-    zeros = np.maximum(zeros, 0)
-    mantissa = (rest << (zeros + 1).astype(np.uint64)) >> np.uint64(64 - MANTISSA)
-    out = np.zeros(REGISTERS, np.uint16)
-    full = np.zeros(REGISTERS, bool)
-    out[buckets[first]] = (zeros.astype(np.uint64) << np.uint64(MANTISSA) | mantissa).astype(np.uint16)
-    full[buckets[first]] = True
-    missing = np.flatnonzero(~full)
-    for sources in _SOURCES:
-        if not len(missing):
-            return out
-        found = full[sources[missing]]
-        out[missing[found]] = out[sources[missing[found]]]
-        missing = missing[~found]
-    have = np.flatnonzero(full)  # sets of very few values: deal them out in turn
-    out[missing] = out[have[mix(missing.astype(np.uint64)) % np.uint64(len(have))]]
-    return out
+    least = np.zeros(REGISTERS, np.uint64)
+    least[buckets[first]] = values[first] << np.uint64(BUCKET_BITS)
+    empty = np.ones(REGISTERS, bool)
+    empty[buckets[first]] = False
+    if empty.any():
+        least[empty] = (_SPREAD[empty, None] * mix(values)).min(axis=1)
+    return _compress(least | np.uint64(1 << (BUCKET_BITS - 1)))
 
 
 def band_keys(registers: np.ndarray) -> np.ndarray:

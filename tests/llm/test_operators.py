@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from learnlytics.llm import backoff_model, decontamination, language, line_frequency, line_labels, long_repeats, near_copies, piece_lattice, range_coder, site_lines, token_files
+from learnlytics.llm import backoff_model, decontamination, hyperminhash, language, line_frequency, line_labels, long_repeats, near_copies, piece_lattice, range_coder, site_lines, token_files
 
 WORDS = [a + b for a in ("ba", "ko", "tu", "mi", "re") for b in ("lan", "do", "", "s", "x.")]
 
@@ -58,6 +58,18 @@ def test_near_copies(spark, docs, texts):
     assert [tuple(r) for r in found] == [(i, len(s), group[i], group[i] == i) for i, s in enumerate(sets)]
 
 
+def test_short_texts_become_candidates():
+    """Sets of 5 to 12 shingles and the same sets with one or two more."""
+    rng = np.random.default_rng(7)
+    for percent, size, more in itertools.product((80, 85), range(5, 13), (1, 2)):
+        if 100 * (size - more) >= percent * size:
+            for _ in range(100):
+                values = rng.integers(0, 1 << 64, size, dtype=np.uint64)
+                a, b = (hyperminhash.sketch(np.sort(x)) for x in (values, values[more:]))
+                assert hyperminhash.estimate(a, b) >= percent / 100 - near_copies.MARGIN
+                assert (hyperminhash.band_keys(a) == hyperminhash.band_keys(b)).any()
+
+
 @pytest.mark.parametrize("size", [5, 20])
 def test_long_repeats(spark, docs, texts, size):
     split = [words(x) for x in texts]
