@@ -1,10 +1,11 @@
 """Quality rules by cross-document line frequency, with DataFrame functions only.
 
 Lines are hashed in normal form and the distinct pages that hold them are
-counted per host. Lines on more than ``max_pages`` pages of one host are
-removed, and a document that loses most of its characters this way is depleted
-and rejected. Two fixed rules reject first: too few words, and too many words
-within repeated eight-word windows.
+counted per host, near copies of a page once. Lines on more than ``max_share``
+of a host's pages are removed, if these are more than ``max_pages``. A document
+that loses most of its characters this way is depleted and rejected. Two fixed
+rules reject first: too few words, and too many words within repeated
+eight-word windows.
 
 Defined cases: a null or empty text has no words and fails the fixed rules; a
 null source is a host of its own; rows with the same doc_id are judged by the
@@ -18,10 +19,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlytics.llm.lines import BLANKS, SPACE, document_lines, drop_lines, mark_lines, pages_per_line
+from learnlytics.llm.lines import BLANKS, SPACE, document_lines, drop_lines, frequent_lines, mark_lines
 from learnlytics.sources.tables import read_table
 
-MAX_PAGES = 100
+MAX_SHARE = 0.1
+MAX_PAGES = 10
 MAX_COMMON_SHARE = 0.7
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -83,10 +85,12 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def common_lines(docs: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """Per document that holds lines found on more than ``max_pages`` pages of its host: those lines."""
-    lines = document_lines(docs)
-    return mark_lines(lines, pages_per_line(lines).where(F.col("pages") > max_pages))
+def common_lines(docs: DataFrame, max_pages: int = MAX_PAGES, max_share: float = MAX_SHARE) -> DataFrame:
+    """Per document that holds lines above the limit of its host: those lines.
+
+    The limit is ``max_share`` of the host's pages, but at least ``max_pages``.
+    """
+    return mark_lines(document_lines(docs), frequent_lines(docs, max_share, max_pages + 1))
 
 
 def judge_documents(docs: DataFrame, max_pages: int = MAX_PAGES, max_common_share: float = MAX_COMMON_SHARE) -> DataFrame:

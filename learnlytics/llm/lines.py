@@ -1,9 +1,12 @@
 """Lines of documents and the documents they are shared by, with DataFrame functions only.
 
 A line counts if it holds a word. Lines are compared in lower case, without
-white space at the ends. A page that occurs several times
-with the same text counts once, so copies of a page don't turn its own
-sentences into boilerplate.
+white space at the ends. Copies and near copies of a page count once, so they
+don't turn its own sentences into boilerplate.
+
+Near copies are found by the least hashes of their word pairs: a page is
+compared with the first page of its host that has one of its KEYS least hashes
+among its own, and is a near copy if their SKETCH least hashes agree enough.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from pyspark.sql import functions as F
 
 BLANKS = " \t\n\x0b\f\r"
 SPACE = r"[ \t\n\x0B\f\r]++"
+SKETCH, KEYS = 24, 6
+ALIKE = 0.7
 
 
 def normal_line(line: Column) -> Column:
@@ -41,6 +46,45 @@ def pages_per_line(lines: DataFrame) -> DataFrame:
     return once.groupBy("host", "line").agg(F.count("*").alias("pages"))
 
 
+def _alike(a: Column, b: Column) -> Column:
+    """Whether the word pairs behind two sketches have an estimated Jaccard similarity of at least ALIKE."""
+    least = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
+    return F.size(F.array_intersect(least, F.array_intersect(a, b))) >= ALIKE * F.size(least)
+
+
+def near_pages(docs: DataFrame) -> DataFrame:
+    """Pages that are near copies of an earlier page of their host: host, page, original."""
+    texts = docs.where(F.col("text").isNotNull())
+    words = F.array_remove(F.split(F.lower("text"), SPACE), "")
+    pages = texts.select(F.col("source").alias("host"), F.xxhash64("text").alias("page"), words.alias("words"))
+    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda a, b: F.hash(a, b))
+    pages = pages.select("host", "page", F.slice(F.array_sort(F.array_distinct(pairs)), 1, SKETCH).alias("sketch"))
+    keys = pages.select("host", "page", "sketch", F.explode(F.slice("sketch", 1, KEYS)).alias("key"))
+    first = keys.groupBy(F.col("host").alias("at"), F.col("key").alias("shared"))
+    first = first.agg(F.min("page").alias("original"), F.min_by("sketch", "page").alias("other"))
+    same = F.col("host").eqNullSafe(F.col("at")) & (F.col("key") == F.col("shared")) & (F.col("page") > F.col("original"))
+    return keys.join(first, same).where(_alike(F.col("sketch"), F.col("other"))).groupBy("host", "page").agg(F.min("original").alias("original"))
+
+
+def frequent_lines(docs: DataFrame, ratio: float, min_pages: int) -> DataFrame:
+    """Lines on at least ``min_pages`` and more than ``ratio`` of their host's pages: host, line, pages, host_pages."""
+    lines = document_lines(docs)
+    near = near_pages(docs).select(F.col("host").alias("near_host"), F.col("page").alias("near_page"), "original")
+    pages = docs.where(F.col("text").isNotNull()).select(F.col("source").alias("host"), F.xxhash64("text").alias("page")).distinct()
+
+    def originals(rows: DataFrame) -> DataFrame:
+        same = F.col("host").eqNullSafe(F.col("near_host")) & (F.col("page") == F.col("near_page"))
+        return rows.join(near, same, "left").withColumn("page", F.coalesce("original", "page"))
+
+    totals = originals(pages).select(F.col("host").alias("site"), "page").distinct().groupBy("site").agg(F.count("*").alias("host_pages"))
+    # Near copies only lower a line's count, so lines on too few pages are out before.
+    often = pages_per_line(lines).where(F.col("pages") >= min_pages).select(F.col("host").alias("at"), F.col("line").alias("often"))
+    lines = lines.join(often, F.col("host").eqNullSafe(F.col("at")) & (F.col("line") == F.col("often")), "left_semi")
+    counts = pages_per_line(originals(lines.select("host", "line", "page").distinct())).where(F.col("pages") >= min_pages)
+    joined = counts.join(totals, F.col("host").eqNullSafe(F.col("site")))
+    return joined.where(F.col("pages") > ratio * F.col("host_pages")).select("host", "line", "pages", "host_pages")
+
+
 def mark_lines(lines: DataFrame, common: DataFrame) -> DataFrame:
     """Per document that holds lines of ``common`` (host, line): their hashes and characters.
 

@@ -162,6 +162,23 @@ def test_common_lines(spark, docs):
     assert judged[5].common_share > 0.7 and judged[3].common_share < 0.5 and not judged[100].kept
 
 
+@pytest.fixture(scope="module")
+def copied(spark):
+    """Made-up pages of one host: 60 of their own, and 30 near copies of one page with a word changed in each."""
+    rng, rows = random.Random(4), []
+    page = [sentence(rng, 12) for _ in range(10)]
+    for i in range(90):
+        lines = list(page) if i < 30 else [sentence(rng, 12) for _ in range(10)]
+        lines[i % 10] += f" changed{i}"
+        rows.append((i, "\n".join(["Welcome to this site", *lines]), "a"))
+    return spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(2)
+
+
+def test_quality_rules_keep_near_copies(copied):
+    kept = {r.doc_id: r.text for r in line_frequency.keep_good_documents(copied).collect()}
+    assert len(kept) == 90 and all(x.count("\n") == 9 and "Welcome" not in x for x in kept.values())
+
+
 def test_repeated_words(spark, docs, texts):
     for row in line_frequency.text_statistics(docs).collect():
         w, gone = words(texts[row.doc_id]), set()
