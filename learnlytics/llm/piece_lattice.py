@@ -8,7 +8,8 @@ order of their score, and stops after the N best.
 No piece holds a word and a space after it, so the lattice narrows to one point
 before each space, and around line ends and tabs if no piece holds them. The best
 ids of each stretch between such points are kept for its next occurrence. A text's
-N best differ only in the stretches that lose least by it; A* searches those.
+N best differ only in the stretches that lose least by it; A* searches those, and
+the others of the N best are given as what they change there.
 
 Piece scores are log probabilities by Zipf's law over the vocabulary's merge
 order. Characters without a piece are spelled in byte pieces.
@@ -42,6 +43,7 @@ N_BEST = 3
 SPACE = "▁"
 #: Characters of all stretches that a worker keeps, so that long ones cannot fill its memory.
 KEPT = 3_000_000
+CHANGES = pa.list_(pa.list_(pa.struct([("first", pa.int32()), ("size", pa.int32()), ("ids", pa.list_(pa.int32()))])))
 
 _by_score = operator.itemgetter(0)
 
@@ -130,10 +132,13 @@ class Pieces:
         self.scores.append(best[-1])
         self.losses.append(loss)
 
-    def encode(self, text: str, most: int = N_BEST) -> tuple[np.ndarray, list[float]]:
-        """Ids of the best segmentation and the scores of the ``most`` best."""
+    def encode(self, text: str, most: int = N_BEST) -> tuple[np.ndarray, list[float], list[list[tuple]]]:
+        """Ids of the best segmentation, and the scores and changes of the ``most`` best.
+
+        Changes (first, size, ids) say which ids of the best one to replace; see ``with_changes``.
+        """
         if not text:
-            return np.zeros(0, np.int32), [0.0]
+            return np.zeros(0, np.int32), [0.0], [[]]
         if self.held > KEPT:
             self._forget()
         parts = self.cut.findall(SPACE + text.replace(" ", SPACE))
@@ -143,17 +148,32 @@ class Pieces:
         total, losses = float(np.frombuffer(self.scores)[at].sum()), np.frombuffer(self.losses)[at]
         # Only the stretches whose second best loses least can differ among the N best.
         close = np.argpartition(losses, most - 2)[: most - 1] if 1 < most <= len(at) else range(len(at))
-        least = [0.0]
-        for part in close if most > 1 else []:
+        kept = list(map(self.ids.__getitem__, at))
+        ends = list(itertools.accumulate(map(len, kept)))
+        least: list[tuple[float, list]] = [(0.0, [])]
+        for part in sorted(close) if most > 1 else []:
+            best, size = tuple(np.frombuffer(kept[part], np.int32).tolist()), len(kept[part]) // 4
             found = self.search(parts[part], most)
-            least = heapq.nsmallest(most, (a + found[0][0] - s for a, (s, _) in itertools.product(least, found)))
-        return np.frombuffer(b"".join(map(self.ids.__getitem__, at)), np.int32), [total - x for x in least]
+            # Of equally good ones, the kept one is the best.
+            others = [(found[0][0] - s, [(ends[part] // 4 - size, size, ids)]) for s, ids in found if ids != best]
+            ways = [(0.0, []), *others[: most - 1]]
+            least = heapq.nsmallest(most, ((a + b, x + y) for (a, x), (b, y) in itertools.product(least, ways)), key=_by_score)
+        return np.frombuffer(b"".join(kept), np.int32), [total - x for x, _ in least], [x for _, x in least]
 
     def decode(self, ids: list[int]) -> str:
         text = b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace")
         return text.replace(SPACE, " ")[1:]
 
 
+def with_changes(ids: list[int], changes: list[tuple]) -> list[int]:
+    """The ids of another segmentation, from those of the best one and its changes (first, size, ids)."""
+    out, at = [], 0
+    for first, size, new in changes:
+        out += [*ids[at:first], *new]
+        at = first + size
+    return [*out, *ids[at:]]
+
+
 def load_pieces(model: bytes) -> Pieces:
     """Read a vocabulary with byte pieces from the content of a SentencePiece model file."""
     from sentencepiece import SentencePieceProcessor
@@ -185,7 +205,10 @@ def _pieces(model: bytes) -> Pieces:
 
 
 def encode_texts(docs: DataFrame, model_file: str, most: int = N_BEST) -> DataFrame:
-    """doc_id, ids, n_ids, the scores of the ``most`` best segmentations, and whether the ids read back as the text."""
+    """doc_id, ids, n_ids, scores and changes of the ``most`` best segmentations, and whether the ids read back as the text.
+
+    ``ids`` is the best segmentation; ``with_changes`` gives the ids of the others.
+    """
     with open(model_file, "rb") as file:
         model = file.read()
 
@@ -194,14 +217,17 @@ def encode_texts(docs: DataFrame, model_file: str, most: int = N_BEST) -> DataFr
         for part in slices(batches):
             texts = [x or "" for x in part.column("text").to_pylist()]
             found = [pieces.encode(x, most) for x in texts]
-            sizes = np.array([len(ids) for ids, _ in found])
-            ids = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), np.concatenate([x for x, _ in found]))
-            restored = [pieces.decode(x.tolist()) == text.replace(SPACE, " ") for (x, _), text in zip(found, texts)]
-            columns = [part.column("doc_id"), ids, pa.array(sizes, pa.int64()), pa.array([s for _, s in found], pa.list_(pa.float64())), pa.array(restored)]
-            yield pa.record_batch(columns, ["doc_id", "ids", "n_ids", "scores", "restored"])
+            sizes = np.array([len(ids) for ids, *_ in found])
+            ids = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), np.concatenate([x for x, *_ in found]))
+            restored = [pieces.decode(x.tolist()) == text.replace(SPACE, " ") for (x, *_), text in zip(found, texts)]
+            scores, changes = pa.array([s for _, s, _ in found], pa.list_(pa.float64())), pa.array([c for *_, c in found], CHANGES)
+            columns = [part.column("doc_id"), ids, pa.array(sizes, pa.int64()), scores, changes, pa.array(restored)]
+            yield pa.record_batch(columns, ["doc_id", "ids", "n_ids", "scores", "changes", "restored"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>, n_ids long, scores array<double>, restored boolean")
+    changes = "array<array<struct<first: int, size: int, ids: array<int>>>>"
+    schema = f"doc_id {kind}, ids array<int>, n_ids long, scores array<double>, changes {changes}, restored boolean"
+    return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
 
 def decode_ids(rows: DataFrame, model_file: str) -> DataFrame:

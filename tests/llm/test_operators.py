@@ -151,6 +151,19 @@ def test_n_best_equals_listing_all_segmentations(spark, docs, texts):
     assert [back[i] for i in range(len(texts))] == [(x or "").replace("▁", " ") for x in texts]
 
 
+def test_ids_of_all_n_best():
+    pieces = piece_lattice.load_pieces(open(piece_lattice.default_model(), "rb").read())
+    for text in ("one", "the cat sat", "banana bread\nand  tea", "é 漢字 aaaa"):
+        for most in (1, 3, 6):
+            ids, scores, changes = pieces.encode(text, most)
+            ways = [piece_lattice.with_changes(ids.tolist(), x) for x in changes]
+            whole = pieces.search(piece_lattice.SPACE + text.replace(" ", piece_lattice.SPACE), most)
+            assert ways[0] == ids.tolist() and len(set(map(tuple, ways))) == len(ways) == len(scores)
+            assert scores == pytest.approx([s for s, _ in whole]) and all(pieces.decode(x) == text for x in ways)
+            every = {x: s for s, x in pieces.search(piece_lattice.SPACE + text.replace(" ", piece_lattice.SPACE), 40)}
+            assert [every[tuple(x)] for x in ways] == pytest.approx(scores)
+
+
 def test_common_lines(spark, docs):
     rows = [(i, f"Welcome!\nown text {i} of this page\n", "a", 0) for i in range(30)] + [(99, "Welcome!", "b", 0), (100, None, None, 0)]
     pages = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
