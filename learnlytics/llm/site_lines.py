@@ -6,7 +6,7 @@ dropped from every page of the host. A line must also stand on ``min_pages``
 pages, as a share means little on a tiny site.
 
 Defined cases: a null text stays null and is no page; an empty text stays; a
-null source is a host of its own; exact copies of a page count as one page; a
+null source is a host of its own; copies and near copies of a page count as one page; a
 page made of boilerplate alone becomes an empty text; an empty table gives an
 empty result.
 """
@@ -14,9 +14,8 @@ empty result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from learnlytics.llm.lines import document_lines, drop_lines, mark_lines, pages_per_line
+from learnlytics.llm.lines import document_lines, drop_lines, frequent_lines, mark_lines
 from learnlytics.sources.tables import read_table
 
 RATIO = 0.01
@@ -25,11 +24,7 @@ MIN_PAGES = 10
 
 def boilerplate_lines(docs: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """Lines above the ratio: host, line, pages, host_pages."""
-    pages = docs.where(F.col("text").isNotNull()).groupBy(F.col("source").alias("site"), F.xxhash64("text").alias("page"))
-    totals = pages.agg(F.lit(1).alias("one")).groupBy("site").agg(F.count("*").alias("host_pages"))
-    counts = pages_per_line(document_lines(docs)).where(F.col("pages") >= min_pages)
-    joined = counts.join(totals, F.col("host").eqNullSafe(F.col("site")))
-    return joined.where(F.col("pages") > ratio * F.col("host_pages")).select("host", "line", "pages", "host_pages")
+    return frequent_lines(docs, ratio, min_pages)
 
 
 def drop_boilerplate(docs: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:

@@ -192,6 +192,11 @@ def test_quality_rules_keep_near_copies(copied):
     assert len(kept) == 90 and all(x.count("\n") == 9 and "Welcome" not in x for x in kept.values())
 
 
+def test_boilerplate_spares_near_copies(copied):
+    left = {r.doc_id: r.text for r in site_lines.drop_boilerplate(copied).collect()}
+    assert len(left) == 90 and all(x.count("\n") == 9 and "Welcome" not in x for x in left.values())
+
+
 def test_repeated_words(spark, docs, texts):
     for row in line_frequency.text_statistics(docs).collect():
         w, gone = words(texts[row.doc_id]), set()
