@@ -7,7 +7,8 @@ BLOCKS indexes of 16 bits: two fingerprints that differ in at most RADIUS bits
 differ in at most RADIUS // BLOCKS bits of one block, so a table of all such
 block values finds every pair within the radius. Candidates are confirmed by
 their exact weighted Jaccard similarity, where a shingle weighs as often as it
-occurs.
+occurs. Only windows with enough shingles of any item are compared, as no other
+can reach the limit; so the wide radius costs little.
 
 The benchmark is the query set: it is held in every task, in blocks of at most
 ITEMS items, and documents stream past it without a shuffle.
@@ -31,7 +32,7 @@ from learnlytics.sources.tables import read_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS, BLOCKS = 15, 4
+RADIUS, BLOCKS = 22, 4
 SPREAD = 0.08
 ITEMS = 2000
 CHUNK = 4096
@@ -77,6 +78,10 @@ class ItemClass:
     prints: np.ndarray
     near: np.ndarray  # BLOCKS x 65536
 
+    def least_known(self, least: float) -> float:
+        """Shingles of items that a window has at least if an item at one of its ends is similar enough."""
+        return min(least * len(x) - max(len(x) - self.size, 0) for x in self.shingles)
+
     def candidates(self, found: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Items and the windows whose fingerprints lie within the radius."""
         blocks = found.view(np.uint16).reshape(-1, BLOCKS)
@@ -132,13 +137,22 @@ def find_items(texts: pa.Array, index: list[ItemClass], least: float = SIMILARIT
         classes = [c for c in index if c.width == width]
         values = shingles(w.hashes, width)
         longest = max(c.size for c in classes)
+        of_items = np.unique(np.concatenate([x for c in classes for x in c.shingles]))
+        place = np.minimum(np.searchsorted(of_items, values), len(of_items) - 1)
+        known = np.append(0, np.cumsum(of_items[place] == values))
         for at in range(0, len(values), CHUNK):
             part = values[at : at + CHUNK + longest - 1]
-            sums = window_sums(part, longest)
+            sums = None
             for c in classes:
                 if len(part) < c.size:
                     continue
-                for item, close in c.candidates(fingerprints(sums, c.size)[:CHUNK]):
+                counts = known[at + c.size : at + len(part) + 1] - known[at : at + len(part) + 1 - c.size]
+                enough = np.flatnonzero(counts[:CHUNK] >= c.least_known(least))
+                if not len(enough):
+                    continue
+                sums = window_sums(part, longest) if sums is None else sums
+                for item, close in c.candidates(fingerprints(sums, c.size)[enough]):
+                    close = enough[close]
                     own = c.shingles[item]
                     # The item may lie at either end of the window, or reach beyond it.
                     starts = np.unique(np.concatenate([close, close + c.size - len(own)])) + at

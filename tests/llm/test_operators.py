@@ -216,6 +216,23 @@ def test_benchmark_items_are_found(spark, docs, texts):
     assert decontamination.drop_contaminated(docs, items.limit(0)).count() == len(texts)
 
 
+def test_items_with_a_changed_word_are_found():
+    """Made-up items of 49 to 53 words inside longer texts, with one word changed."""
+    rng, items, texts, expected = random.Random(6), [], [], set()
+    for i in range(400):
+        item = [f"w{rng.randrange(10**6)}" for _ in range(rng.randrange(49, 54))]
+        changed = list(item)
+        changed[rng.randrange(5, len(item) - 5)] = "changed"
+        around = [[f"v{rng.randrange(10**6)}" for _ in range(30)] for _ in range(2)]
+        items.append((i, " ".join(item)))
+        texts.append(" ".join([*around[0], *changed, *around[1]]))
+        a, b = ({tuple(x[k : k + 5]) for k in range(len(x) - 4)} for x in (item, changed))
+        if len(a & b) >= 0.8 * len(a | b):
+            expected.add((i, i))
+    found = decontamination.find_items(pa.array(texts), decontamination.index_items(items))
+    assert len(expected) > 200 and {(text, item) for text, item, *_ in found} == expected
+
+
 def test_classifiers_handle_every_text(spark, docs, texts):
     rng = random.Random(1)
     good, other = [sentence(rng, 40) for _ in range(60)], ["zzyq " * 9 + sentence(rng, 3) + "!!\n" + "ZZ## " * 9 for _ in range(60)]
