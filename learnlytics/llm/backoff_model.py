@@ -1,15 +1,16 @@
 """Katz backoff language model over words, trained and applied at corpus size.
 
-The probability of a word after another is its discounted relative frequency if
-the pair was seen, and else the word's own probability times the backoff weight
-of the word before. Counts up to CUT are discounted by Good-Turing. The weights
-make the probabilities after every word sum to exactly one. A text's last token
-is its end; the first word follows an end. Words never seen in training share
-the probability that discounting takes from single words.
-
-Documents lie in compressed blocks (``blocks.py``). Word counts, then pair
-counts, are exchanged in arrays by key range, and every range returns the
-totals to the blocks that hold the word or pair. The totals are stored as a
+The probability of a word after two others is its discounted relative frequency
+if the triple was seen, and else its probability after the nearer one times the
+backoff weight of the two; pairs back off to single words in the same way.
+Counts up to CUT are discounted by Good-Turing. The weights make the
+probabilities after any words sum to exactly one. A text's last token is its
+end; the first word follows two ends. Words never seen in training share the
+probability that discounting takes from single words.
+
+Documents lie in compressed blocks (``blocks.py``). Counts of words,
+then of pairs, then of triples, are exchanged in arrays by key range, and every
+range returns the totals to the blocks that hold them. The totals are stored as a
 table with one partition of rows per range, from which the blocks are scored;
 no task holds the vocabulary, and the driver gets a few sums only.
 
@@ -20,15 +21,18 @@ score treat every token as unknown; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlytics.llm.blocks import expand, range_count, split_keys, squeeze, unpack, word_hashes, write_blocks
 from learnlytics.llm.sampling import fold
+from learnlytics.llm.words import mix
 from learnlytics.session import run_folder
 from learnlytics.sources.tables import read_table
 
@@ -38,8 +42,23 @@ FOLDS, HELD_OUT = 5, 1
 BLOCK_BYTES = 12 << 20
 
 
+@dataclass
+class Grams:
+    """Distinct pairs or triples of a block, ordered by their head, which is all but the last word."""
+
+    heads: np.ndarray  # sorted hashes
+    head: np.ndarray  # of each gram
+    word: np.ndarray  # the last one of each gram
+    token: np.ndarray  # one that ends each gram
+    at: np.ndarray  # the gram that each token ends
+
+    def first(self) -> np.ndarray:
+        """The first gram of each head, and the number of grams."""
+        return np.searchsorted(self.head, np.arange(len(self.heads) + 1))
+
+
 class Tokens:
-    """The tokens of a block: per token its word, the word before and the text it belongs to."""
+    """The tokens of a block: per token its word, the two words before and the text it belongs to."""
 
     def __init__(self, part: pa.RecordBatch):
         hashes, first = word_hashes(part)
@@ -51,13 +70,21 @@ class Tokens:
         self.words, self.at = np.unique(values, return_inverse=True)
         self.before = np.append(self.at[ends[-1:]], self.at[:-1])  # an end stands before the first word
         self.starts = np.append(0, ends[:-1] + 1)
+        self.earlier = np.append(self.at[ends[-1:]], self.before[:-1])
+        self.earlier[self.starts] = self.at[ends[-1]]
         self.sizes = np.diff(np.append(self.starts, len(values)))
         self.learn = np.repeat(part.column("learn").to_numpy(zero_copy_only=False).astype(bool), self.sizes)
         self.ends = ends
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct pairs as before * words + word, in order, and the pair of each token."""
-        return np.unique(self.before.astype(np.int64) * len(self.words) + self.at, return_inverse=True)
+    def _grams(self, heads: np.ndarray, head_at: np.ndarray) -> Grams:
+        found, token, at = np.unique(head_at.astype(np.int64) * len(self.words) + self.at, return_index=True, return_inverse=True)
+        return Grams(heads, *np.divmod(found, len(self.words)), token, at)
+
+    def pairs(self) -> Grams:
+        return self._grams(self.words, self.before)
+
+    def triples(self) -> Grams:
+        return self._grams(*np.unique(mix(mix(self.words)[self.earlier] + self.words[self.before]), return_inverse=True))
 
 
 def _send_words(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
@@ -85,24 +112,33 @@ def _in_order(table: pa.Table, column: str, width: int = 1) -> np.ndarray:
     return np.concatenate([expand(x).reshape(width, -1) for _, x in rows], axis=1)
 
 
-def _send_pairs(left: pa.Table, right: pa.Table, ranges: int) -> pa.Table:
-    block, tokens = left.column("block")[0].as_py(), Tokens(unpack(left.column("data")[0].as_py()))
-    word_counts = _in_order(right, "counts")[0]
-    pairs, at = tokens.pairs()
-    counts = np.bincount(at[tokens.learn], minlength=len(pairs))
-    before, word = np.divmod(pairs, len(tokens.words))
-    first = np.searchsorted(before, np.arange(len(tokens.words) + 1))
-    # Followers of one word are told apart by 48 bits of their hash.
+def _send_grams(tokens: Tokens, block: int, grams: Grams, last_counts: np.ndarray, ranges: int) -> pa.Table:
+    """Counts of a block's grams by range; ``last_counts`` has the total of each gram without its first word."""
+    counts = np.bincount(grams.at[tokens.learn], minlength=len(grams.head))
+    first = grams.first()
+    # Followers of one head are told apart by 48 bits of their hash.
     short = tokens.words.view(np.uint8).reshape(-1, 8)[:, 2:]
     rows = []
-    for r, s in split_keys(tokens.words, ranges):
+    for r, s in split_keys(grams.heads, ranges):
         p = slice(first[s.start], first[s.stop])
-        rows.append((r, block, tokens.words[s].tobytes(), squeeze(np.diff(first[s.start : s.stop + 1])), short[word[p]].tobytes(), squeeze(counts[p]), squeeze(word_counts[word[p]])))
+        rows.append((r, block, grams.heads[s].tobytes(), squeeze(np.diff(first[s.start : s.stop + 1])), short[grams.word[p]].tobytes(), squeeze(counts[p]), squeeze(last_counts[p])))
     return pa.table([pa.array(x) for x in zip(*rows)], ["range", "block", "words", "followers", "next", "counts", "next_counts"])
 
 
-def _add_pairs(table: pa.Table) -> pa.Table:
-    """Totals of a range: for each pair its count, for each word sums over its followers (see ``_sums``)."""
+def _send_pairs(left: pa.Table, right: pa.Table, ranges: int) -> pa.Table:
+    tokens = Tokens(unpack(left.column("data")[0].as_py()))
+    pairs = tokens.pairs()
+    return _send_grams(tokens, left.column("block")[0].as_py(), pairs, _in_order(right, "counts")[0][pairs.word], ranges)
+
+
+def _send_triples(left: pa.Table, right: pa.Table, ranges: int) -> pa.Table:
+    tokens = Tokens(unpack(left.column("data")[0].as_py()))
+    triples, pair_at = tokens.triples(), tokens.pairs().at
+    return _send_grams(tokens, left.column("block")[0].as_py(), triples, _in_order(right, "pair_counts")[0][pair_at[triples.token]], ranges)
+
+
+def _add_grams(table: pa.Table) -> pa.Table:
+    """Totals of a range: for each pair or triple its count, for each head sums over its followers (see ``_sums``)."""
     read = lambda column, get: [get(x) for x in table.column(column).to_pylist()]
     heads, sizes, counts = read("words", lambda x: np.frombuffer(x, np.uint64)), read("followers", expand), read("counts", expand)
     words, head_at = np.unique(np.concatenate(heads), return_inverse=True)
@@ -135,8 +171,8 @@ def _add_pairs(table: pa.Table) -> pa.Table:
 
 
 def _sums(owner: np.ndarray, total: np.ndarray, next_counts: np.ndarray, words: int) -> np.ndarray:
-    """Per word: its count; how many followers occur 1..CUT times with it, and the sum of larger
-    counts; how many of its followers occur 1..CUT times overall, and the sum of larger counts."""
+    """Per head: its count; how many followers occur 1..CUT times with it, and the sum of larger
+    counts; how many of its followers occur 1..CUT times after one word less, and the sum of larger counts."""
     seen = total > 0
     owner, total, next_counts = owner[seen], total[seen], next_counts[seen]
     out = np.zeros((words, 3 + 2 * CUT), np.int64)
@@ -162,9 +198,14 @@ def good_turing(found: list[int]) -> np.ndarray:
 
 
 class Katz:
-    """Probabilities from totals; ``overall`` holds the counts of counts, all tokens and all words."""
+    """Probabilities from totals.
 
-    def __init__(self, overall: list[int]):
+    ``overall`` holds the counts of counts of words and pairs, all tokens and all words; ``triples`` the counts of
+    counts of triples.
+    """
+
+    def __init__(self, overall: list[int], triples: list[int] | None = None):
+        self.triples = good_turing(triples or [0] * (CUT + 1))
         self.words, self.pairs = good_turing(overall[: CUT + 1]), good_turing(overall[CUT + 1 : 2 * CUT + 2])
         self.tokens, self.vocabulary = overall[-2:]
         r = np.arange(1, CUT + 1)
@@ -180,28 +221,41 @@ class Katz:
     def word(self, counts: np.ndarray) -> np.ndarray:
         return np.where(counts > 0, self.discounted(counts, self.words) / self.total, self.unknown)
 
-    def before(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Divisor of pair counts and backoff weight of each word; 1 and 1 for unseen words."""
+    @staticmethod
+    def _weights(sums: np.ndarray, factors: np.ndarray, lower: np.ndarray, total: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         r = np.arange(1, CUT + 1)
         count = sums[:, 0].astype(float)
-        kept = sums[:, 1 : 1 + CUT] @ (r * self.pairs) + sums[:, 1 + CUT]
+        kept = sums[:, 1 : 1 + CUT] @ (r * factors) + sums[:, 1 + CUT]
         divisor = np.where(kept < count, count, count + 1)
         divisor[count == 0] = 1
-        followers = (sums[:, 2 + CUT : 2 + 2 * CUT] @ (r * self.words) + sums[:, 2 + 2 * CUT]) / self.total
+        followers = (sums[:, 2 + CUT : 2 + 2 * CUT] @ (r * lower) + sums[:, 2 + 2 * CUT]) / total
         return divisor, np.where(count > 0, (1 - kept / divisor) / (1 - followers), 1.0)
 
+    def before(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Divisor of pair counts and backoff weight of each word; 1 and 1 for unseen words."""
+        return self._weights(sums, self.pairs, self.words, self.total)
+
+    def before_two(self, sums: np.ndarray, divisor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same of two words for triples, given the divisor of the second one."""
+        return self._weights(sums, self.triples, self.pairs, divisor)
+
 
-def _score(left: pa.Table, right: pa.Table, overall: list[int]) -> pa.Table:
+def _score(left: pa.Table, right: pa.Table, overall: list[int], triple_counts: list[int]) -> pa.Table:
     part = unpack(left.column("data")[0].as_py())
-    tokens, model = Tokens(part), Katz(overall)
-    pairs, at = tokens.pairs()
-    pair_counts = _in_order(right, "pair_counts")[0]
-    sums = _in_order(right, "word_sums", 3 + 2 * CUT).T
+    tokens, model = Tokens(part), Katz(overall, triple_counts)
+
+    def answers(size: int) -> tuple[np.ndarray, np.ndarray]:
+        rows = right.filter(pc.equal(right.column("size"), size))
+        return _in_order(rows, "pair_counts")[0], _in_order(rows, "word_sums", 3 + 2 * CUT).T
+
+    pairs, (found, sums) = tokens.pairs(), answers(2)
     counts = sums[:, 0]
-    before, word = np.divmod(pairs, len(tokens.words))
     divisor, weight = model.before(sums)
-    single = model.word(counts)
-    chance = np.where(pair_counts > 0, model.discounted(pair_counts, model.pairs) / divisor[before], weight[before] * single[word])
+    chance = np.where(found > 0, model.discounted(found, model.pairs) / divisor[pairs.head], weight[pairs.head] * model.word(counts)[pairs.word])
+    triples, (found, sums) = tokens.triples(), answers(3)
+    divisor, weight = model.before_two(sums, divisor[tokens.before[triples.token[triples.first()[:-1]]]])
+    backed_off = weight[triples.head] * chance[pairs.at[triples.token]]
+    chance = np.where(found > 0, model.discounted(found, model.triples) / divisor[triples.head], backed_off)
     base = np.log10((counts + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))
     add = lambda values: np.add.reduceat(values, tokens.starts)
     return pa.table(
@@ -212,7 +266,7 @@ def _score(left: pa.Table, right: pa.Table, overall: list[int]) -> pa.Table:
             "n_known": pa.array(add((counts > 0)[tokens.at].astype(np.int64))),
             "train_tokens": pa.array(np.full(part.num_rows, model.tokens)),
             "base_score": pa.array(add(base[tokens.at])),
-            "score": pa.array(add(np.log10(chance)[at])),
+            "score": pa.array(add(np.log10(chance)[triples.at])),
         }
     )
 
@@ -224,20 +278,26 @@ def score_texts(spark: SparkSession, docs: DataFrame, learn: Column) -> DataFram
     ranges = range_count(blocks)
     words = blocks.mapInArrow(lambda batches: _send_words(batches, ranges), "range long, block long, words binary, counts binary")
     words = words.groupBy("range").applyInArrow(_add_words, "range long, block long, counts binary")
-    pairs = blocks.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
-        lambda left, right: _send_pairs(left, right, ranges),
-        "range long, block long, words binary, followers binary, next binary, counts binary, next_counts binary",
-    )
-    path = f"{run_folder(spark, 'backoff_model')}/counts"
-    pairs.groupBy("range").applyInArrow(
-        _add_pairs, "range long, block long, pair_counts binary, word_sums binary, overall array<long>"
-    ).write.option("compression", "none").parquet(path)
-    stored = spark.read.parquet(path)
-    sums = stored.select(*[F.coalesce(F.sum(F.get("overall", F.lit(i))), F.lit(0)) for i in range(2 * CUT + 4)]).first()
-    overall = [int(x) for x in sums]
+    folder = run_folder(spark, "backoff_model")
+
+    def totals(send: Callable[[pa.Table, pa.Table, int], pa.Table], lower: DataFrame, size: int) -> tuple[DataFrame, list[int]]:
+        """The stored answers to all blocks for grams of ``size`` words, and their sums over all ranges."""
+        sent = blocks.groupBy("block").cogroup(lower.groupBy("block")).applyInArrow(
+            lambda left, right: send(left, right, ranges),
+            "range long, block long, words binary, followers binary, next binary, counts binary, next_counts binary",
+        )
+        added = sent.groupBy("range").applyInArrow(_add_grams, "range long, block long, pair_counts binary, word_sums binary, overall array<long>")
+        added.write.option("compression", "none").parquet(f"{folder}/{size}")
+        stored = spark.read.parquet(f"{folder}/{size}")
+        sums = stored.select(*[F.coalesce(F.sum(F.get("overall", F.lit(i))), F.lit(0)) for i in range(2 * CUT + 4)]).first()
+        return stored.drop("overall").withColumn("size", F.lit(size)), [int(x) for x in sums]
+
+    pairs, overall = totals(_send_pairs, words, 2)
+    triples, of_triples = totals(_send_triples, pairs.select("range", "block", "pair_counts"), 3)
+    triple_counts = of_triples[CUT + 1 : 2 * CUT + 2]
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return blocks.groupBy("block").cogroup(stored.select("range", "block", "pair_counts", "word_sums").groupBy("block")).applyInArrow(
-        lambda left, right: _score(left, right, overall),
+    return blocks.groupBy("block").cogroup(pairs.union(triples).groupBy("block")).applyInArrow(
+        lambda left, right: _score(left, right, overall, triple_counts),
         f"doc_id {kind}, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
 

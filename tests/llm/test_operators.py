@@ -98,6 +98,32 @@ def test_backoff_probabilities_sum_to_one():
     assert chance.sum(axis=1) + weight * model.unknown == pytest.approx(np.ones(size))
 
 
+def test_backoff_from_triples_sums_to_one():
+    rng = np.random.default_rng(2)
+    size = 12
+    triples = np.minimum(rng.poisson(0.3, (size,) * 3) * rng.integers(0, 6, (size,) * 3), 30)
+    pairs = triples.sum(axis=0)
+    counts = pairs.sum(axis=1)
+    tally = lambda values: [int((values == r).sum()) for r in range(1, backoff_model.CUT + 2)]
+    model = backoff_model.Katz(tally(counts) + tally(pairs) + [int(counts.sum()), size], tally(triples))
+    before, after = np.nonzero(pairs)
+    divisor, weight = model.before(backoff_model._sums(before, pairs[before, after], counts[after], size))
+    chance = np.where(pairs > 0, model.discounted(pairs, model.pairs) / divisor[:, None], weight[:, None] * model.word(counts))
+    flat, second = triples.reshape(-1, size), np.tile(np.arange(size), size)
+    head, after = np.nonzero(flat)
+    sums = backoff_model._sums(head, flat[head, after], pairs[second[head], after], size * size)
+    over, back = model.before_two(sums, divisor[second])
+    found = np.where(flat > 0, model.discounted(flat, model.triples) / over[:, None], back[:, None] * chance[second])
+    assert found.sum(axis=1) + back * weight[second] * model.unknown == pytest.approx(np.ones(size * size))
+
+
+def test_backoff_knows_two_words_before(spark):
+    rows = [(i, "a b c" if i % 2 else "x b d") for i in range(40)] + [(100, "a b c"), (101, "a b d")]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    score = {r.doc_id: r.score for r in backoff_model.score_texts(spark, texts, F.col("doc_id") < 100).collect()}
+    assert score[100] > score[101] + 0.5
+
+
 def test_backoff_scores_every_document(spark, docs, texts):
     rows = sorted(backoff_model.score_texts(spark, docs, F.col("doc_id") % 2 == 0).collect())
     learned = Counter(x for i, t in enumerate(texts) if i % 2 == 0 for x in [*words(t), None])
