@@ -73,3 +73,14 @@ def parse_video(feed: DataFrame) -> DataFrame:
         fields.text("sourceType").alias("sourceType"),
     )
     return rows.withColumn("wall", wall_seconds(F.col("ts"), F.col("te")))
+
+
+PLAY_INTS = ["uid", "cwareid", "videoid", "ts", "te", "ps", "pe"]
+
+
+def whole_plays(feed: DataFrame) -> DataFrame:
+    """Plays whose ids and times are all integers, quoted or not; a missing key is 0, anything else drops the message."""
+    objs = objects(feed, "value", ("msg_id", "arrival"))
+    value = lambda k: F.when(fields.raw(k).rlike(r"\A-?[0-9]+\z"), fields.raw(k).try_cast("bigint"))
+    ints = [F.when(fields.present(k), value(k)).otherwise(F.lit(0).cast("bigint")).alias(k) for k in PLAY_INTS]
+    return objs.select("msg_id", "arrival", *ints).dropna(subset=PLAY_INTS)

@@ -3,7 +3,7 @@
 import pytest
 
 from learnlytics import expected_sql
-from learnlytics.plans import member, quiz, sales
+from learnlytics.plans import learners, member, quiz, sales
 from learnlytics.sources.json_logs import line_quality_query, line_quarantine_query
 from learnlytics.streaming import archive, page, quiz as quiz_stream, register, video
 from tests.compare import diff, duck, spark_rows, sql_rows
@@ -21,6 +21,8 @@ QUERIES = {
         "dwd_sale_course", "dwd_course_pay", "dwd_course_shopping_cart", "dwd_course_pay_cluster",
         "dwd_course_shopping_cart_cluster", "dws_salecourse_detail", "salecourse_salted", "salecourse_broadcast",
         "salecourse_bucketed", "course_cart_counts", "course_sales_summary", "order_payment_reconciliation"]},
+    "courseware_recommendation": learners.courseware_recommendation,
+    "cohort_retention": learners.cohort_retention,
     "register_sliding_count": register.register_sliding_count,
     "register_running_total": register.register_running_total,
     "qz_point_history": quiz_stream.qz_point_history,
