@@ -1,6 +1,7 @@
 """Command line: run a daily warehouse job or start a stream job.
 
     python -m learnlytics daily member --base RAW --out WAREHOUSE [--day 20240319]
+    python -m learnlytics refresh --base RAW --folder JOBDIR
     python -m learnlytics stream page_jumps --source LANDING --folder JOBDIR [--until-drained]
 
 On a cluster, submit ``learnlytics/__main__.py`` with the package shipped
@@ -8,7 +9,9 @@ On a cluster, submit ``learnlytics/__main__.py`` with the package shipped
 
 Daily jobs clean, widen and report one load day (or every day) and print
 the rows written per table.  Stream jobs run until stopped, or until the
-source is drained with ``--until-drained``.
+source is drained with ``--until-drained``.  ``refresh`` reads what is new in all
+four topics since its last run in the same folder, and prints the size of each
+serving table.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import SparkSession
 from learnlytics.plans import daily
 from learnlytics.session import configure
 from learnlytics.sources.tables import read_table
-from learnlytics.streaming import archive, page, quiz, register, video
+from learnlytics.streaming import archive, page, quiz, refresh, register, video
 from learnlytics.streaming.feeds import read_kafka_topic
 from learnlytics.streaming.runner import JobPaths, run_until_drained
 
@@ -56,6 +59,9 @@ def main(argv: list[str] | None = None) -> None:
     d.add_argument("--base", required=True, help="folder of raw <table>.parquet inputs")
     d.add_argument("--out", required=True, help="warehouse folder to write")
     d.add_argument("--day", default=None, help="load day yyyyMMdd; every day when omitted")
+    r = sub.add_parser("refresh", help="bring all stream tables up to date")
+    r.add_argument("--base", required=True, help="folder of the feeds and ip_ranges.parquet")
+    r.add_argument("--folder", required=True, help="shared folder that holds the tables from run to run")
     s = sub.add_parser("stream", help="start a stream job")
     s.add_argument("job", choices=["register_sliding", "register_totals", "quiz_points", "wrong_questions", "page_jumps", "page_funnel",
                                    "page_provinces", "page_top3", "video_state", "archive", *WATCH_TOTALS])
@@ -73,6 +79,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "daily":
         DAILY[args.domain](spark, args.base, args.out, args.day).show(100, truncate=False)
         return
+    if args.command == "refresh":
+        refresh.stream_serving_refresh(spark, args.base, args.folder).show(100, truncate=False)
+        return
     source = read_kafka_topic(spark, args.servers, args.topic) if args.servers else args.source
     query = _streams(spark, args)[args.job](
         source, JobPaths(args.folder), max_files_per_trigger=args.max_files_per_trigger,

@@ -48,6 +48,34 @@ def newly_covered(df: DataFrame, keys: Sequence[str], order: Sequence[Column], s
     return df.withColumn(out, F.greatest(F.lit(0).cast("bigint"), (F.col(end) - from_point).cast("bigint")))
 
 
+def newly_covered_beside(
+    df: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[Column], start: str, end: str, keep: Sequence[str], out: str
+) -> DataFrame:
+    """``newly_covered`` that also leaves out the ranges in ``stored``; returns keys, ``keep`` and ``out``.
+
+    ``stored`` has disjoint ranges (keys, s, e). The part of an interval that
+    earlier rows leave free is one stretch, and what the stored ranges cover of it
+    is the difference between two points: how much they cover below its end and
+    below its start. Points and ranges are put in one order, so each point finds the
+    last range before it without a join. Keys may be NULL.
+    """
+    keys, keep = list(keys), list(keep)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    reach = F.coalesce(F.max(end).over(w.rowsBetween(*_BEFORE)), F.col(start))
+    free = F.least(F.col(end), F.greatest(F.col(start), reach))
+    rows = df.select(*keys, *keep, F.row_number().over(w).alias("_row"), free.alias("_from"), F.col(end).alias("_to"))
+    ends = F.array(F.struct(F.col("_from").alias("_at"), F.lit(-1).alias("_sign")), F.struct(F.col("_to").alias("_at"), F.lit(1).alias("_sign")))
+    points = rows.select(*keys, *keep, "_row", (F.col("_to") - F.col("_from")).alias("_free"), F.inline(ends))
+    below = F.coalesce(F.sum(F.col("e") - F.col("s")).over(Window.partitionBy(*keys).orderBy("s").rowsBetween(*_BEFORE)), F.lit(0))
+    ranges = stored.select(*keys, F.col("s").alias("_at"), F.struct("s", "e", below.alias("below")).alias("_range"))
+    both = points.unionByName(ranges, allowMissingColumns=True)
+    upto = Window.partitionBy(*keys).orderBy("_at", F.col("_range").isNull()).rowsBetween(*_UPTO)
+    last = F.last("_range", ignorenulls=True).over(upto)
+    both = both.select("*", last.alias("_last")).where("_sign is not null")
+    covered = F.coalesce(F.col("_last.below") + F.least(F.col("_at"), F.col("_last.e")) - F.col("_last.s"), F.lit(0))
+    found = both.groupBy(*keys, *keep, "_row", "_free").agg(F.sum(F.col("_sign") * covered).alias("_old"))
+    return found.select(*keys, *keep, (F.col("_free") - F.col("_old")).cast("bigint").alias(out))
+
 
 def merge_intervals_bucketed(
     df: DataFrame, keys: Sequence[str], start: str = "s", end: str = "e", width: int = 600

@@ -42,12 +42,17 @@ def with_province(df: DataFrame, ranges: DataFrame, ip_col: str = "ip") -> DataF
     return found.withColumn("province", F.coalesce(F.col("_province"), F.lit(UNKNOWN))).drop("_ip", "_province")
 
 
+def event_counts(events: DataFrame, *keys: str) -> DataFrame:
+    """Number of parsed page events per key."""
+    return events.groupBy(*keys).agg(F.count(F.lit(1)).alias("num"))
+
+
 def jump_counts(feed: DataFrame) -> DataFrame:
-    return parse_page(feed).groupBy(*TRANSITION).agg(F.count(F.lit(1)).alias("num"))
+    return event_counts(parse_page(feed), *TRANSITION)
 
 
 def page_counts(feed: DataFrame) -> DataFrame:
-    return parse_page(feed).groupBy("page_id").agg(F.count(F.lit(1)).alias("num"))
+    return event_counts(parse_page(feed), "page_id")
 
 
 def funnel(counts: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
@@ -61,7 +66,7 @@ def funnel(counts: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
 
 
 def province_counts(feed: DataFrame, ranges: DataFrame) -> DataFrame:
-    return with_province(parse_page(feed), ranges).groupBy("province").agg(F.count(F.lit(1)).alias("num"))
+    return event_counts(with_province(parse_page(feed), ranges), "province")
 
 
 def top_provinces(counts: DataFrame, n: int = 3) -> DataFrame:

@@ -34,7 +34,12 @@ STATE_SCHEMA = T.StructType(
 
 def point_state(feed: DataFrame) -> DataFrame:
     """The running aggregate per key: distinct questions, attempts, correct answers, times."""
-    return parse_quiz(feed).groupBy(*KEYS).agg(
+    return answer_totals(parse_quiz(feed))
+
+
+def answer_totals(answers: DataFrame) -> DataFrame:
+    """``point_state`` of parsed answers."""
+    return answers.groupBy(*KEYS).agg(
         F.collect_set("questionid").alias("questions"),
         F.count(F.lit(1)).alias("qz_sum"),
         F.count_if(F.col("istrue") == "1").alias("qz_istrue"),

@@ -15,7 +15,7 @@ from learnlytics.streaming.snapshots import replace_sink, upsert_sink
 
 WINDOW = "60 seconds"
 SLIDE = "6 seconds"
-DEFAULT_LATENESS = "1 day"
+DEFAULT_LATENESS = None  # every message counts, however late
 
 SLIDING_SCHEMA = T.StructType(
     [
@@ -33,9 +33,12 @@ def sliding_counts(feed: DataFrame, lateness: str | None = DEFAULT_LATENESS) ->
     rows = parse_register(feed).where(F.col("event_time").isNotNull())
     if lateness and feed.isStreaming:
         rows = rows.withWatermark("event_time", lateness)
-    counted = rows.groupBy(F.window("event_time", WINDOW, SLIDE).alias("w"), "platform").agg(
-        F.count(F.lit(1)).alias("num")
-    )
+    return window_counts(rows)
+
+
+def window_counts(rows: DataFrame) -> DataFrame:
+    """``sliding_counts`` of parsed registrations."""
+    counted = rows.groupBy(F.window("event_time", WINDOW, SLIDE).alias("w"), "platform").agg(F.count(F.lit(1)).alias("num"))
     return counted.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "platform", "num"
     )
@@ -46,7 +49,7 @@ def running_totals(feed: DataFrame) -> DataFrame:
     return parse_register(feed).groupBy("platform").agg(F.count(F.lit(1)).alias("num"))
 
 
-def start_sliding(spark: SparkSession, source: str, paths: JobPaths, lateness: str = DEFAULT_LATENESS, **kw):
+def start_sliding(spark: SparkSession, source: str, paths: JobPaths, lateness: str | None = DEFAULT_LATENESS, **kw):
     frame = sliding_counts(read_feed_stream(spark, source, kw.pop("max_files_per_trigger", None)), lateness)
     sink = upsert_sink(paths.table, ["window_start", "platform"], SLIDING_SCHEMA)
     return start(frame, sink, paths, "update", **kw)

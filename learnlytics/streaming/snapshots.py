@@ -18,7 +18,7 @@ table's owner.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 COMPACT_EVERY = 50
 _VERSION = "_version"
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def _dir(root: str, prefix: str, batch_id: int) -> str:
@@ -94,6 +95,35 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType, keys: Sequ
     return _newest_per_key(rows, keys, schema.fieldNames())
 
 
+def merge_batch(rows: DataFrame, batch_id: int, root: str, keys: Sequence[str], schema: T.StructType, merge: Merge) -> DataFrame:
+    """Merge a batch's rows into a change-log table and return the changed rows as stored.
+
+    ``merge(stored, rows)`` gets the stored rows of the keys in ``rows``, as they
+    were before this batch, so a replayed batch gives the same result.
+    """
+    spark = rows.sparkSession
+    touched = rows.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+    same = F.lit(True)
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_{k}"))
+    stored = read_latest(spark, root, schema, keys, upto=batch_id - 1).join(touched, same, "left_semi")
+    upsert_sink(root, keys, schema)(merge(stored, rows), batch_id)
+    return spark.read.schema(schema).parquet(_dir(root, "v", batch_id))
+
+
+def merge_sink(root: str, keys: Sequence[str], schema: T.StructType, merge: Merge):
+    """foreachBatch function around ``merge_batch``; the batch is read several times, but computed once."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            merge_batch(batch, batch_id, root, keys, schema, merge)
+        finally:
+            batch.unpersist()
+
+    return sink
+
+
 def upsert_sink(root: str, keys: Sequence[str], schema: T.StructType, compact_every: int = COMPACT_EVERY, live: Column | None = None):
     """foreachBatch function: append the batch's changed rows; compact now and then.
 

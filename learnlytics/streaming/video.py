@@ -1,11 +1,11 @@
 """Video topic: watch time totals per attribute, and per user video the
 union of watched ranges, newly covered seconds and effective time.
 
-The per-video job keeps merged ranges and totals per key in the state store
-(``applyInPandasWithState``): only the keys a batch touches are loaded, each
-play counts once, and a play's new seconds exclude both the stored ranges
-and earlier plays of the batch.  ``video_state`` is the same computation
-over a whole feed with window functions, which the stream is checked against.
+The per-video job keeps merged ranges and totals per key in a stored table,
+which each batch is merged into with window functions: each play counts once,
+and a play's new seconds exclude both the stored ranges and earlier plays of
+the batch.  ``video_state`` is the same computation over a whole feed, which
+the stream is checked against.
 """
 
 from __future__ import annotations
@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from learnlytics.functions.numbers import idiv
-from learnlytics.operators.intervals import merge_intervals_bucketed, newly_covered_bucketed
+from learnlytics.operators.intervals import merge_intervals_bucketed, newly_covered_beside, newly_covered_bucketed
 from learnlytics.session import run_folder
 from learnlytics.sources.tables import table_path
 from learnlytics.streaming.feeds import read_feed_stream
 from learnlytics.streaming.parsing import parse_video
 from learnlytics.streaming.runner import JobPaths, run_until_drained, serving_table, start
-from learnlytics.streaming.snapshots import upsert_sink
+from learnlytics.streaming.snapshots import merge_sink, upsert_sink
 
 KEYS = ["uid", "cwareid", "videoid"]
 PLAY_ORDER = ["ps", "pe", "ts", "te", "msg_id"]
@@ -54,7 +54,16 @@ def _ranges_text(ranges: F.Column) -> F.Column:
 
 
 def attribute_totals(feed: DataFrame, key: str) -> DataFrame:
-    return parse_video(feed).groupBy(F.col(ATTRIBUTES[key]).alias(key)).agg(F.sum("wall").cast("bigint").alias("totaltime"))
+    return play_totals(parse_video(feed), key)
+
+
+def play_totals(plays: DataFrame, key: str) -> DataFrame:
+    return plays.groupBy(F.col(ATTRIBUTES[key]).alias(key)).agg(F.sum("wall").cast("bigint").alias("totaltime"))
+
+
+def attribute_schema(key: str) -> T.StructType:
+    kind = T.StringType() if key == "sourcetype_learn" else T.LongType()
+    return T.StructType([T.StructField(key, kind), T.StructField("totaltime", T.LongType())])
 
 
 def _ranges_per_key(merged: DataFrame) -> DataFrame:
@@ -90,75 +99,26 @@ def _finish(state: DataFrame) -> DataFrame:
     )
 
 
-STATE_TYPE = T.StructType(
-    [
-        T.StructField("starts", T.ArrayType(T.LongType())),
-        T.StructField("ends", T.ArrayType(T.LongType())),
-        T.StructField("totaltime", T.LongType()),
-        T.StructField("effecttime", T.LongType()),
-    ]
-)
-UPDATE_TYPE = T.StructType(
-    [
-        T.StructField("uid", T.LongType()),
-        T.StructField("cwareid", T.LongType()),
-        T.StructField("videoid", T.LongType()),
-        T.StructField("starts", T.ArrayType(T.LongType())),
-        T.StructField("ends", T.ArrayType(T.LongType())),
-        T.StructField("totaltime", T.LongType()),
-        T.StructField("effecttime", T.LongType()),
-    ]
-)
-
+def add_plays(stored: DataFrame, plays: DataFrame) -> DataFrame:
+    """The stored state of some keys with further plays added, and the state of new keys.
 
-UPDATE_COLUMNS = UPDATE_TYPE.fieldNames()
-
-
-def _advance_key(key, batches, state):
-    """Fold one key's plays of a micro-batch into its stored ranges and totals."""
-    import numpy as np
-    import pandas as pd
-
-    from learnlytics.operators.interval_state import advance
-
-    if state.exists:
-        starts, ends, total, effect = state.get
-        starts, ends = np.asarray(starts, dtype=np.int64), np.asarray(ends, dtype=np.int64)
-    else:
-        starts, ends, total, effect = np.empty(0, np.int64), np.empty(0, np.int64), 0, 0
-    frames = list(batches)
-    plays = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    # all of these columns are 64-bit integers, so one conversion serves them; keys may be missing
-    plays = plays.drop(columns=KEYS)
-    values = plays.to_numpy(np.int64)
-    col = {name: values[:, i] for i, name in enumerate(plays.columns)}
-    total += int(col["wall"].sum())
-    valid = np.flatnonzero(col["pe"] > col["ps"])
-    order = valid[np.lexsort(tuple(col[c][valid] for c in reversed(PLAY_ORDER)))]
-    starts, ends, gained = advance(starts, ends, col["ps"][order], col["pe"][order], col["wall"][order])
-    effect += gained
-    starts_list, ends_list = starts.tolist(), ends.tolist()
-    state.update((starts_list, ends_list, int(total), int(effect)))
-    yield pd.DataFrame([(key[0], key[1], key[2], starts_list, ends_list, int(total), int(effect))], columns=UPDATE_COLUMNS)
-
-
-def state_updates(feed: DataFrame) -> DataFrame:
-    """Per touched key, its new absolute state; keys are kept in the state store."""
-    # The arrays of the state function hold whole numbers only: a play without a readable
-    # range covers nothing, and one without readable times adds nothing and comes first.
-    first, ranged = F.lit(-(2**63)), F.col("ps").isNotNull() & F.col("pe").isNotNull()
-    plays = parse_video(feed).select(
-        *KEYS,
-        F.coalesce("msg_id", first).alias("msg_id"),
-        *[F.coalesce(c, first).alias(c) for c in ("ts", "te")],
-        *[F.when(ranged, F.col(c)).otherwise(0).alias(c) for c in ("ps", "pe")],
-        F.coalesce("wall", F.lit(0)).alias("wall"),
-    )
-    updates = plays.groupBy(*KEYS).applyInPandasWithState(
-        _advance_key, UPDATE_TYPE, STATE_TYPE, "update", "NoTimeout"
-    )
-    ranges = F.transform(F.arrays_zip("starts", "ends"), lambda r: F.struct(r["starts"].alias("s"), r["ends"].alias("e")))
-    return _finish(updates.select(*KEYS, ranges.alias("ranges"), "totaltime", "effecttime"))
+    A play counts for its seconds that neither the stored ranges nor earlier plays
+    cover. Everything is an aggregate or a window over the keys, so missing ids
+    form keys of their own. A play without a readable range covers nothing, one
+    without readable times adds nothing.
+    """
+    plays = plays.withColumn("wall", F.coalesce("wall", F.lit(0).cast("bigint")))
+    valid = plays.where(F.col("pe") > F.col("ps")).withColumn("length", F.col("pe") - F.col("ps"))
+    old = stored.select(*KEYS, F.inline("ranges"))
+    fresh = newly_covered_beside(valid, old, KEYS, [F.col(c) for c in PLAY_ORDER], "ps", "pe", ["wall", "length"], "new")
+    effect = F.sum(idiv(F.col("wall") * F.col("new"), F.col("length"))).alias("effecttime")
+    merged = _ranges_per_key(merge_intervals_bucketed(old.union(valid.select(*KEYS, "ps", "pe")), KEYS))
+    parts = [stored.select(*KEYS, "totaltime", "effecttime"), plays.groupBy(*KEYS).agg(F.sum("wall").alias("totaltime")), fresh.groupBy(*KEYS).agg(effect), merged]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    sums = [F.sum(c).alias(c) for c in ("totaltime", "effecttime")]
+    return _finish(rows.groupBy(*KEYS).agg(F.first("ranges", ignorenulls=True).alias("ranges"), *sums))
 
 
 def interval_view(state: DataFrame) -> DataFrame:
@@ -170,18 +130,13 @@ def detail_view(state: DataFrame) -> DataFrame:
 
 
 def start_video_state(spark: SparkSession, source: str, paths: JobPaths, **kw):
-    frame = state_updates(read_feed_stream(spark, source, kw.pop("max_files_per_trigger", None)))
-    return start(frame, upsert_sink(paths.table, KEYS, STATE_SCHEMA), paths, "update", **kw)
+    frame = parse_video(read_feed_stream(spark, source, kw.pop("max_files_per_trigger", None)))
+    return start(frame, merge_sink(paths.table, KEYS, STATE_SCHEMA, add_plays), paths, "append", **kw)
 
 
 def start_attribute(spark: SparkSession, source: str, key: str, paths: JobPaths, **kw):
     frame = attribute_totals(read_feed_stream(spark, source, kw.pop("max_files_per_trigger", None)), key)
-    schema = T.StructType(
-        [
-            T.StructField(key, T.StringType() if key == "sourcetype_learn" else T.LongType()),
-            T.StructField("totaltime", T.LongType()),
-        ]
-    )
+    schema = attribute_schema(key)
     return start(frame, upsert_sink(paths.table, [key], schema), paths, "update", **kw), schema
 
 

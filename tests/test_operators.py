@@ -121,28 +121,27 @@ def test_range_lookup_matches_brute_force(spark):
         assert got[i] == want
 
 
-@settings(max_examples=30, deadline=None)
-@given(intervals, intervals)
-def test_interval_state_matches_brute_force(stored, plays):
-    import numpy as np
-
-    from learnlytics.operators.interval_state import advance, merge
-
-    s0, e0 = merge(np.array([s for s, _ in stored], np.int64), np.array([s + w for s, w in stored], np.int64))
-    ordered = sorted((s, s + w) for s, w in plays)
-    ps = np.array([p for p, _ in ordered], np.int64)
-    pe = np.array([q for _, q in ordered], np.int64)
-    wall = pe - ps
-    s1, e1, effect = advance(s0, e0, ps, pe, wall)
-    seen = brute_union(zip(s0.tolist(), e0.tolist()))
-    want_effect = 0
-    for p, q in ordered:
-        span = set(range(p, q))
-        want_effect += len(span - seen)
-        seen |= span
-    assert effect == want_effect
-    assert brute_union(zip(s1.tolist(), e1.tolist())) == seen
-    assert all(a < b for a, b in zip(e1[:-1].tolist(), s1[1:].tolist()))
+def test_newly_covered_beside_stored_ranges(spark):
+    """Many keys at once, one of them missing, against sets of seconds; stored ranges may touch or be absent."""
+    from learnlytics.operators.intervals import newly_covered_beside
+
+    rng, stored, plays, expected = random.Random(9), [], [], {}
+    for key in [None, *range(150)]:
+        at, seen = 0, set()
+        for _ in range(rng.randrange(6)):
+            at += rng.randrange(1, 15)
+            end = at + rng.randrange(1, 12)
+            stored.append((key, at, end))
+            seen |= set(range(at, end))
+            at = end
+        for i, (start, end) in enumerate(sorted((s, s + rng.randrange(1, 40)) for s in [rng.randrange(60) for _ in range(rng.randrange(7))])):
+            plays.append((key, i, start, end))
+            expected[key, i] = len(set(range(start, end)) - seen)
+            seen |= set(range(start, end))
+    ranges = spark.createDataFrame(stored, "k int, s bigint, e bigint")
+    rows = spark.createDataFrame(plays, "k int, id int, ps bigint, pe bigint")
+    found = newly_covered_beside(rows, ranges, ["k"], [F.col("ps"), F.col("pe"), F.col("id")], "ps", "pe", ["id"], "new")
+    assert {(r.k, r.id): r.new for r in found.collect()} == expected
 
 
 def test_add_totals_merges_both_sides(spark):
