@@ -178,14 +178,14 @@ def run_sales_day(spark: SparkSession, base: str, out: str, day: str | None = No
     read = _reader(spark, out, day)
     cleaned = {name: getattr(sales, name)(spark, base) for name in ("dwd_sale_course", "dwd_course_pay", "dwd_course_shopping_cart")}
     run_concurrently(_writer(_day(df, day), t(name), day) for name, df in cleaned.items())
-    write_bucketed(read("dwd_course_shopping_cart"), sales.CART_TABLE, t(sales.CART_TABLE))
-    write_bucketed(read("dwd_course_pay"), sales.PAY_TABLE, t(sales.PAY_TABLE))
-    wide = sales.build_sales_wide_bucketed(spark, sales.CART_TABLE, sales.PAY_TABLE, read("dwd_sale_course"), day)
+    cart = write_bucketed(read("dwd_course_shopping_cart"), sales.CART_TABLE, out, day)
+    pay = write_bucketed(read("dwd_course_pay"), sales.PAY_TABLE, out, day)
+    wide = sales.build_sales_wide_bucketed(spark, cart, pay, read("dwd_sale_course"), day)
     write_partitions(wide, t("dws_salecourse_detail"), day)
     names = ["dwd_sale_course", "dwd_course_pay", "dwd_course_shopping_cart", "dws_salecourse_detail"]
     written = {n: read(n) for n in names}
-    written[sales.CART_TABLE] = _day(spark.table(sales.CART_TABLE), day)
-    written[sales.PAY_TABLE] = _day(spark.table(sales.PAY_TABLE), day)
+    written[sales.CART_TABLE] = _day(spark.table(cart), day)
+    written[sales.PAY_TABLE] = _day(spark.table(pay), day)
     return _summary(spark, written)
 
 

@@ -74,23 +74,17 @@ def dwd_course_shopping_cart(spark: SparkSession, base: str) -> DataFrame:
 
 
 def store_bucketed_sales(spark: SparkSession, base: str, folder: str | None = None) -> tuple[str, str]:
-    """Write the cleaned cart and payment tables bucketed on ``orderid``."""
+    """Write the cleaned cart and payment tables bucketed on ``orderid``; returns their names."""
     folder = folder or run_folder(spark, "sales_buckets")
-    write_bucketed(dwd_course_shopping_cart(spark, base), CART_TABLE, f"{folder}/{CART_TABLE}")
-    write_bucketed(dwd_course_pay(spark, base), PAY_TABLE, f"{folder}/{PAY_TABLE}")
-    return CART_TABLE, PAY_TABLE
+    return write_bucketed(dwd_course_shopping_cart(spark, base), CART_TABLE, folder), write_bucketed(dwd_course_pay(spark, base), PAY_TABLE, folder)
 
 
 def dwd_course_pay_cluster(spark: SparkSession, base: str) -> DataFrame:
-    folder = run_folder(spark, "sales_buckets")
-    write_bucketed(dwd_course_pay(spark, base), PAY_TABLE, f"{folder}/{PAY_TABLE}")
-    return read_bucketed(spark, PAY_TABLE)
+    return read_bucketed(spark, write_bucketed(dwd_course_pay(spark, base), PAY_TABLE, run_folder(spark, "sales_buckets")))
 
 
 def dwd_course_shopping_cart_cluster(spark: SparkSession, base: str) -> DataFrame:
-    folder = run_folder(spark, "sales_buckets")
-    write_bucketed(dwd_course_shopping_cart(spark, base), CART_TABLE, f"{folder}/{CART_TABLE}")
-    return read_bucketed(spark, CART_TABLE)
+    return read_bucketed(spark, write_bucketed(dwd_course_shopping_cart(spark, base), CART_TABLE, run_folder(spark, "sales_buckets")))
 
 
 # -------------------------------------------------------------- wide table

@@ -8,6 +8,7 @@ a large partition through one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from hashlib import md5
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,27 +54,40 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def write_bucketed(
     df: DataFrame,
-    table: str,
-    path: str,
+    name: str,
+    folder: str,
+    day: str | None = None,
     key: str = "orderid",
     buckets: int = 10,
     partition_by: Sequence[str] = ("dt", "dn"),
-) -> None:
-    """Save ``df`` as a catalog table bucketed and sorted on ``key``.
+) -> str:
+    """Store ``df`` in ``folder`` as a catalog table bucketed and sorted on ``key``; returns the table's full name.
 
     Joins of two such tables on ``key`` read matching buckets side by side
-    and need no shuffle.
+    and need no shuffle; at most ``buckets`` tasks take part, so give a large
+    warehouse more. The table is named after its folder, so warehouses in one
+    catalog keep their own. With a ``day``, ``df`` must hold rows of that day
+    only; they replace the whole day, tenants without rows included. Without
+    one, the whole table is replaced.
     """
-    (
-        df.write.mode("overwrite")
-        .partitionBy(*partition_by)
-        .bucketBy(buckets, key)
-        .sortBy(key)
-        .option("path", path)
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "snappy")
-        .saveAsTable(table)
-    )
+    spark, path = df.sparkSession, f"{folder.rstrip('/')}/{name}"
+    table = f"{name}_{md5(path.encode()).hexdigest()[:12]}"
+    new = not spark.catalog.tableExists(table)
+    if new:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+        spark.sql(
+            f"CREATE TABLE {table} ({columns}) USING parquet OPTIONS (partitionOverwriteMode 'static', compression 'snappy') "
+            f"PARTITIONED BY ({', '.join(partition_by)}) CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{path}'"
+        )
+    ordered = [c for c in df.columns if c not in partition_by] + list(partition_by)
+    target = ""
+    if day is not None:
+        ordered.remove(partition_by[0])
+        target = f"PARTITION ({', '.join([f"{partition_by[0]} = '{day}'", *partition_by[1:]])})"
+    spark.sql(f"INSERT OVERWRITE TABLE {table} {target} SELECT * FROM {{rows}}", rows=df.select(*ordered))
+    if new:
+        spark.sql(f"MSCK REPAIR TABLE {table}")  # finds days that were stored under another catalog
+    return table
 
 
 def read_bucketed(spark: SparkSession, table: str) -> DataFrame:

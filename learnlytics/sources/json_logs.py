@@ -21,9 +21,11 @@ def parse_object(line: Column) -> Column:
     """The line as a key-to-text map, or NULL when it is not one JSON object."""
     trimmed = F.btrim(line, F.lit(" \t\r\n"))
     braced = trimmed.startswith("{") & trimmed.endswith("}")
-    # Within a list, text after the first object makes the whole invalid or longer.
-    parsed = F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), T.ArrayType(_MAP), {"allowSingleQuotes": "false"})
-    single = F.filter(F.array(parsed), lambda found: F.size(found) == 1)  # parses once
+    # As the first of two objects in a list, the line must leave the second one in its place:
+    # further objects lengthen the list, and text that closes it cuts the second one off.
+    whole = F.concat(F.lit("["), trimmed, F.lit(',{"last":null}]'))
+    parsed = F.from_json(whole, T.ArrayType(_MAP), {"allowSingleQuotes": "false"})
+    single = F.filter(F.array(parsed), lambda found: F.size(found) == 2)  # parses once
     return F.when(braced, F.get(F.get(single, F.lit(0)), F.lit(0)))
 
 

@@ -60,3 +60,19 @@ def test_daily_jobs_over_all_days_equal_standalone_queries(spark, data_dir):
         written = read_partitioned(spark, path).select(*expected.columns)
         assert written.dtypes == expected.dtypes, path
         assert Counter(map(tuple, written.collect())) == Counter(map(tuple, expected.collect())), path
+
+
+def test_reload_of_sales_without_a_tenant(spark, data_dir):
+    """The day's wide table follows the inputs when a tenant's orders are withdrawn."""
+    base, fewer, out = f"{data_dir}/odd", tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for table in ("cart_lines", "course_payments", "dim_logs"):
+        rows = spark.read.parquet(f"{base}/{table}.parquet")
+        (rows if table == "dim_logs" else rows.where("dn <> 'webB'")).write.parquet(f"{fewer}/{table}.parquet")
+    for day in ("20240318", "20240319"):
+        daily.run_sales_day(spark, base, out, day)
+    before = daily.read_partitioned(spark, f"{out}/dws_salecourse_detail").groupBy("dt", "dn").count()
+    before = {(r.dt, r.dn): r["count"] for r in before.collect()}
+    daily.run_sales_day(spark, fewer, out, "20240319")
+    after = daily.read_partitioned(spark, f"{out}/dws_salecourse_detail").groupBy("dt", "dn").count()
+    assert {(r.dt, r.dn): r["count"] for r in after.collect()} == {k: n for k, n in before.items() if k != ("20240319", "webB")}
+    assert ("20240319", "webB") in before

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from learnlytics.operators.history import merge_history
-from learnlytics.sinks.writers import replace_table, write_partitions
+from learnlytics.sinks.writers import read_bucketed, replace_table, write_bucketed, write_partitions
 from learnlytics.sources.json_logs import parse_object
 from learnlytics.sources.tables import read_partitioned
 from learnlytics.streaming.archive import escape_breaks, restore_breaks
@@ -41,6 +41,23 @@ def test_reload_of_a_day_leaves_nothing_stale(spark, mode):
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
 
 
+def test_bucketed_tables_keep_to_their_warehouse_and_day(spark):
+    """Two warehouses in one catalog, a day reloaded without a tenant, and a folder that the catalog has forgotten."""
+    schema, one, two = "orderid int, dt string, dn string", folder(), folder()
+    orders = lambda *rows: spark.createDataFrame(rows, schema)
+    stored = lambda table: {tuple(r) for r in read_bucketed(spark, table).select("orderid", "dt", "dn").collect()}
+    first = write_bucketed(orders((1, "20240318", "webA"), (2, "20240319", "webA"), (3, "20240319", "webB")), "orders", one)
+    second = write_bucketed(orders((9, "20240318", "webC")), "orders", two)
+    assert stored(first) == {(1, "20240318", "webA"), (2, "20240319", "webA"), (3, "20240319", "webB")} and stored(second) == {(9, "20240318", "webC")}
+    write_bucketed(orders((4, "20240319", "webA")), "orders", one, "20240319")
+    assert stored(first) == {(1, "20240318", "webA"), (4, "20240319", "webA")}
+    spark.sql(f"DROP TABLE {first}")
+    write_bucketed(orders((5, "20240320", "webA")), "orders", one, "20240320")
+    assert stored(first) == {(1, "20240318", "webA"), (4, "20240319", "webA"), (5, "20240320", "webA")}
+    write_bucketed(orders((6, "20240321", "webA")), "orders", one)
+    assert stored(first) == {(6, "20240321", "webA")}
+
+
 def test_withdrawn_payment_leaves_the_history(spark):
     schema = "uid bigint, paymoney decimal(20,4), vip_level string, start_time string, dn string"
     one = spark.createDataFrame([(1, Decimal(5), "a", "2024-03-18", "webA")], schema)
@@ -52,7 +69,7 @@ def test_withdrawn_payment_leaves_the_history(spark):
 
 def test_exactly_one_json_object_is_kept(spark):
     lines = {  # made up for the test
-        '{"a":1}{"b":2}': None, '{"a":1},{"b":2}': None, "{'a':1}": None, '{"a":1} x}': None, "[1]": None, "": None,
+        '{"a":1}{"b":2}': None, '{"a":1},{"b":2}': None, "{'a':1}": None, '{"a":1}],[{"b":2}': None, '{"a":1} x}': None, "[1]": None, "": None,
         '\t{"a":3.5}\t': {"a": "3.5"}, '{"a":{"b":[1,2]}}': {"a": '{"b":[1,2]}'}, "{}": {},
     }
     df = spark.createDataFrame([(x,) for x in lines], "line string")
