@@ -14,7 +14,7 @@ range returns the totals to the blocks that hold them. The totals are stored as
 table with one partition of rows per range, from which the blocks are scored;
 no task holds the vocabulary, and the driver gets a few sums only.
 
-Defined cases: a null text is empty and consists of an end alone; repeated
+Defined cases: A-Z and a-z are the same; a null text is empty and consists of an end alone; repeated
 documents count as often as they stand; with no training text, base_score and
 score treat every token as unknown; an empty table gives an empty result.
 """
@@ -61,7 +61,7 @@ class Tokens:
     """The tokens of a block: per token its word, the two words before and the text it belongs to."""
 
     def __init__(self, part: pa.RecordBatch):
-        hashes, first = word_hashes(part)
+        hashes, first = word_hashes(part, lower=True)
         ends = first[1:] + np.arange(part.num_rows)
         values = np.zeros(len(hashes) + part.num_rows, np.uint64)
         is_word = np.ones(len(values), bool)
