@@ -131,11 +131,17 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 def find_items(texts: pa.Array, index: list[ItemClass], least: float = SIMILARITY) -> list[tuple]:
     """The best match of each text and item: (text, item id, first word, words, similarity)."""
     w = find_words(texts, lower=True)
-    owner = np.repeat(np.arange(len(texts)), np.diff(w.first))
+    counts_of_words, numbers = np.diff(w.first), np.arange(len(texts))
     best: dict[tuple, tuple] = {}
     for width in sorted({c.width for c in index}):
         classes = [c for c in index if c.width == width]
-        values = shingles(w.hashes, width)
+        # Empty words after each text fill up windows that reach beyond it, so that its neighbours play no part.
+        gap = width + max(c.size - len(x) for c in classes for x in c.shingles)
+        hashes = np.zeros(len(w.hashes) + gap * len(texts), np.uint64)
+        hashes[np.arange(len(w.hashes)) + np.repeat(numbers * gap, counts_of_words)] = w.hashes
+        begins, owner = w.first[:-1] + numbers * gap, np.repeat(numbers, counts_of_words + gap)
+        stops = begins + counts_of_words
+        values = shingles(hashes, width)
         longest = max(c.size for c in classes)
         of_items = np.unique(np.concatenate([x for c in classes for x in c.shingles]))
         place = np.minimum(np.searchsorted(of_items, values), len(of_items) - 1)
@@ -158,7 +164,7 @@ def find_items(texts: pa.Array, index: list[ItemClass], least: float = SIMILARIT
                     starts = np.unique(np.concatenate([close, close + c.size - len(own)])) + at
                     for first in starts[(starts >= 0) & (starts + len(own) <= len(values))].tolist():
                         text, words = int(owner[first]), len(own) + width - 1
-                        if owner[first + words - 1] != text:
+                        if first + words > stops[text]:
                             continue
                         window = values[first : first + len(own)]
                         if sum(map(c.known[item].__contains__, window.tolist())) < least * len(own):
@@ -166,7 +172,7 @@ def find_items(texts: pa.Array, index: list[ItemClass], least: float = SIMILARIT
                         same = similarity(window, own)
                         key = (text, width, c.size, item)
                         if same >= least and same > best.get(key, (0, 0))[0]:
-                            best[key] = (same, first - int(w.first[text]), c.ids[item], words)
+                            best[key] = (same, first - int(begins[text]), c.ids[item], words)
     return [(text, item, start, words, same) for (text, *_), (same, start, item, words) in sorted(best.items())]
 
 
