@@ -167,8 +167,9 @@ def fit(texts: list[str], labels: list[int], rounds: int = 150, rate: float = 0.
 
 def train_line_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_PER_LABEL) -> LineModel | None:
     """Fit on at most about ``sample`` documents of each quality, each of at most SAMPLE_CHARS characters."""
+    # The sample is bounded, so it goes to the texts and not the texts to it.
     known = bounded_sample(labels.select("doc_id", "quality").where("quality in (0, 1)"), "doc_id", "quality", sample)
-    rows = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS).join(known, "doc_id").orderBy("doc_id", "text").collect()
+    rows = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS).join(F.broadcast(known), "doc_id").orderBy("doc_id", "text").collect()
     rows = [r for r in rows if r["text"].strip()]
     return fit([r["text"] for r in rows], [r["quality"] for r in rows]) if rows else None
 
