@@ -8,8 +8,8 @@ rules reject first: too few words, and too many words within repeated
 eight-word windows.
 
 Defined cases: a null or empty text has no words and fails the fixed rules; a
-null source is a host of its own; rows with the same doc_id are judged by the
-lines of all of them; an empty table gives an empty result.
+null source is a host of its own; rows with the same doc_id are judged each by
+its own text; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -78,11 +78,12 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     )
     found = docs.select(
         "doc_id",
+        F.xxhash64("text").alias("page"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]++", "")).cast("long").alias("n_symbols"),
         _once(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         F.inline(by_words),
     )
-    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return found.select("doc_id", "page", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def common_lines(docs: DataFrame, max_pages: int = MAX_PAGES, max_share: float = MAX_SHARE) -> DataFrame:
@@ -90,7 +91,8 @@ def common_lines(docs: DataFrame, max_pages: int = MAX_PAGES, max_share: float =
 
     The limit is ``max_share`` of the host's pages, but at least ``max_pages``.
     """
-    return mark_lines(document_lines(docs), frequent_lines(docs, max_share, max_pages + 1))
+    lines = document_lines(docs)
+    return mark_lines(lines, frequent_lines(docs, lines, max_share, max_pages + 1))
 
 
 def judge_documents(docs: DataFrame, max_pages: int = MAX_PAGES, max_common_share: float = MAX_COMMON_SHARE) -> DataFrame:
@@ -99,10 +101,11 @@ def judge_documents(docs: DataFrame, max_pages: int = MAX_PAGES, max_common_shar
     A document is depleted if more than ``max_common_share`` of the characters
     of its words lie in lines above the limit.
     """
-    marks = common_lines(docs, max_pages).withColumnRenamed("doc_id", "marked_id")
+    marks = common_lines(docs, max_pages).withColumnsRenamed({"doc_id": "marked_id", "page": "marked_page"})
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     judged = text_statistics(docs).withColumn("base_failed", failed)
-    judged = judged.join(marks, F.col("doc_id").eqNullSafe(F.col("marked_id")), "left").drop("marked_id")
+    same = F.col("doc_id").eqNullSafe(F.col("marked_id")) & (F.col("page") == F.col("marked_page"))
+    judged = judged.join(marks, same, "left").drop("marked_id", "marked_page")
     share = F.coalesce("common_chars", F.lit(0)) / F.greatest(F.col("word_chars") + F.col("n_words"), F.lit(1))
     judged = judged.withColumn("common_share", share).drop("common_chars")
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("common_share") <= max_common_share))
@@ -110,10 +113,10 @@ def judge_documents(docs: DataFrame, max_pages: int = MAX_PAGES, max_common_shar
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, without their lines above the limit; columns as given."""
-    judged = judge_documents(docs).where("kept").groupBy("doc_id").agg(F.first("common_lines").alias("common_lines"))
+    judged = judge_documents(docs).where("kept").groupBy("doc_id", "page").agg(F.first("common_lines").alias("common_lines"))
     return drop_lines(docs, judged, "inner")
 
 
 def line_frequency_rules(spark: SparkSession, base: str) -> DataFrame:
     """Quality verdicts over all documents."""
-    return judge_documents(read_table(spark, base, "documents")).drop("common_lines")
+    return judge_documents(read_table(spark, base, "documents")).drop("common_lines", "page")

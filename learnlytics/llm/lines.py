@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from learnlytics.llm.components import store
+
 BLANKS = " \t\n\x0b\f\r"
 SPACE = r"[ \t\n\x0B\f\r]++"
 SKETCH, KEYS = 24, 6
@@ -29,15 +31,19 @@ def line_key(line: Column) -> Column:
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """One row per line with a word: doc_id, host, page (hash of the text), line (hash), chars."""
+    """One row per line with a word: doc_id, host, page (hash of the text), place (in the text), line (hash), chars.
+
+    The rows are stored in the job's shared folder, as they are read several times.
+    """
     lines = docs.select(
         "doc_id",
         F.col("source").alias("host"),
         F.xxhash64("text").alias("page"),
-        F.explode(F.split("text", "\n")).alias("raw"),
+        F.posexplode(F.split("text", "\n")).alias("place", "raw"),
     )
-    lines = lines.select("doc_id", "host", "page", normal_line(F.col("raw")).alias("normal")).where("normal <> ''")
-    return lines.select("doc_id", "host", "page", F.xxhash64("normal").alias("line"), F.length("normal").alias("chars"))
+    lines = lines.select("doc_id", "host", "page", "place", normal_line(F.col("raw")).alias("normal")).where("normal <> ''")
+    lines = lines.select("doc_id", "host", "page", "place", F.xxhash64("normal").alias("line"), F.length("normal").alias("chars"))
+    return store(docs.sparkSession, lines, "lines")
 
 
 def pages_per_line(lines: DataFrame) -> DataFrame:
@@ -66,9 +72,8 @@ def near_pages(docs: DataFrame) -> DataFrame:
     return keys.join(first, same).where(_alike(F.col("sketch"), F.col("other"))).groupBy("host", "page").agg(F.min("original").alias("original"))
 
 
-def frequent_lines(docs: DataFrame, ratio: float, min_pages: int) -> DataFrame:
-    """Lines on at least ``min_pages`` and more than ``ratio`` of their host's pages: host, line, pages, host_pages."""
-    lines = document_lines(docs)
+def frequent_lines(docs: DataFrame, lines: DataFrame, ratio: float, min_pages: int) -> DataFrame:
+    """Those of the documents' ``lines`` on at least ``min_pages`` and more than ``ratio`` of their host's pages: host, line, pages, host_pages."""
     near = near_pages(docs).select(F.col("host").alias("near_host"), F.col("page").alias("near_page"), "original")
     pages = docs.where(F.col("text").isNotNull()).select(F.col("source").alias("host"), F.xxhash64("text").alias("page")).distinct()
 
@@ -86,24 +91,26 @@ def frequent_lines(docs: DataFrame, ratio: float, min_pages: int) -> DataFrame:
 
 
 def mark_lines(lines: DataFrame, common: DataFrame) -> DataFrame:
-    """Per document that holds lines of ``common`` (host, line): their hashes and characters.
+    """Per document (doc_id, page) that holds lines of ``common`` (host, line): their hashes and characters.
 
-    A missing host is a host of its own.
+    A missing host is a host of its own. A row that stands twice counts once.
     """
     common = common.select(F.col("host").alias("at"), F.col("line").alias("marked"))
     hit = lines.join(common, F.col("host").eqNullSafe(F.col("at")) & (F.col("line") == F.col("marked")))
-    return hit.groupBy("doc_id").agg(F.collect_set("line").alias("common_lines"), F.sum("chars").alias("common_chars"))
+    hit = hit.select("doc_id", "page", "place", "line", "chars").distinct()
+    return hit.groupBy("doc_id", "page").agg(F.collect_set("line").alias("common_lines"), F.sum("chars").alias("common_chars"))
 
 
 def drop_lines(docs: DataFrame, marks: DataFrame, how: str = "left") -> DataFrame:
     """The documents without their marked lines; all columns stay, ``n_chars`` follows the text.
 
-    ``marks`` has one row per doc_id. Documents without a marked line keep their
+    ``marks`` has one row per doc_id and page. Documents without a marked line keep their
     text byte for byte; with ``how`` "inner", documents without a row go.
     """
-    marks = marks.select(F.col("doc_id").alias("marked_id"), "common_lines")
+    marks = marks.select(F.col("doc_id").alias("marked_id"), F.col("page").alias("marked_page"), "common_lines")
     packed = docs.select(F.struct("*").alias("doc"))
-    joined = packed.join(marks, F.col("doc.doc_id").eqNullSafe(F.col("marked_id")), how)
+    same = F.col("doc.doc_id").eqNullSafe(F.col("marked_id")) & (F.xxhash64("doc.text") == F.col("marked_page"))
+    joined = packed.join(marks, same, how)
     left = F.filter(F.split("doc.text", "\n"), lambda x: ~F.array_contains("common_lines", line_key(x)))
     text = F.when(F.col("common_lines").isNull(), F.col("doc.text")).otherwise(F.array_join(left, "\n"))
     joined = joined.select("doc", text.alias("cleaned"))

@@ -24,12 +24,13 @@ MIN_PAGES = 10
 
 def boilerplate_lines(docs: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """Lines above the ratio: host, line, pages, host_pages."""
-    return frequent_lines(docs, ratio, min_pages)
+    return frequent_lines(docs, document_lines(docs), ratio, min_pages)
 
 
 def drop_boilerplate(docs: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """The documents without boilerplate lines; columns as given."""
-    return drop_lines(docs, mark_lines(document_lines(docs), boilerplate_lines(docs, ratio, min_pages)))
+    lines = document_lines(docs)
+    return drop_lines(docs, mark_lines(lines, frequent_lines(docs, lines, ratio, min_pages)))
 
 
 def site_line_dedup(spark: SparkSession, base: str) -> DataFrame:

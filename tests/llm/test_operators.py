@@ -126,10 +126,11 @@ def test_backoff_knows_two_words_before(spark):
 
 def test_backoff_scores_every_document(spark, docs, texts):
     rows = sorted(backoff_model.score_texts(spark, docs, F.col("doc_id") % 2 == 0).collect())
-    learned = Counter(x for i, t in enumerate(texts) if i % 2 == 0 for x in [*words(t), None])
+    lower = lambda t: [re.sub("[A-Z]", lambda m: m[0].lower(), x) for x in words(t)]
+    learned = Counter(x for i, t in enumerate(texts) if i % 2 == 0 for x in [*lower(t), None])
     total = sum(learned.values())
     for row, text in zip(rows, texts):
-        tokens = [*words(text), None]
+        tokens = [*lower(text), None]
         base = sum(math.log10((learned[x] + 0.5) / (total + 0.5 * (len(learned) + 1))) for x in tokens)
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), sum(learned[x] > 0 for x in tokens), total)
         assert row.base_score == pytest.approx(base) and -math.inf < row.score < 0
@@ -201,6 +202,36 @@ def test_common_lines(spark, docs):
     assert judged[5].common_share > 0.7 and judged[3].common_share < 0.5 and not judged[100].kept
 
 
+def test_documents_that_stand_twice_are_judged_as_once(spark):
+    """Half of each page lies in a line that all pages share; one page stands twice, and one doc_id has two texts."""
+    rng, shared = random.Random(11), " ".join(f"shared{k}" for k in range(16))
+    rows = [(i, shared + "\n" + sentence(rng, 40), "a") for i in range(40)]
+    rows += [rows[7], (8, sentence(rng, 30), "a"), (9, "short", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    judged = line_frequency.judge_documents(docs).collect()
+    assert len(judged) == len(rows) and max(r.common_share for r in judged) < 0.7
+    assert [r.common_share for r in judged if r.doc_id == 7][0] == [r.common_share for r in judged if r.doc_id == 7][1] > 0.3
+    assert sum(not r.kept for r in judged) == 1 and line_frequency.keep_good_documents(docs).count() == len(rows) - 1
+
+
+def test_line_rules_equal_brute_force(spark):
+    """Counts and verdicts of the fixed rules, and the lines dropped by their share of a site's pages."""
+    rng, rows = random.Random(12), []
+    menu = ["Home News About", "All rights reserved.", "read more"]
+    for i in range(60):
+        lines = [sentence(rng, rng.randrange(1, 14)) for _ in range(rng.randrange(1, 7))] + rng.sample(menu, rng.randrange(3))
+        rows.append((i, "\n".join(lines + lines[:1] * (i % 3)), f"site{i % 2}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    pages = Counter((s, x) for _, t, s in rows for x in {y.strip().lower() for y in t.split("\n")})
+    left = {r.doc_id: r.text for r in site_lines.drop_boilerplate(docs, ratio=0.2, min_pages=3).collect()}
+    for i, text, site in rows:
+        assert left[i] == "\n".join(x for x in text.split("\n") if not pages[site, x.strip().lower()] > 0.2 * 30)
+    for r in line_frequency.judge_documents(docs).collect():
+        w, lines = words(rows[r.doc_id][1]), [x for x in rows[r.doc_id][1].split("\n") if x.strip()]
+        assert (r.n_symbols, r.n_dup_lines) == (sum(c in "#*$%&|<>" for c in rows[r.doc_id][1]), len(lines) - len(set(lines)))
+        assert r.base_failed == (len(w) < 20 or 100 * r.n_repeat_words > 30 * len(w)) and not (r.base_failed and r.kept)
+
+
 @pytest.fixture(scope="module")
 def copied(spark):
     """Made-up pages of one host: 60 of their own, and 30 near copies of one page with a word changed in each."""
@@ -259,6 +290,16 @@ def test_items_with_a_changed_word_are_found():
     assert len(expected) > 200 and {(text, item) for text, item, *_ in found} == expected
 
 
+def test_items_are_found_whatever_stands_beside_them():
+    """Made-up documents that are exactly one item each, alone and side by side; items of several lengths share a window."""
+    rng = random.Random(13)
+    items = [(i, " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))) for i, n in enumerate([50, 51, 52, 53, 54, 7, 4, 120, 126])]
+    texts, index = [t for _, t in items], decontamination.index_items(items)
+    together = [(t, item, start, words, same) for t, item, start, words, same in decontamination.find_items(pa.array(texts), index)]
+    alone = [(i, *found[1:]) for i, t in enumerate(texts) for found in decontamination.find_items(pa.array([t]), index)]
+    assert together == alone == [(i, i, 0, len(t.split()), 1.0) for i, t in enumerate(texts)]
+
+
 def test_classifiers_handle_every_text(spark, docs, texts):
     rng = random.Random(1)
     good, other = [sentence(rng, 40) for _ in range(60)], ["zzyq " * 9 + sentence(rng, 3) + "!!\n" + "ZZ## " * 9 for _ in range(60)]
