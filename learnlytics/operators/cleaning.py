@@ -7,12 +7,14 @@ share the same validation and typing rules.
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from learnlytics.functions import fields
-from learnlytics.sources.json_logs import read_json_log
+from learnlytics.sources.json_logs import FIELDS, objects, read_json_log
 
 # Column kinds:
 #   str    value text verbatim, NULL when absent or JSON null
@@ -67,3 +69,15 @@ def column_expr(c: Col) -> Column:
 def clean_log(lines: DataFrame, spec: LogSpec) -> DataFrame:
     """Kept lines of ``spec.logfile`` as typed rows, one per line, repeats kept."""
     return read_json_log(lines, spec.logfile).select(*[column_expr(c) for c in spec.columns])
+
+
+def parse_logs(lines: DataFrame, specs: Sequence[LogSpec], columns: Collection[str]) -> DataFrame:
+    """The lines of several logs, each parsed once, with what the named columns need: logfile and fields."""
+    keys = sorted({k for spec in specs for c in spec.columns if c.name in columns for k in c.source_keys()})
+    rows = objects(lines.where(F.col("logfile").isin([spec.logfile for spec in specs])), "line", ("logfile",))
+    return rows.select("logfile", F.map_filter(FIELDS, lambda key, _: key.isin(keys)).alias(FIELDS))
+
+
+def typed_rows(parsed: DataFrame, spec: LogSpec) -> DataFrame:
+    """``clean_log`` of logs from ``parse_logs``; columns that were not named there are empty."""
+    return parsed.where(F.col("logfile") == spec.logfile).select(*[column_expr(c) for c in spec.columns])

@@ -35,14 +35,16 @@ def top_distinct_values(
     n: int,
     descending: bool,
     rank_col: str = "rk",
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Rows whose ``value`` is among the N highest (or lowest) distinct values.
 
-    Descending ranks NULL after every number; ascending ranks it first.
+    Descending ranks NULL after every number; ascending ranks it first. With
+    ``among``, the values of these rows are ranked instead.
     """
     partition = list(partition)
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
-    values = df.select(*partition, value).distinct()
+    values = (df if among is None else among).select(*partition, value).distinct()
     w = Window.partitionBy(*partition).orderBy(order)
     kept = values.withColumn(rank_col, F.dense_rank().over(w)).where(F.col(rank_col) <= n)
     kept = stage(kept.select(*[F.col(c).alias(f"_k_{c}") for c in partition], F.col(value).alias("_k_v"), rank_col), "top_values")

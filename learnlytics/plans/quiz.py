@@ -10,6 +10,7 @@ Spark's size check and the fact is never shuffled for them.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import mul
 
@@ -19,11 +20,11 @@ from pyspark.sql.window import Window
 
 from learnlytics.functions.codes import score_band
 from learnlytics.functions.numbers import mean_half_up, ratio_half_up
-from learnlytics.operators.cleaning import clean_log
+from learnlytics.operators.cleaning import LogSpec, clean_log, parse_logs, typed_rows
 from learnlytics.operators.lists import joined_sorted_values
 from learnlytics.operators.topn import top_distinct_values
 from learnlytics.plans import log_specs
-from learnlytics.sinks.writers import stage_many
+from learnlytics.sinks.writers import stage, stage_many
 from learnlytics.sources.tables import read_table
 
 DAY_KEYS = ["dn", "dt"]
@@ -197,56 +198,95 @@ def build_question_wide(question: DataFrame, question_type: DataFrame) -> DataFr
     )
 
 
-def build_answer_wide(
-    answers: DataFrame, course: DataFrame, chapter: DataFrame, major: DataFrame, paper: DataFrame, question: DataFrame
-) -> DataFrame:
-    """Each answer with its course, chapter, major, paper and question rows.
+def stage_answer_dimensions(course: DataFrame, chapter: DataFrame, major: DataFrame, paper: DataFrame, question: DataFrame) -> dict[str, DataFrame]:
+    """The wide dimensions as answers need them, by the answer's id.
 
-    Every match multiplies rows (an answer repeats per point and question of
-    its chapter, per subject of its course and per centre of its view).  The
-    wide dimensions are pruned to the columns kept, staged in the shared job
-    folder (as concurrent jobs), so Spark knows their size and broadcasts them
-    while they are small; the answers are then not shuffled for them.
+    They are pruned to the columns kept and staged in the shared job folder (as
+    concurrent jobs), so Spark knows their size and broadcasts them while they are
+    small; the answers are then not shuffled for them.
     """
-    a = answers.select(
+    return stage_many(
+        {
+            "sitecourseid": course.select("sitecourseid", "courseid", "sitecoursename", "coursename", "edusubjectid", *DAY_KEYS),
+            "chapterid": chapter.select("chapterid", "chaptername", "pointid", "pointname", *DAY_KEYS),
+            "majorid": major.select("majorid", "majorname", "shortname", *DAY_KEYS),
+            "paperviewid": paper.select("paperviewid", "paperid", "paperviewname", "papername", "centerid", *DAY_KEYS),
+            "questionid": question.select("questionid", *DAY_KEYS),
+        }
+    )
+
+
+def join_answer_dimensions(answers: DataFrame, dims: dict[str, DataFrame], more: Sequence[str] = ()) -> DataFrame:
+    """Each answer with its rows in every dimension, and ``more`` columns of the answers.
+
+    Every match multiplies rows: an answer repeats per point and question of its
+    chapter, per subject of its course and per centre of its view.
+    """
+    wide = answers.select(
         "userid", "paperviewid", "chapterid", "sitecourseid", "questionid", "majorid", "useranswer", "istrue",
         "lasttime", "opertype", "spendtime", "score", F.col("question_answer").alias("user_question_answer"),
-        *DAY_KEYS,
-    )
-    co = course.select("sitecourseid", "courseid", "sitecoursename", "coursename", "edusubjectid", *DAY_KEYS)
-    ch = chapter.select("chapterid", "chaptername", "pointid", "pointname", *DAY_KEYS)
-    ma = major.select("majorid", "majorname", "shortname", *DAY_KEYS)
-    pa = paper.select("paperviewid", "paperid", "paperviewname", "papername", "centerid", *DAY_KEYS)
-    qu = question.select("questionid", *DAY_KEYS)
-    dims = stage_many({"sitecourseid": co, "chapterid": ch, "majorid": ma, "paperviewid": pa, "questionid": qu})
-    wide = a
+        *DAY_KEYS, *more,
+    )
     for key, dim in dims.items():
         wide = wide.join(dim, [key, *DAY_KEYS])
     return wide.select(
         "userid", "courseid", "questionid", "useranswer", "istrue", "lasttime", "opertype", "paperid",
         "spendtime", "chapterid", "chaptername", "pointid", "pointname", "sitecourseid", "sitecoursename",
         "coursename", "edusubjectid", "majorid", "majorname", "shortname", "paperviewid", "paperviewname",
-        "papername", "centerid", "score", "user_question_answer", "dt", "dn",
+        "papername", "centerid", "score", "user_question_answer", "dt", "dn", *more,
     )
 
 
-def build_answer_copies(
+def build_answer_wide(
     answers: DataFrame, course: DataFrame, chapter: DataFrame, major: DataFrame, paper: DataFrame, question: DataFrame
 ) -> DataFrame:
-    """The answer wide table for counts and sums: each answer once per paper view name.
+    """Each answer with its course, chapter, major, paper and question rows."""
+    return join_answer_dimensions(answers, stage_answer_dimensions(course, chapter, major, paper, question))
 
-    ``copies`` is the number of its rows in the wide table, the product of its
-    matches in each dimension, so no answer is multiplied before it is summed.
+
+def _per_key(rows: DataFrame, *keys: str) -> DataFrame:
+    """Number of rows per key, named after the first key."""
+    return rows.groupBy(*keys, *DAY_KEYS).agg(F.count(F.lit(1)).alias(f"{keys[0]}_rows"))
+
+
+def count_matches(table: Callable[[LogSpec], DataFrame]) -> dict[str, DataFrame]:
+    """How many rows each id has in the wide table of its dimension: id, dn, dt, copies.
+
+    ``table`` gives the cleaned dimension logs. The numbers of matches are multiplied
+    along the joins, so the wide tables themselves are not built. Paper views count
+    per name, and keep it.
     """
-    dims = {"sitecourseid": course, "chapterid": chapter, "majorid": major, "paperviewid": paper, "questionid": question}
+    s, n = log_specs, lambda key: F.col(f"{key}_rows")
+    joined = lambda rows, other, key, how="inner": rows.join(_per_key(table(other), key), [key, *DAY_KEYS], how)
+    courses = joined(joined(table(s.QZ_SITE_COURSE), s.QZ_COURSE, "courseid").withColumnRenamed("courseid_rows", "course_rows"), s.QZ_COURSE_EDUSUBJECT, "courseid")
+    points = joined(table(s.QZ_POINT), s.QZ_POINT_QUESTION, "pointid").groupBy("chapterid", *DAY_KEYS).agg(F.sum("pointid_rows").alias("points"))
+    chapters = joined(table(s.QZ_CHAPTER), s.QZ_CHAPTER_LIST, "chapterlistid").join(points, ["chapterid", *DAY_KEYS])
+    majors = joined(joined(table(s.QZ_MAJOR), s.QZ_WEBSITE, "siteid"), s.QZ_BUSINESS, "businessid")
+    centres = joined(table(s.QZ_CENTER_PAPER), s.QZ_CENTER, "centerid", "left")
+    centres = centres.groupBy("paperviewid", *DAY_KEYS).agg(F.sum(F.coalesce(n("centerid"), F.lit(1))).alias("centres"))
+    papers = joined(table(s.QZ_PAPER_VIEW), s.QZ_PAPER, "paperid").join(centres, ["paperviewid", *DAY_KEYS], "left")
+    questions = joined(table(s.QZ_QUESTION), s.QZ_QUESTION_TYPE, "questypeid")
     counted = {
-        key: dim.groupBy(key, *DAY_KEYS, *(["paperviewname"] if key == "paperviewid" else [])).agg(F.count(F.lit(1)).alias(f"{key}_copies"))
-        for key, dim in dims.items()
+        "sitecourseid": (courses, n("course") * n("courseid")),
+        "chapterid": (chapters, n("chapterlistid") * F.col("points")),
+        "majorid": (majors, n("siteid") * n("businessid")),
+        "paperviewid": (papers, n("paperid") * F.coalesce("centres", F.lit(1))),
+        "questionid": (questions, n("questypeid")),
     }
-    rows = answers.select(*dims, "spendtime", "score", F.col("question_answer").alias("user_question_answer"), *DAY_KEYS)
-    for key, dim in stage_many(counted).items():
+    name = lambda key: ["paperviewname"] if key == "paperviewid" else []
+    return {key: rows.groupBy(key, *DAY_KEYS, *name(key)).agg(F.sum(copies).alias(f"{key}_copies")) for key, (rows, copies) in counted.items()}
+
+
+def build_answer_copies(answers: DataFrame, matches: dict[str, DataFrame]) -> DataFrame:
+    """The answer wide table for counts and sums: each answer once per paper view name.
+
+    ``copies`` is the number of its rows in the wide table, the product of its
+    ``matches`` in each dimension, so no answer is multiplied before it is summed.
+    """
+    rows = answers.select(*matches, "spendtime", "score", F.col("question_answer").alias("user_question_answer"), *DAY_KEYS)
+    for key, dim in stage_many(matches).items():
         rows = rows.join(dim, [key, *DAY_KEYS])
-    copies = reduce(mul, [F.col(f"{key}_copies") for key in dims])
+    copies = reduce(mul, [F.col(f"{key}_copies") for key in matches])
     return rows.select("paperviewid", "paperviewname", "questionid", "spendtime", "score", "user_question_answer", copies.alias("copies"), *DAY_KEYS)
 
 
@@ -287,18 +327,41 @@ def dws_qz_question(spark: SparkSession, base: str, day: str | None = None) -> D
     return build_question_wide(_dim(spark, base, s.QZ_QUESTION, day), _dim(spark, base, s.QZ_QUESTION_TYPE, day))
 
 
-def dws_user_paper_detail(spark: SparkSession, base: str, day: str | None = None) -> DataFrame:
-    return build_answer_wide(*_answer_inputs(spark, base, day))
+# What the answer wide table and its reports read of the dimension logs.
+ANSWER_COLUMNS = {
+    "sitecourseid", "courseid", "sitecoursename", "coursename", "edusubjectid", "chapterid", "chapterlistid", "chaptername",
+    "pointid", "pointname", "questionid", "questypeid", "majorid", "majorname", "shortname", "siteid", "businessid",
+    "paperviewid", "paperviewname", "paperid", "papername", "centerid", "dt", "dn",
+}
+
+
+def _dimensions(spark: SparkSession, base: str, day: str | None) -> Callable[[LogSpec], DataFrame]:
+    """The cleaned dimension logs, read and parsed in one pass; only ANSWER_COLUMNS are filled."""
+    parsed = stage(parse_logs(read_table(spark, base, "dim_logs"), log_specs.QUIZ_SPECS, ANSWER_COLUMNS), "quiz_logs")
+    return lambda spec: _on_day(typed_rows(parsed, spec), day)
+
+
+def _wide_dimensions(table: Callable[[LogSpec], DataFrame]) -> list[DataFrame]:
+    s = log_specs
+    return [
+        build_course_wide(*map(table, (s.QZ_SITE_COURSE, s.QZ_COURSE, s.QZ_COURSE_EDUSUBJECT))),
+        build_chapter_wide(*map(table, (s.QZ_CHAPTER, s.QZ_CHAPTER_LIST, s.QZ_POINT, s.QZ_POINT_QUESTION))),
+        build_major_wide(*map(table, (s.QZ_MAJOR, s.QZ_WEBSITE, s.QZ_BUSINESS))),
+        build_paper_wide(*map(table, (s.QZ_PAPER_VIEW, s.QZ_CENTER_PAPER, s.QZ_CENTER, s.QZ_PAPER))),
+        build_question_wide(*map(table, (s.QZ_QUESTION, s.QZ_QUESTION_TYPE))),
+    ]
+
 
+def _answers(spark: SparkSession, base: str, day: str | None) -> DataFrame:
+    return _on_day(dwd_qz_member_paper_question(spark, base), day)
 
-def _answer_inputs(spark: SparkSession, base: str, day: str | None) -> list[DataFrame]:
-    answers = _on_day(dwd_qz_member_paper_question(spark, base), day)
-    dims = (dws_qz_course, dws_qz_chapter, dws_qz_major, dws_qz_paper, dws_qz_question)
-    return [answers, *(dim(spark, base, day) for dim in dims)]
+
+def dws_user_paper_detail(spark: SparkSession, base: str, day: str | None = None) -> DataFrame:
+    return build_answer_wide(_answers(spark, base, day), *_wide_dimensions(_dimensions(spark, base, day)))
 
 
 def _answer_copies(spark: SparkSession, base: str, day: str | None) -> DataFrame:
-    return build_answer_copies(*_answer_inputs(spark, base, day))
+    return build_answer_copies(_answers(spark, base, day), count_matches(_dimensions(spark, base, day)))
 
 
 # ------------------------------------------------------------------ reports
@@ -399,12 +462,26 @@ def ads_paper_maxdetail(spark: SparkSession, base: str, day: str | None = None)
     return paper_max_min(_answer_copies(spark, base, day))
 
 
+def _extreme_answers(spark: SparkSession, base: str, day: str | None, highest: bool) -> DataFrame:
+    """``score_extremes`` of the answer wide table, with only the answers it keeps joined to their dimensions.
+
+    Scores are ranked among the answers that match every dimension.
+    """
+    answers = _answers(spark, base, day)
+    dims = stage_answer_dimensions(*_wide_dimensions(_dimensions(spark, base, day)))
+    matching = answers
+    for key, dim in dims.items():
+        matching = matching.join(dim, [key, *DAY_KEYS], "left_semi")
+    kept = top_distinct_values(answers, ["dt", "paperviewid"], "score", 3, descending=highest, among=matching)
+    return join_answer_dimensions(kept, dims, ["rk"]).select(*USER_DETAIL_COLUMNS)
+
+
 def ads_top3_userdetail(spark: SparkSession, base: str, day: str | None = None) -> DataFrame:
-    return score_extremes(dws_user_paper_detail(spark, base, day), highest=True)
+    return _extreme_answers(spark, base, day, highest=True)
 
 
 def ads_low3_userdetail(spark: SparkSession, base: str, day: str | None = None) -> DataFrame:
-    return score_extremes(dws_user_paper_detail(spark, base, day), highest=False)
+    return _extreme_answers(spark, base, day, highest=False)
 
 
 def ads_paper_scoresegment_user(spark: SparkSession, base: str, day: str | None = None) -> DataFrame:
