@@ -65,6 +65,7 @@ def near_pages(docs: DataFrame) -> DataFrame:
     pages = texts.select(F.col("source").alias("host"), F.xxhash64("text").alias("page"), words.alias("words"))
     pairs = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda a, b: F.hash(a, b))
     pages = pages.select("host", "page", F.slice(F.array_sort(F.array_distinct(pairs)), 1, SKETCH).alias("sketch"))
+    pages = store(docs.sparkSession, pages, "sketches")
     keys = pages.select("host", "page", "sketch", F.explode(F.slice("sketch", 1, KEYS)).alias("key"))
     first = keys.groupBy(F.col("host").alias("at"), F.col("key").alias("shared"))
     first = first.agg(F.min("page").alias("original"), F.min_by("sketch", "page").alias("other"))
@@ -74,7 +75,7 @@ def near_pages(docs: DataFrame) -> DataFrame:
 
 def frequent_lines(docs: DataFrame, lines: DataFrame, ratio: float, min_pages: int) -> DataFrame:
     """Those of the documents' ``lines`` on at least ``min_pages`` and more than ``ratio`` of their host's pages: host, line, pages, host_pages."""
-    near = near_pages(docs).select(F.col("host").alias("near_host"), F.col("page").alias("near_page"), "original")
+    near = store(docs.sparkSession, near_pages(docs), "near_pages").select(F.col("host").alias("near_host"), F.col("page").alias("near_page"), "original")
     pages = docs.where(F.col("text").isNotNull()).select(F.col("source").alias("host"), F.xxhash64("text").alias("page")).distinct()
 
     def originals(rows: DataFrame) -> DataFrame:
