@@ -3,8 +3,7 @@
 Each layer is written and the next layer reads what was written, as a
 warehouse does (tables of one layer are written as concurrent jobs): cleaned tables replace their day's partitions, wide tables
 and reports replace theirs, dimension logs replace the whole table, and the
-payment history is merged into a new snapshot version rather than over the
-table being read.  Each job returns what it wrote: one row per table with
+payment history rewrites only the hash parts whose members the day touches.  Each job returns what it wrote: one row per table with
 its row count, read back from storage.
 """
 
@@ -19,10 +18,10 @@ from pyspark.sql import types as T
 from learnlytics.operators.history import merge_history
 from learnlytics.plans import member, quiz, sales
 from learnlytics.session import run_folder
-from learnlytics.sinks.writers import replace_table, run_concurrently, write_bucketed, write_partitions
+from learnlytics.sinks.parts import PartedTable
+from learnlytics.sinks.writers import replace_table, run_concurrently, stage, write_bucketed, write_partitions
 from learnlytics.sources.json_logs import quarantine
 from learnlytics.sources.tables import read_partitioned, read_table
-from learnlytics.streaming.snapshots import committed_versions, read_version, write_version
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -66,9 +65,16 @@ def _writer(df: DataFrame, path: str, day: str | None):
     return task
 
 
-def _next_version(spark: SparkSession, root: str) -> int:
-    versions = committed_versions(spark, root)
-    return versions[-1] + 1 if versions else 0
+def payment_history(out: str) -> PartedTable:
+    """The stored payment history of a member warehouse."""
+    return PartedTable(f"{out}/dws_member_zipper", HISTORY_SCHEMA, ["uid", "dn"])
+
+
+def load_history(history: PartedTable, daily: DataFrame, day: str | None = None) -> list[int]:
+    """Merge daily payments; those of ``day`` replace what was stored for it. Returns the parts rewritten."""
+    replaced = "false" if day is None else f"translate(start_time, '-', '') = '{day}'"
+    daily = stage(daily, "daily_payments")
+    return history.merge(daily, lambda stored, rows: merge_history(stored, rows, ["uid", "dn"], day), replaced)
 
 
 def quarantine_logs(spark: SparkSession, base: str, out: str, logfiles: list[str]) -> DataFrame:
@@ -104,10 +110,8 @@ def run_member_day(spark: SparkSession, base: str, out: str, day: str | None = N
     write_partitions(wide, t("dws_member"), day)
 
     daily = member.build_daily_pay(read("dwd_pcentermempaymoney"), read("dwd_vip_level"), day)
-    history_root = t("dws_member_zipper")
-    version = _next_version(spark, history_root)
-    stored = read_version(spark, history_root, HISTORY_SCHEMA) if version else None
-    write_version(merge_history(stored, daily, ["uid", "dn"], day), history_root, version)
+    history = payment_history(out)
+    load_history(history, daily, day)
 
     dws = _day(read("dws_member"), day)
     reports = {f"ads_register_{dim.replace('_', '')}num": member.count_by(dws, dim) for dim in member.REPORT_DIMENSIONS}
@@ -120,7 +124,7 @@ def run_member_day(spark: SparkSession, base: str, out: str, day: str | None = N
         "ads_register_top3memberpay",
     ]
     written = {n: read(n) for n in names}
-    written["dws_member_zipper"] = read_version(spark, history_root, HISTORY_SCHEMA)
+    written["dws_member_zipper"] = history.read(spark)
     specs = [member.log_specs.BASE_AD, member.log_specs.BASE_WEBSITE, member.log_specs.VIP_LEVEL]
     written["ods_quarantine"] = quarantine_logs(spark, base, out, [s.logfile for s in specs])
     return _summary(spark, written)

@@ -127,10 +127,14 @@ def tier_summary(tiers: DataFrame) -> DataFrame:
 
 
 def member_payment_summary(payments: DataFrame, tiers: DataFrame) -> DataFrame:
-    """Per (uid, dn), over every day: lifetime payment sum and VIP attributes."""
-    joined = payments.select("uid", "dn", "vip_id", "paymoney").join(tier_summary(tiers), ["vip_id", "dn"], "left")
-    return joined.groupBy("uid", "dn").agg(
-        F.sum(_money()).alias("paymoney"),
+    """Per (uid, dn), over every day: lifetime payment sum and VIP attributes.
+
+    Payments are first summed per member and tier, in a hash aggregate; only
+    these sums meet the tiers' texts.
+    """
+    sums = payments.groupBy("uid", "dn", "vip_id").agg(F.sum(_money()).alias("paymoney"))
+    return sums.join(tier_summary(tiers), ["vip_id", "dn"], "left").groupBy("uid", "dn").agg(
+        F.sum("paymoney").alias("paymoney"),
         F.max("t_max_level").alias("vip_level"),
         F.min("t_min_start").alias("vip_start_time"),
         F.max("t_max_end").alias("vip_end_time"),

@@ -1,11 +1,11 @@
 """Daily jobs: written layers, day reruns and history loading order."""
 
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from learnlytics.plans import daily, member
-from learnlytics.streaming.snapshots import read_version
 
 
 def rows(df):
@@ -18,7 +18,7 @@ def test_member_days_one_at_a_time_equal_full_history(spark, data_dir):
     for day in ["20240320", "20240318", "20240319", "20240319"]:
         summary = {r.table: r.rows for r in daily.run_member_day(spark, base, out, day).collect()}
         assert summary["dws_member"] > 0
-    history = read_version(spark, f"{out}/dws_member_zipper", daily.HISTORY_SCHEMA)
+    history = daily.payment_history(out).read(spark)
     days = ["20240318", "20240319", "20240320"]
     pay = member.dwd_pcentermempaymoney(spark, base).where(F.col("dt").isin(days))
     expected = member.merge_history(None, member.build_daily_pay(pay, member.dwd_vip_level(spark, base)), ["uid", "dn"])
@@ -27,6 +27,38 @@ def test_member_days_one_at_a_time_equal_full_history(spark, data_dir):
     assert wide.count() == member.dws_member(spark, base, "20240319").count()
 
 
+def test_history_load_rewrites_only_the_parts_it_touches(spark):
+    """Invented payments of 200 members: a day with one payer, its correction and its withdrawal."""
+    columns = "uid long, paymoney decimal(20,4), vip_level string, start_time string, end_time string, dn string"
+
+    def day(date, uids, money=5):
+        return spark.createDataFrame([(u, Decimal(money), "gold", date, "9999-12-31", "webA") for u in uids], columns)
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    history = daily.payment_history(root)
+    assert history.read(spark).count() == 0
+    assert len(daily.load_history(history, day("2024-03-18", range(200)), "20240318")) > 50
+    first, files = rows(history.read(spark)), set(history.read(spark).inputFiles())
+
+    assert len(daily.load_history(history, day("2024-03-19", [7]), "20240319")) == 1
+    assert len(files - set(history.read(spark).inputFiles())) == 1
+    of_payer = history.read(spark).where("uid = 7").orderBy("start_time").select("paymoney", "start_time", "end_time")
+    assert of_payer.collect() == [
+        (Decimal(5), "2024-03-18", "2024-03-19"), (Decimal(10), "2024-03-19", "9999-12-31"),
+    ]
+    assert history.read(spark).count() == 201
+    # The payer was another member after all; then nobody paid that day.
+    assert len(daily.load_history(history, day("2024-03-19", [8]), "20240319")) == 2
+    assert [r.uid for r in history.read(spark).where("start_time = '2024-03-19'").collect()] == [8]
+    daily.load_history(history, day("2024-03-19", []), "20240319")
+    assert rows(history.read(spark)) == first
+    # A part that loses its last row stays empty.
+    alone = daily.payment_history(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    daily.load_history(alone, day("2024-03-19", [7]), "20240319")
+    daily.load_history(alone, day("2024-03-19", []), "20240319")
+    assert alone.read(spark).count() == 0
+
+
 def test_quiz_and_sales_days_write_every_layer(spark, data_dir):
     base = f"{data_dir}/sf0.01"
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
