@@ -16,7 +16,9 @@ order. Characters without a piece are spelled in byte pieces.
 
 Defined cases: a null text is empty; an empty text has no piece, one
 segmentation and score 0; ties go to the longer last piece; the visible
-space character U+2581 reads back as a space.
+space character U+2581 reads back as a space; very long texts are encoded whole;
+repeated rows give repeated results, other columns are ignored, and an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from learnlytics.llm.forward_pass import PieceTree
 from learnlytics.llm.words import slices
 from learnlytics.sources.tables import read_table
 
@@ -42,7 +45,9 @@ MODEL = "piece_bpe_32k.model"
 N_BEST = 3
 SPACE = "▁"
 #: Characters of all stretches that a worker keeps, so that long ones cannot fill its memory.
-KEPT = 3_000_000
+KEPT = 6_000_000
+#: Longer stretches are searched one by one, shorter ones so many at once that their arrays stay in the processor's cache.
+SHORT, AT_ONCE = 60, 5_000
 CHANGES = pa.list_(pa.list_(pa.struct([("first", pa.int32()), ("size", pa.int32()), ("ids", pa.list_(pa.int32()))])))
 
 _by_score = operator.itemgetter(0)
@@ -61,6 +66,7 @@ class Pieces:
     def __post_init__(self) -> None:
         self.steps: dict[str, tuple] = {piece[:n]: () for piece in self.known for n in range(1, len(piece))}
         self.steps |= {piece: ((number,), score) for piece, (number, score) in self.known.items()}
+        self.tree = PieceTree(self.known)
         alone = "".join(c for c in "\n\t" if not any(c in piece for piece in self.known))
         self.cut = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" + (f"|[{alone}]" if alone else ""))
         self._forget()
@@ -112,6 +118,35 @@ class Pieces:
                 heapq.heappush(open_ends, (loss + best[at] - total, start, (ids, after)))
         return out
 
+    def split(self, texts: list[str]) -> list[list[str]]:
+        """The stretches of each text, all of which are kept from now on."""
+        if self.held > KEPT:
+            self._forget()
+        parts = [self.cut.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        new = list(set().union(*parts).difference(self.number))
+        for part in new:
+            if len(part) > SHORT:
+                self._keep(part)
+        # Strings of like length take the same number of steps.
+        short = sorted((x for x in new if len(x) <= SHORT), key=len)
+        for first in range(0, len(short), AT_ONCE):
+            self._keep_many(short[first : first + AT_ONCE])
+        return parts
+
+    def _keep_many(self, texts: list[str]) -> None:
+        """``_keep`` for many short stretches."""
+        ids, scores, losses, odd = self.tree.best_ways(texts)
+        if odd:
+            left_out = set(odd)
+            texts = [x for x in texts if x not in left_out]
+        self.number.update(zip(texts, itertools.count(len(self.ids))))
+        self.held += sum(map(len, texts))
+        self.ids += ids
+        self.scores.frombytes(scores.tobytes())
+        self.losses.frombytes(losses.tobytes())
+        for text in odd:
+            self._keep(text)
+
     def _keep(self, text: str) -> None:
         """Keep the best ids of a stretch, their score, and what the second best loses.
 
@@ -133,23 +168,24 @@ class Pieces:
         self.losses.append(loss)
 
     def encode(self, text: str, most: int = N_BEST) -> tuple[np.ndarray, list[float], list[list[tuple]]]:
-        """Ids of the best segmentation, and the scores and changes of the ``most`` best.
+        return self.encode_all([text], most)[0]
+
+    def encode_all(self, texts: list[str], most: int = N_BEST) -> list[tuple[np.ndarray, list[float], list[list[tuple]]]]:
+        """Per text the ids of the best segmentation, and the scores and changes of the ``most`` best.
 
         Changes (first, size, ids) say which ids of the best one to replace; see ``with_changes``.
         """
-        if not text:
+        return [self._n_best(parts, most) for parts in self.split(texts)]
+
+    def _n_best(self, parts: list[str], most: int) -> tuple[np.ndarray, list[float], list[list[tuple]]]:
+        if not parts:
             return np.zeros(0, np.int32), [0.0], [[]]
-        if self.held > KEPT:
-            self._forget()
-        parts = self.cut.findall(SPACE + text.replace(" ", SPACE))
-        for part in set(parts).difference(self.number):
-            self._keep(part)
-        at = list(map(self.number.__getitem__, parts))
+        at = np.fromiter(map(self.number.__getitem__, parts), np.int64, len(parts))
         total, losses = float(np.frombuffer(self.scores)[at].sum()), np.frombuffer(self.losses)[at]
         # Only the stretches whose second best loses least can differ among the N best.
         close = np.argpartition(losses, most - 2)[: most - 1] if 1 < most <= len(at) else range(len(at))
-        kept = list(map(self.ids.__getitem__, at))
-        ends = list(itertools.accumulate(map(len, kept)))
+        kept = list(map(self.ids.__getitem__, at.tolist()))
+        ends = np.cumsum(np.fromiter(map(len, kept), np.int64, len(kept))).tolist()
         least: list[tuple[float, list]] = [(0.0, [])]
         for part in sorted(close) if most > 1 else []:
             best, size = tuple(np.frombuffer(kept[part], np.int32).tolist()), len(kept[part]) // 4
@@ -216,7 +252,7 @@ def encode_texts(docs: DataFrame, model_file: str, most: int = N_BEST) -> DataFr
         pieces = _pieces(model)
         for part in slices(batches):
             texts = [x or "" for x in part.column("text").to_pylist()]
-            found = [pieces.encode(x, most) for x in texts]
+            found = pieces.encode_all(texts, most)
             sizes = np.array([len(ids) for ids, *_ in found])
             ids = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), np.concatenate([x for x, *_ in found]))
             restored = [pieces.decode(x.tolist()) == text.replace(SPACE, " ") for (x, *_), text in zip(found, texts)]

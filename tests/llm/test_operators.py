@@ -191,6 +191,21 @@ def test_ids_of_all_n_best():
             assert [every[tuple(x)] for x in ways] == pytest.approx(scores)
 
 
+def test_stretches_searched_together_equal_single_searches():
+    """Invented strings, with ties between pieces, a character without a piece, and a stretch too long for the joint search."""
+    rng = random.Random(5)
+    vocabulary = {c: (i, -1.0 - i % 3) for i, c in enumerate(["a", "b", "c", "ab", "ba", "aba", "bcb", "bb", "abcab", "▁", "▁a"])}
+    together, single = (piece_lattice.Pieces(vocabulary, list(range(100, 356)), -9.0, [], 5) for _ in range(2))
+    texts = ["".join(rng.choices("abc", k=rng.randint(1, 12))) for _ in range(3000)] + ["", "aéb", "a\0b", "ab" * 500, "a"]
+    parts = together.split([*texts, " ".join(texts)])
+    assert parts[texts.index("")] == [] and together.split([]) == []
+    for part in set().union(*parts):
+        single._keep(part)
+        one, other = together.number[part], single.number[part]
+        assert together.ids[one] == single.ids[other]
+        assert (together.scores[one], together.losses[one]) == (single.scores[other], single.losses[other])
+
+
 def test_common_lines(spark, docs):
     rows = [(i, f"Welcome!\nown text {i} of this page\n", "a", 0) for i in range(30)] + [(99, "Welcome!", "b", 0), (100, None, None, 0)]
     pages = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
