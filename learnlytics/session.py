@@ -8,6 +8,8 @@ library never invents a machine-local location.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,3 +46,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/learnlytics/{name}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of each query when it ends.
+
+    For jobs that write a table in several queries, each of which reads the last
+    one's table: otherwise all their shuffles stay on disk together until Spark's driver
+    collects garbage.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
