@@ -10,7 +10,9 @@ probability that discounting takes from single words.
 
 Documents lie in compressed blocks (``blocks.py``). Counts of words,
 then of pairs, then of triples, are exchanged in arrays by key range, and every
-range returns the totals to the blocks that hold them. The totals are stored as a
+range returns the totals to the blocks that hold them. A pair that stands in one
+block only has all its triples there, so these are counted in the block and never
+sent. The totals are stored as a
 table with one partition of rows per range, from which the blocks are scored;
 no task holds the vocabulary, and the driver gets a few sums only.
 
@@ -33,13 +35,15 @@ from pyspark.sql import functions as F
 from learnlytics.llm.blocks import expand, range_count, split_keys, squeeze, unpack, word_hashes, write_blocks
 from learnlytics.llm.sampling import fold
 from learnlytics.llm.words import mix
-from learnlytics.session import run_folder
+from learnlytics.session import brief_shuffles, run_folder
 from learnlytics.sources.tables import read_table
 
 CUT = 5
 END = np.uint64(0x5851F42D4C957F2D)
 FOLDS, HELD_OUT = 5, 1
 BLOCK_BYTES = 12 << 20
+FOLLOWER_BYTES = 5
+HEAD_BITS = np.uint64(2**64 - 2**8)  # 56 bits tell the first two words of triples apart
 
 
 @dataclass
@@ -51,6 +55,7 @@ class Grams:
     word: np.ndarray  # the last one of each gram
     token: np.ndarray  # one that ends each gram
     at: np.ndarray  # the gram that each token ends
+    counts: np.ndarray  # how often each gram stands in the block's training texts
 
     def first(self) -> np.ndarray:
         """The first gram of each head, and the number of grams."""
@@ -77,14 +82,37 @@ class Tokens:
         self.ends = ends
 
     def _grams(self, heads: np.ndarray, head_at: np.ndarray) -> Grams:
-        found, token, at = np.unique(head_at.astype(np.int64) * len(self.words) + self.at, return_index=True, return_inverse=True)
-        return Grams(heads, *np.divmod(found, len(self.words)), token, at)
+        found, at = np.unique(head_at.astype(np.int64) * len(self.words) + self.at, return_inverse=True)
+        token = np.zeros(len(found), np.int64)
+        token[at] = np.arange(len(at))
+        return Grams(heads, *np.divmod(found, len(self.words)), token, at, np.bincount(at[self.learn], minlength=len(found)))
 
     def pairs(self) -> Grams:
         return self._grams(self.words, self.before)
 
     def triples(self) -> Grams:
-        return self._grams(*np.unique(mix(mix(self.words)[self.earlier] + self.words[self.before]), return_inverse=True))
+        heads = mix(mix(self.words)[self.earlier] + self.words[self.before]) & HEAD_BITS
+        return self._grams(*np.unique(heads, return_inverse=True))
+
+    def may_stand_elsewhere(self, triples: Grams, pairs: Grams, shared: np.ndarray) -> np.ndarray:
+        """Which heads of triples other blocks can hold: pairs that do, and the two ends before each text."""
+        of_token = np.append(True, shared[pairs.at[:-1]])
+        of_token[self.starts] = True
+        return of_token[triples.token[triples.first()[:-1]]]
+
+
+def squeeze_sorted(keys: np.ndarray) -> bytes:
+    """Sorted hashes as compressed distances."""
+    return squeeze(np.diff(keys, prepend=np.uint64(0)).view(np.int64))
+
+
+def expand_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(expand(data).view(np.uint64), dtype=np.uint64)
+
+
+def tally(counts: np.ndarray) -> list[int]:
+    """How many counts are 1, 2, ... CUT + 1."""
+    return np.bincount(counts[(counts > 0) & (counts <= CUT + 1)], minlength=CUT + 2)[1:].tolist()
 
 
 def _send_words(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
@@ -92,12 +120,12 @@ def _send_words(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.R
         for block, data in zip(batch.column("block").to_pylist(), batch.column("data")):
             tokens = Tokens(unpack(data.as_py()))
             counts = np.bincount(tokens.at[tokens.learn], minlength=len(tokens.words))
-            rows = [(r, block, tokens.words[s].tobytes(), squeeze(counts[s])) for r, s in split_keys(tokens.words, ranges)]
+            rows = [(r, block, squeeze_sorted(tokens.words[s]), squeeze(counts[s])) for r, s in split_keys(tokens.words, ranges)]
             yield pa.record_batch([pa.array(x) for x in zip(*rows)], ["range", "block", "words", "counts"])
 
 
 def _add_words(table: pa.Table) -> pa.Table:
-    keys = [np.frombuffer(x, np.uint64) for x in table.column("words").to_pylist()]
+    keys = [expand_sorted(x) for x in table.column("words").to_pylist()]
     counts = np.concatenate([expand(x) for x in table.column("counts").to_pylist()])
     words, at = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.zeros(len(words), np.int64)
@@ -112,59 +140,72 @@ def _in_order(table: pa.Table, column: str, width: int = 1) -> np.ndarray:
     return np.concatenate([expand(x).reshape(width, -1) for _, x in rows], axis=1)
 
 
-def _send_grams(tokens: Tokens, block: int, grams: Grams, last_counts: np.ndarray, ranges: int) -> pa.Table:
-    """Counts of a block's grams by range; ``last_counts`` has the total of each gram without its first word."""
-    counts = np.bincount(grams.at[tokens.learn], minlength=len(grams.head))
-    first = grams.first()
-    # Followers of one head are told apart by 48 bits of their hash.
-    short = tokens.words.view(np.uint8).reshape(-1, 8)[:, 2:]
+def _send_grams(tokens: Tokens, block: int, grams: Grams, next_counts: np.ndarray, sent: np.ndarray, ranges: int) -> pa.Table:
+    """The grams of the ``sent`` heads by range, and the tally of the others.
+
+    ``next_counts`` has the total of each gram without its first word.
+    """
+    of_sent, sizes = sent[grams.head], np.diff(grams.first())[sent]
+    first = np.append(0, sizes.cumsum())
+    heads, word, counts, next_counts = grams.heads[sent], grams.word[of_sent], grams.counts[of_sent], next_counts[of_sent]
+    # Followers of one head are told apart by the upper FOLLOWER_BYTES of their hash.
+    short = tokens.words.view(np.uint8).reshape(-1, 8)[:, -FOLLOWER_BYTES:]
     rows = []
-    for r, s in split_keys(grams.heads, ranges):
+    for r, s in [*split_keys(heads, ranges)] or [(block % ranges, slice(0, 0))]:
         p = slice(first[s.start], first[s.stop])
-        rows.append((r, block, grams.heads[s].tobytes(), squeeze(np.diff(first[s.start : s.stop + 1])), short[grams.word[p]].tobytes(), squeeze(counts[p]), squeeze(last_counts[p])))
-    return pa.table([pa.array(x) for x in zip(*rows)], ["range", "block", "words", "followers", "next", "counts", "next_counts"])
+        rows.append((r, block, squeeze_sorted(heads[s]), squeeze(sizes[s]), short[word[p]].tobytes(), squeeze(counts[p]), squeeze(next_counts[p])))
+    table = pa.table([pa.array(x) for x in zip(*rows)], ["range", "block", "words", "followers", "next", "counts", "next_counts"])
+    alone = [tally(grams.counts[~of_sent])] + [None] * (len(rows) - 1)
+    return table.append_column("alone", pa.array(alone, pa.list_(pa.int64())))
 
 
 def _send_pairs(left: pa.Table, right: pa.Table, ranges: int) -> pa.Table:
     tokens = Tokens(unpack(left.column("data")[0].as_py()))
     pairs = tokens.pairs()
-    return _send_grams(tokens, left.column("block")[0].as_py(), pairs, _in_order(right, "counts")[0][pairs.word], ranges)
+    every = np.ones(len(pairs.heads), bool)
+    return _send_grams(tokens, left.column("block")[0].as_py(), pairs, _in_order(right, "counts")[0][pairs.word], every, ranges)
 
 
 def _send_triples(left: pa.Table, right: pa.Table, ranges: int) -> pa.Table:
     tokens = Tokens(unpack(left.column("data")[0].as_py()))
-    triples, pair_at = tokens.triples(), tokens.pairs().at
-    return _send_grams(tokens, left.column("block")[0].as_py(), triples, _in_order(right, "pair_counts")[0][pair_at[triples.token]], ranges)
+    triples, pairs = tokens.triples(), tokens.pairs()
+    found, shared = _totals(_in_order(right, "gram_counts")[0])
+    sent = tokens.may_stand_elsewhere(triples, pairs, shared)
+    return _send_grams(tokens, left.column("block")[0].as_py(), triples, found[pairs.at[triples.token]], sent, ranges)
+
+
+def _totals(answers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The total of each gram, and whether several blocks hold it."""
+    return answers >> 1, (answers & 1).astype(bool)
 
 
 def _add_grams(table: pa.Table) -> pa.Table:
     """Totals of a range: for each pair or triple its count, for each head sums over its followers (see ``_sums``)."""
     read = lambda column, get: [get(x) for x in table.column(column).to_pylist()]
-    heads, sizes, counts = read("words", lambda x: np.frombuffer(x, np.uint64)), read("followers", expand), read("counts", expand)
+    heads, counts = read("words", expand_sorted), read("counts", expand)
     words, head_at = np.unique(np.concatenate(heads), return_inverse=True)
-    owner = np.repeat(head_at, np.concatenate(sizes))
-    raw = np.concatenate(read("next", lambda x: np.frombuffer(x, np.uint8))).reshape(-1, 6)
-    follower = np.zeros((len(raw), 8), np.uint8)
-    follower[:, :6] = raw
-    follower = follower.view(np.uint64)[:, 0]
-    order = np.lexsort((follower, owner))
-    new = np.append(True, (follower[order][1:] != follower[order][:-1]) | (owner[order][1:] != owner[order][:-1]))
-    begin = np.flatnonzero(new)
-    total = np.add.reduceat(np.concatenate(counts)[order], begin)
-    sums = _sums(owner[order][begin], total, np.concatenate(read("next_counts", expand))[order][begin], len(words))
-    back = np.zeros(len(order), np.int64)
-    back[order] = total[np.cumsum(new) - 1]
-    pair_answers = np.split(back, np.cumsum([len(x) for x in counts])[:-1])
+    owners = np.repeat(head_at, np.concatenate(read("followers", expand)))
+    raw = np.concatenate(read("next", lambda x: np.frombuffer(x, np.uint8))).reshape(-1, FOLLOWER_BYTES)
+    grams = np.zeros((len(raw), 8), np.uint8)
+    grams[:, :FOLLOWER_BYTES] = raw
+    grams = grams.view(np.uint64)[:, 0] | owners.astype(np.uint64) << np.uint64(8 * FOLLOWER_BYTES)
+    found, at = np.unique(grams, return_inverse=True)
+    total = np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
+    shared = np.bincount(at, minlength=len(found)) > 1
+    owner, next_counts = np.zeros((2, len(found)), np.int64)
+    owner[at], next_counts[at] = owners, np.concatenate(read("next_counts", expand))
+    sums = _sums(owner, total, next_counts, len(words))
+    gram_answers = np.split((total * 2 + shared)[at], np.cumsum([len(x) for x in counts])[:-1])
     head_answers = np.split(sums[head_at], np.cumsum([len(x) for x in heads])[:-1])
-    tally = lambda values: [int((values == r).sum()) for r in range(1, CUT + 2)]
-    overall = tally(sums[:, 0]) + tally(total) + [int(sums[:, 0].sum()), int((sums[:, 0] > 0).sum())]
+    alone = np.sum([x for x in table.column("alone").to_pylist() if x] or [[0] * (CUT + 1)], axis=0)
+    overall = tally(sums[:, 0]) + (tally(total) + alone).tolist() + [int(sums[:, 0].sum()), int((sums[:, 0] > 0).sum())]
     n = table.num_rows
     return pa.table(
         {
             "range": table.column("range"),
             "block": table.column("block"),
-            "pair_counts": pa.array([squeeze(x) for x in pair_answers]),
-            "word_sums": pa.array([squeeze(x.T) for x in head_answers]),
+            "gram_counts": pa.array([squeeze(x) for x in gram_answers]),
+            "head_sums": pa.array([squeeze(x.T) for x in head_answers]),
             "overall": pa.array([overall] + [None] * (n - 1), pa.list_(pa.int64())),
         }
     )
@@ -176,11 +217,12 @@ def _sums(owner: np.ndarray, total: np.ndarray, next_counts: np.ndarray, words:
     seen = total > 0
     owner, total, next_counts = owner[seen], total[seen], next_counts[seen]
     out = np.zeros((words, 3 + 2 * CUT), np.int64)
-    np.add.at(out[:, 0], owner, total)
+    out[:, 0] = np.bincount(owner, total, words)
     for start, values in ((1, total), (2 + CUT, next_counts)):
-        low = values <= CUT
-        np.add.at(out, (owner[low], start + values[low] - 1), 1)
-        np.add.at(out[:, start + CUT], owner[~low], values[~low])
+        for r in range(1, CUT + 1):
+            out[:, start + r - 1] = np.bincount(owner[values == r], minlength=words)
+        high = values > CUT
+        out[:, start + CUT] = np.bincount(owner[high], values[high], words)
     return out
 
 
@@ -246,13 +288,19 @@ def _score(left: pa.Table, right: pa.Table, overall: list[int], triple_counts: l
 
     def answers(size: int) -> tuple[np.ndarray, np.ndarray]:
         rows = right.filter(pc.equal(right.column("size"), size))
-        return _in_order(rows, "pair_counts")[0], _in_order(rows, "word_sums", 3 + 2 * CUT).T
+        return _in_order(rows, "gram_counts")[0], _in_order(rows, "head_sums", 3 + 2 * CUT).T
 
     pairs, (found, sums) = tokens.pairs(), answers(2)
+    found, shared = _totals(found)
     counts = sums[:, 0]
     divisor, weight = model.before(sums)
     chance = np.where(found > 0, model.discounted(found, model.pairs) / divisor[pairs.head], weight[pairs.head] * model.word(counts)[pairs.word])
-    triples, (found, sums) = tokens.triples(), answers(3)
+    triples, (answered, sums_answered) = tokens.triples(), answers(3)
+    sent = tokens.may_stand_elsewhere(triples, pairs, shared)
+    alone = ~sent[triples.head]
+    sums = _sums(triples.head[alone], triples.counts[alone], found[pairs.at[triples.token[alone]]], len(triples.heads))
+    sums[sent], found = sums_answered, triples.counts
+    found[~alone] = _totals(answered)[0]
     divisor, weight = model.before_two(sums, divisor[tokens.before[triples.token[triples.first()[:-1]]]])
     backed_off = weight[triples.head] * chance[pairs.at[triples.token]]
     chance = np.where(found > 0, model.discounted(found, model.triples) / divisor[triples.head], backed_off)
@@ -284,16 +332,17 @@ def score_texts(spark: SparkSession, docs: DataFrame, learn: Column) -> DataFram
         """The stored answers to all blocks for grams of ``size`` words, and their sums over all ranges."""
         sent = blocks.groupBy("block").cogroup(lower.groupBy("block")).applyInArrow(
             lambda left, right: send(left, right, ranges),
-            "range long, block long, words binary, followers binary, next binary, counts binary, next_counts binary",
+            "range long, block long, words binary, followers binary, next binary, counts binary, next_counts binary, alone array<long>",
         )
-        added = sent.groupBy("range").applyInArrow(_add_grams, "range long, block long, pair_counts binary, word_sums binary, overall array<long>")
-        added.write.option("compression", "none").parquet(f"{folder}/{size}")
+        added = sent.groupBy("range").applyInArrow(_add_grams, "range long, block long, gram_counts binary, head_sums binary, overall array<long>")
+        with brief_shuffles(spark):
+            added.write.option("compression", "none").parquet(f"{folder}/{size}")
         stored = spark.read.parquet(f"{folder}/{size}")
         sums = stored.select(*[F.coalesce(F.sum(F.get("overall", F.lit(i))), F.lit(0)) for i in range(2 * CUT + 4)]).first()
         return stored.drop("overall").withColumn("size", F.lit(size)), [int(x) for x in sums]
 
     pairs, overall = totals(_send_pairs, words, 2)
-    triples, of_triples = totals(_send_triples, pairs.select("range", "block", "pair_counts"), 3)
+    triples, of_triples = totals(_send_triples, pairs.select("range", "block", "gram_counts"), 3)
     triple_counts = of_triples[CUT + 1 : 2 * CUT + 2]
     kind = docs.schema["doc_id"].dataType.simpleString()
     return blocks.groupBy("block").cogroup(pairs.union(triples).groupBy("block")).applyInArrow(

@@ -5,7 +5,7 @@ import math
 import os
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -124,6 +124,43 @@ def test_backoff_knows_two_words_before(spark):
     assert score[100] > score[101] + 0.5
 
 
+def plain_backoff(learned, texts):
+    """Log10 probabilities of texts by the model's definition, from plain dictionaries of followers."""
+    after = [defaultdict(Counter) for _ in range(3)]
+    tokens = lambda text: [None, None, *text.lower().split(), None]
+    for text in map(tokens, learned):
+        for i in range(2, len(text)):
+            for size in range(3):
+                after[size][tuple(text[i - size : i])][text[i]] += 1
+    tallies = [Counter(n for found in grams.values() for n in found.values()) for grams in after]
+    factors = [backoff_model.good_turing([t[r] for r in range(1, backoff_model.CUT + 2)]) for t in tallies]
+
+    def chance(before, word):
+        found, size = after[len(before)][before], len(before)
+        if not found:
+            return chance(before[1:], word)
+        kept = {w: n * (factors[size][n - 1] if n <= backoff_model.CUT else 1) for w, n in found.items()}
+        all_kept, count = sum(kept.values()), sum(found.values())
+        whole = count if all_kept < count else count + 1
+        if word in found:
+            return kept[word] / whole
+        rest = 1 - all_kept / whole
+        return rest * chance(before[1:], word) / (1 - sum(chance(before[1:], w) for w in found)) if before else rest
+
+    return [sum(math.log10(chance(tuple(t[i - 2 : i]), t[i])) for i in range(2, len(t))) for t in map(tokens, texts)]
+
+
+def test_backoff_equals_plain_model(spark):
+    """Capitals, an empty text, repeated texts, and words and pairs that one block, several or only unlearned texts hold."""
+    rng = np.random.default_rng(8)
+    made = [" ".join(rng.choice(list("aAbBcdefgh"), rng.integers(0, 12), p=np.array([9, 3, 6, 2, 5, 4, 3, 2, 1, 1]) / 36)) for _ in range(90)]
+    made += ["own words here only own words"] * 2 + ["new own words"] + ["", "A"]
+    texts = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").repartition(6)
+    found = {r.doc_id: r.score for r in backoff_model.score_texts(spark, texts, F.col("doc_id") % 3 != 1).collect()}
+    expected = plain_backoff([t for i, t in enumerate(made) if i % 3 != 1], made)
+    assert [found[i] for i in range(len(made))] == pytest.approx(expected)
+
+
 def test_backoff_scores_every_document(spark, docs, texts):
     rows = sorted(backoff_model.score_texts(spark, docs, F.col("doc_id") % 2 == 0).collect())
     lower = lambda t: [re.sub("[A-Z]", lambda m: m[0].lower(), x) for x in words(t)]
