@@ -134,10 +134,13 @@ def _add_words(table: pa.Table) -> pa.Table:
     return pa.table({"range": table.column("range"), "block": table.column("block"), "counts": pa.array([squeeze(x) for x in answers])})
 
 
-def _in_order(table: pa.Table, column: str, width: int = 1) -> np.ndarray:
-    """The answers of all ranges, which follow each other like the sorted words of the block."""
-    rows = sorted(zip(table.column("range").to_pylist(), table.column(column).to_pylist()))
-    return np.concatenate([expand(x).reshape(width, -1) for _, x in rows], axis=1)
+def _parts(table: pa.Table, column: str) -> Iterator[np.ndarray]:
+    """The answers of each range to a block, in the order of its sorted words or heads."""
+    return (expand(x) for _, x in sorted(zip(table.column("range").to_pylist(), table.column(column).to_pylist())))
+
+
+def _in_order(table: pa.Table, column: str) -> np.ndarray:
+    return np.concatenate([*_parts(table, column)])
 
 
 def _send_grams(tokens: Tokens, block: int, grams: Grams, next_counts: np.ndarray, sent: np.ndarray, ranges: int) -> pa.Table:
@@ -163,13 +166,13 @@ def _send_pairs(left: pa.Table, right: pa.Table, ranges: int) -> pa.Table:
     tokens = Tokens(unpack(left.column("data")[0].as_py()))
     pairs = tokens.pairs()
     every = np.ones(len(pairs.heads), bool)
-    return _send_grams(tokens, left.column("block")[0].as_py(), pairs, _in_order(right, "counts")[0][pairs.word], every, ranges)
+    return _send_grams(tokens, left.column("block")[0].as_py(), pairs, _in_order(right, "counts")[pairs.word], every, ranges)
 
 
 def _send_triples(left: pa.Table, right: pa.Table, ranges: int) -> pa.Table:
     tokens = Tokens(unpack(left.column("data")[0].as_py()))
     triples, pairs = tokens.triples(), tokens.pairs()
-    found, shared = _totals(_in_order(right, "gram_counts")[0])
+    found, shared = _totals(_in_order(right, "gram_counts"))
     sent = tokens.may_stand_elsewhere(triples, pairs, shared)
     return _send_grams(tokens, left.column("block")[0].as_py(), triples, found[pairs.at[triples.token]], sent, ranges)
 
@@ -286,22 +289,29 @@ def _score(left: pa.Table, right: pa.Table, overall: list[int], triple_counts: l
     part = unpack(left.column("data")[0].as_py())
     tokens, model = Tokens(part), Katz(overall, triple_counts)
 
-    def answers(size: int) -> tuple[np.ndarray, np.ndarray]:
-        rows = right.filter(pc.equal(right.column("size"), size))
-        return _in_order(rows, "gram_counts")[0], _in_order(rows, "head_sums", 3 + 2 * CUT).T
+    of_pairs, of_triples = (right.filter(pc.equal(right.column("size"), size)) for size in (2, 3))
 
-    pairs, (found, sums) = tokens.pairs(), answers(2)
-    found, shared = _totals(found)
-    counts = sums[:, 0]
+    pairs, (found, shared) = tokens.pairs(), _totals(_in_order(of_pairs, "gram_counts"))
+    sums = np.concatenate([x.reshape(3 + 2 * CUT, -1) for x in _parts(of_pairs, "head_sums")], axis=1).T
+    counts = sums[:, 0].copy()
     divisor, weight = model.before(sums)
     chance = np.where(found > 0, model.discounted(found, model.pairs) / divisor[pairs.head], weight[pairs.head] * model.word(counts)[pairs.word])
-    triples, (answered, sums_answered) = tokens.triples(), answers(3)
+
+    triples = tokens.triples()
     sent = tokens.may_stand_elsewhere(triples, pairs, shared)
-    alone = ~sent[triples.head]
-    sums = _sums(triples.head[alone], triples.counts[alone], found[pairs.at[triples.token[alone]]], len(triples.heads))
-    sums[sent], found = sums_answered, triples.counts
-    found[~alone] = _totals(answered)[0]
-    divisor, weight = model.before_two(sums, divisor[tokens.before[triples.token[triples.first()[:-1]]]])
+    alone, place = ~sent[triples.head], np.cumsum(~sent) - 1
+    second = divisor[tokens.before[triples.token[triples.first()[:-1]]]]
+    divisor, weight = np.ones((2, len(triples.heads)))
+    sums = _sums(place[triples.head[alone]], triples.counts[alone], found[pairs.at[triples.token[alone]]], int((~sent).sum()))
+    divisor[~sent], weight[~sent] = model.before_two(sums, second[~sent])
+    del sums
+    heads = np.flatnonzero(sent)
+    for answer in _parts(of_triples, "head_sums"):  # one range at a time, since the sums of all heads are large
+        sums = answer.reshape(3 + 2 * CUT, -1).T
+        at, heads = heads[: len(sums)], heads[len(sums) :]
+        divisor[at], weight[at] = model.before_two(sums, second[at])
+    found = triples.counts
+    found[~alone] = _totals(_in_order(of_triples, "gram_counts"))[0]
     backed_off = weight[triples.head] * chance[pairs.at[triples.token]]
     chance = np.where(found > 0, model.discounted(found, model.triples) / divisor[triples.head], backed_off)
     base = np.log10((counts + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))
