@@ -248,3 +248,30 @@ def reconcile_orders(cart: DataFrame, payments: DataFrame) -> DataFrame:
 def order_payment_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Flags orders that are unpaid, underpaid, overpaid or have no cart line."""
     return reconcile_orders(read_table(spark, base, "cart_lines"), read_table(spark, base, "course_payments"))
+
+
+# ------------------------------------------------------------ teacher income
+
+
+def income_by_teacher(cart: DataFrame, payments: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """What was paid for each order, divided among its cart lines by price and summed up per teacher.
+
+    Orders without a payment, with an unreadable amount or without a price above 0 are left
+    out. Lines without a catalogue course, or whose course names no teacher, belong to the
+    NULL teacher. Lines are first summed per teacher and order, so distinct orders are then counted
+    like rows, and the best-selling teacher's are combined before they are shuffled.
+    """
+    carts = _order_totals(cart, "sellmoney", "cart", "cart_total")
+    paid = _order_totals(payments, "paymoney", "payment", "paid_total")
+    orders = carts.where("cart_total > 0").join(paid.where("paid_total is not null"), ["orderid", "dn"])
+    share = orders.select("orderid", "dn", (F.col("paid_total").cast("double") / F.col("cart_total").cast("double")).alias("paid_share"))
+    teachers = catalogue.groupBy("courseid", *DAY_KEYS).agg(F.min("teacherid").alias("teacherid"))
+    lines = cart.repartition("orderid", "dn").distinct().join(share, ["orderid", "dn"]).join(teachers, ["courseid", *DAY_KEYS], "left")
+    income = plain_decimal(F.col("sellmoney")).cast("double") * F.col("paid_share")
+    per_order = lines.groupBy("teacherid", "dn", "orderid").agg(F.count("*").alias("cart_rows"), F.sum(income).alias("income"))
+    return per_order.groupBy("teacherid", "dn").agg(F.count("*").alias("orders"), F.sum("cart_rows").alias("cart_rows"), F.sum("income").alias("income"))
+
+
+def teacher_income(spark: SparkSession, base: str) -> DataFrame:
+    """Each teacher's part of what was paid, over all days."""
+    return income_by_teacher(read_table(spark, base, "cart_lines"), read_table(spark, base, "course_payments"), dwd_sale_course(spark, base))
