@@ -56,13 +56,19 @@ def page_counts(feed: DataFrame) -> DataFrame:
 
 
 def funnel(counts: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
-    """Step pages with their counts and conversion from the step before."""
-    spark = counts.sparkSession
-    step_rows = spark.createDataFrame([(i, s) for i, s in enumerate(steps)], "step int, page_id string")
-    joined = step_rows.join(counts, "page_id", "left").withColumn("num", F.coalesce("num", F.lit(0)).cast("bigint"))
+    """Step pages with their counts and conversion from the step before.
+
+    The counts are aggregated, not joined: a join may skip partitions without a
+    step page, and a stream's totals must be read whole for its state to be stored.
+    """
+    pairs = F.collect_list(F.struct("page_id", "num"))
+    found = counts.where(F.col("page_id").isin(*steps)).agg(F.map_from_entries(pairs).alias("_found"))
+    pages = F.array(*[F.lit(s) for s in steps]).cast("array<string>")
+    listed = found.select("_found", F.posexplode(pages).alias("step", "page_id"))
+    placed = listed.withColumn("num", F.coalesce(F.try_element_at("_found", F.col("page_id")), F.lit(0)).cast("bigint"))
     prev = F.lag("num").over(Window.orderBy("step"))
     rate = F.when(F.col("step") == 0, F.lit("100%")).otherwise(whole_percent(F.col("num"), prev))
-    return joined.select("page_id", "num", rate.alias("jump_rate"))
+    return placed.select("page_id", "num", rate.alias("jump_rate"))
 
 
 def province_counts(feed: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -83,6 +83,27 @@ def test_page_jobs_resume(spark, data_dir):
         check(spark, data_dir, name, serving_table(spark, resumed(spark, data_dir, "page_feed", starter), schema, keys))
 
 
+def test_funnel_stream_stores_its_state_when_totals_are_not_broadcast(spark):
+    folder = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp")) / "page_feed"
+    value = F.lit('{"last_page_id":"9","page_id":"%s","next_page_id":"9"}')
+    # made-up page views: 200 pages, so that most state partitions hold no step page
+    pages = spark.range(1, 401).select("id", (F.col("id") % 200 + 1).cast("string").alias("page"))
+    rows = pages.select(
+        F.col("id").alias("msg_id"), F.lit(0).alias("kpartition"), F.timestamp_seconds("id").alias("arrival"), F.replace(value, F.lit("%s"), F.col("page")).alias("value")
+    )
+    rows.where("page <> '3'").write.parquet(str(folder))
+    paths = JobPaths(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        run_until_drained(page.start_funnel(spark, str(folder), paths))
+    finally:
+        spark.conf.set(threshold, before)
+    got = [tuple(r) for r in serving_table(spark, paths, page.FUNNEL_SCHEMA).orderBy("page_id").collect()]
+    assert got == [("1", 2, "100%"), ("2", 2, "100%"), ("3", 0, "0%")]
+
+
 def test_video_state_resumes(spark, data_dir):
     paths = resumed(spark, data_dir, "video_feed", lambda src, p, **kw: video.start_video_state(spark, src, p, **kw))
     state = serving_table(spark, paths, video.STATE_SCHEMA, video.KEYS)
