@@ -42,6 +42,7 @@ CUT = 5
 END = np.uint64(0x5851F42D4C957F2D)
 FOLDS, HELD_OUT = 5, 1
 BLOCK_BYTES = 12 << 20
+LEVEL = 9  # of compression; texts and answers are stored and sent at once
 FOLLOWER_BYTES = 5
 HEAD_BITS = np.uint64(2**64 - 2**8)  # 56 bits tell the first two words of triples apart
 
@@ -156,7 +157,7 @@ def _send_grams(tokens: Tokens, block: int, grams: Grams, next_counts: np.ndarra
     rows = []
     for r, s in [*split_keys(heads, ranges)] or [(block % ranges, slice(0, 0))]:
         p = slice(first[s.start], first[s.stop])
-        rows.append((r, block, squeeze_sorted(heads[s]), squeeze(sizes[s]), short[word[p]].tobytes(), squeeze(counts[p]), squeeze(next_counts[p])))
+        rows.append((r, block, squeeze_sorted(heads[s]), squeeze(sizes[s]), short[word[p]].tobytes(), squeeze(counts[p], LEVEL), squeeze(next_counts[p], LEVEL)))
     table = pa.table([pa.array(x) for x in zip(*rows)], ["range", "block", "words", "followers", "next", "counts", "next_counts"])
     alone = [tally(grams.counts[~of_sent])] + [None] * (len(rows) - 1)
     return table.append_column("alone", pa.array(alone, pa.list_(pa.int64())))
@@ -172,14 +173,17 @@ def _send_pairs(left: pa.Table, right: pa.Table, ranges: int) -> pa.Table:
 def _send_triples(left: pa.Table, right: pa.Table, ranges: int) -> pa.Table:
     tokens = Tokens(unpack(left.column("data")[0].as_py()))
     triples, pairs = tokens.triples(), tokens.pairs()
-    found, shared = _totals(_in_order(right, "gram_counts"))
+    found, shared = _totals(_in_order(right, "gram_counts"), pairs.counts)
     sent = tokens.may_stand_elsewhere(triples, pairs, shared)
     return _send_grams(tokens, left.column("block")[0].as_py(), triples, found[pairs.at[triples.token]], sent, ranges)
 
 
-def _totals(answers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The total of each gram, and whether several blocks hold it."""
-    return answers >> 1, (answers & 1).astype(bool)
+def _totals(answers: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The total of each gram, and whether several blocks hold it.
+
+    An answer has the count in the other blocks, which is mostly 0 and so takes little room.
+    """
+    return own + (answers >> 1), (answers & 1).astype(bool)
 
 
 def _add_grams(table: pa.Table) -> pa.Table:
@@ -192,13 +196,16 @@ def _add_grams(table: pa.Table) -> pa.Table:
     grams = np.zeros((len(raw), 8), np.uint8)
     grams[:, :FOLLOWER_BYTES] = raw
     grams = grams.view(np.uint64)[:, 0] | owners.astype(np.uint64) << np.uint64(8 * FOLLOWER_BYTES)
+    del raw
     found, at = np.unique(grams, return_inverse=True)
+    del grams
     total = np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
     shared = np.bincount(at, minlength=len(found)) > 1
     owner, next_counts = np.zeros((2, len(found)), np.int64)
     owner[at], next_counts[at] = owners, np.concatenate(read("next_counts", expand))
     sums = _sums(owner, total, next_counts, len(words))
-    gram_answers = np.split((total * 2 + shared)[at], np.cumsum([len(x) for x in counts])[:-1])
+    elsewhere = total[at] - np.concatenate(counts)
+    gram_answers = np.split(elsewhere * 2 + shared[at], np.cumsum([len(x) for x in counts])[:-1])
     head_answers = np.split(sums[head_at], np.cumsum([len(x) for x in heads])[:-1])
     alone = np.sum([x for x in table.column("alone").to_pylist() if x] or [[0] * (CUT + 1)], axis=0)
     overall = tally(sums[:, 0]) + (tally(total) + alone).tolist() + [int(sums[:, 0].sum()), int((sums[:, 0] > 0).sum())]
@@ -207,8 +214,8 @@ def _add_grams(table: pa.Table) -> pa.Table:
         {
             "range": table.column("range"),
             "block": table.column("block"),
-            "gram_counts": pa.array([squeeze(x) for x in gram_answers]),
-            "head_sums": pa.array([squeeze(x.T) for x in head_answers]),
+            "gram_counts": pa.array([squeeze(x, LEVEL) for x in gram_answers]),
+            "head_sums": pa.array([squeeze(x.T[1:], LEVEL) for x in head_answers]),  # the count follows from the others
             "overall": pa.array([overall] + [None] * (n - 1), pa.list_(pa.int64())),
         }
     )
@@ -229,6 +236,12 @@ def _sums(owner: np.ndarray, total: np.ndarray, next_counts: np.ndarray, words:
     return out
 
 
+def _with_count(answer: np.ndarray) -> np.ndarray:
+    """The sums of heads as a range sent them, and their counts put first again."""
+    sums = answer.reshape(2 + 2 * CUT, -1)
+    return np.vstack([np.arange(1, CUT + 1) @ sums[:CUT] + sums[CUT], sums]).T
+
+
 def good_turing(found: list[int]) -> np.ndarray:
     """Factors for counts 1..CUT from how many items occur 1..CUT+1 times.
 
@@ -291,10 +304,12 @@ def _score(left: pa.Table, right: pa.Table, overall: list[int], triple_counts: l
 
     of_pairs, of_triples = (right.filter(pc.equal(right.column("size"), size)) for size in (2, 3))
 
-    pairs, (found, shared) = tokens.pairs(), _totals(_in_order(of_pairs, "gram_counts"))
-    sums = np.concatenate([x.reshape(3 + 2 * CUT, -1) for x in _parts(of_pairs, "head_sums")], axis=1).T
+    pairs = tokens.pairs()
+    found, shared = _totals(_in_order(of_pairs, "gram_counts"), pairs.counts)
+    sums = np.concatenate([_with_count(x) for x in _parts(of_pairs, "head_sums")])
     counts = sums[:, 0].copy()
     divisor, weight = model.before(sums)
+    del sums
     chance = np.where(found > 0, model.discounted(found, model.pairs) / divisor[pairs.head], weight[pairs.head] * model.word(counts)[pairs.word])
 
     triples = tokens.triples()
@@ -307,11 +322,11 @@ def _score(left: pa.Table, right: pa.Table, overall: list[int], triple_counts: l
     del sums
     heads = np.flatnonzero(sent)
     for answer in _parts(of_triples, "head_sums"):  # one range at a time, since the sums of all heads are large
-        sums = answer.reshape(3 + 2 * CUT, -1).T
+        sums = _with_count(answer)
         at, heads = heads[: len(sums)], heads[len(sums) :]
         divisor[at], weight[at] = model.before_two(sums, second[at])
     found = triples.counts
-    found[~alone] = _totals(_in_order(of_triples, "gram_counts"))[0]
+    found[~alone] = _totals(_in_order(of_triples, "gram_counts"), found[~alone])[0]
     backed_off = weight[triples.head] * chance[pairs.at[triples.token]]
     chance = np.where(found > 0, model.discounted(found, model.triples) / divisor[triples.head], backed_off)
     base = np.log10((counts + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))
@@ -332,7 +347,7 @@ def _score(left: pa.Table, right: pa.Table, overall: list[int], triple_counts: l
 def score_texts(spark: SparkSession, docs: DataFrame, learn: Column) -> DataFrame:
     """Train on the documents where ``learn`` holds and score all: one row per document."""
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    blocks = write_blocks(spark, rows, "backoff_model", BLOCK_BYTES)
+    blocks = write_blocks(spark, rows, "backoff_model", BLOCK_BYTES, LEVEL)
     ranges = range_count(blocks)
     words = blocks.mapInArrow(lambda batches: _send_words(batches, ranges), "range long, block long, words binary, counts binary")
     words = words.groupBy("range").applyInArrow(_add_words, "range long, block long, counts binary")

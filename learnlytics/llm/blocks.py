@@ -28,9 +28,9 @@ BLOCK_BYTES = 8 << 20
 LEAST_RANGES = 64
 
 
-def pack(batches: list[pa.RecordBatch]) -> bytes:
+def pack(batches: list[pa.RecordBatch], level: int = 3) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batches[0].schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as out:
+    with pa.ipc.new_stream(sink, batches[0].schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", level))) as out:
         for batch in batches:
             out.write_batch(batch)
     return sink.getvalue().to_pybytes()
@@ -43,10 +43,10 @@ def unpack(data: bytes) -> pa.RecordBatch:
 _ZSTD = pa.Codec("zstd", 3)
 
 
-def squeeze(values: np.ndarray) -> bytes:
+def squeeze(values: np.ndarray, level: int = 3) -> bytes:
     """Whole numbers, compressed with their equal-valued high bytes side by side."""
     planes = np.ascontiguousarray(values, np.int64).reshape(-1).view(np.uint8).reshape(-1, 8).T
-    return len(values.reshape(-1)).to_bytes(8, "little") + _ZSTD.compress(planes.tobytes(), asbytes=True)
+    return len(values.reshape(-1)).to_bytes(8, "little") + pa.Codec("zstd", level).compress(planes.tobytes(), asbytes=True)
 
 
 def expand(data: bytes) -> np.ndarray:
@@ -55,7 +55,7 @@ def expand(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(np.int64).reshape(-1)
 
 
-def write_blocks(spark: SparkSession, docs: DataFrame, name: str, size: int = BLOCK_BYTES) -> DataFrame:
+def write_blocks(spark: SparkSession, docs: DataFrame, name: str, size: int = BLOCK_BYTES, level: int = 3) -> DataFrame:
     """Store documents as rows (block, data) of about ``size`` bytes of text, or one longer document."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,10 +64,10 @@ def write_blocks(spark: SparkSession, docs: DataFrame, name: str, size: int = BL
             held.append(part)
             held_bytes += part.column("text").nbytes
             if held_bytes >= size * 3 // 4:
-                yield pa.record_batch([pa.array([number]), pa.array([pack(held)])], ["block", "data"])
+                yield pa.record_batch([pa.array([number]), pa.array([pack(held, level)])], ["block", "data"])
                 number, held, held_bytes = number + 1, [], 0
         if held:
-            yield pa.record_batch([pa.array([number]), pa.array([pack(held)])], ["block", "data"])
+            yield pa.record_batch([pa.array([number]), pa.array([pack(held, level)])], ["block", "data"])
 
     path = f"{run_folder(spark, name)}/blocks"
     docs.mapInArrow(cut, "block long, data binary").write.option("compression", "none").parquet(path)

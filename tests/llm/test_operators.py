@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from learnlytics.llm import backoff_model, decontamination, hyperminhash, language, line_frequency, line_labels, long_repeats, near_copies, piece_lattice, range_coder, site_lines, token_files
+from learnlytics.llm import backoff_model, blocks, decontamination, hyperminhash, language, line_frequency, line_labels, long_repeats, near_copies, piece_lattice, range_coder, site_lines, token_files
 
 WORDS = [a + b for a in ("ba", "ko", "tu", "mi", "re") for b in ("lan", "do", "", "s", "x.")]
 
@@ -161,6 +161,21 @@ def test_backoff_equals_plain_model(spark):
     assert [found[i] for i in range(len(made))] == pytest.approx(expected)
 
 
+def test_ranges_store_only_what_a_block_lacks():
+    """A block knows its own counts, and the count of a head follows from its followers."""
+    text = "a b a b c " * 3 + "d " * 20
+    tokens = backoff_model.Tokens(pa.record_batch({"text": [text], "learn": [True]}))
+    pairs = tokens.pairs()
+    sent = backoff_model._send_grams(tokens, 0, pairs, pairs.counts, np.ones(len(pairs.heads), bool), 1)
+    answer = backoff_model._add_grams(sent)
+    stored = blocks.expand(answer["gram_counts"][0].as_py())
+    assert len(stored) == len(pairs.counts) and not stored.any()
+    assert backoff_model._totals(stored, pairs.counts)[0].tolist() == pairs.counts.tolist()
+    sums = blocks.expand(answer["head_sums"][0].as_py())
+    assert len(sums) == len(pairs.heads) * (2 + 2 * backoff_model.CUT)
+    assert backoff_model._with_count(sums)[:, 0].tolist() == np.bincount(pairs.head, pairs.counts).tolist()
+
+
 def test_backoff_scores_every_document(spark, docs, texts):
     rows = sorted(backoff_model.score_texts(spark, docs, F.col("doc_id") % 2 == 0).collect())
     lower = lambda t: [re.sub("[A-Z]", lambda m: m[0].lower(), x) for x in words(t)]
