@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from learnlytics.llm.blocks import expand, range_count, split_keys, squeeze, unpack, word_hashes, write_blocks
 from learnlytics.llm.sampling import fold
-from learnlytics.llm.words import mix
+from learnlytics.llm.words import distinct, mix
 from learnlytics.session import brief_shuffles, run_folder
 from learnlytics.sources.tables import read_table
 
@@ -73,7 +73,7 @@ class Tokens:
         is_word = np.ones(len(values), bool)
         is_word[ends] = False
         values[is_word], values[ends] = hashes, END
-        self.words, self.at = np.unique(values, return_inverse=True)
+        self.words, self.at = distinct(values)
         self.before = np.append(self.at[ends[-1:]], self.at[:-1])  # an end stands before the first word
         self.starts = np.append(0, ends[:-1] + 1)
         self.earlier = np.append(self.at[ends[-1:]], self.before[:-1])
@@ -83,7 +83,7 @@ class Tokens:
         self.ends = ends
 
     def _grams(self, heads: np.ndarray, head_at: np.ndarray) -> Grams:
-        found, at = np.unique(head_at.astype(np.int64) * len(self.words) + self.at, return_inverse=True)
+        found, at = distinct(head_at.astype(np.int64) * len(self.words) + self.at)
         token = np.zeros(len(found), np.int64)
         token[at] = np.arange(len(at))
         return Grams(heads, *np.divmod(found, len(self.words)), token, at, np.bincount(at[self.learn], minlength=len(found)))
@@ -93,7 +93,7 @@ class Tokens:
 
     def triples(self) -> Grams:
         heads = mix(mix(self.words)[self.earlier] + self.words[self.before]) & HEAD_BITS
-        return self._grams(*np.unique(heads, return_inverse=True))
+        return self._grams(*distinct(heads))
 
     def may_stand_elsewhere(self, triples: Grams, pairs: Grams, shared: np.ndarray) -> np.ndarray:
         """Which heads of triples other blocks can hold: pairs that do, and the two ends before each text."""
@@ -128,7 +128,7 @@ def _send_words(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.R
 def _add_words(table: pa.Table) -> pa.Table:
     keys = [expand_sorted(x) for x in table.column("words").to_pylist()]
     counts = np.concatenate([expand(x) for x in table.column("counts").to_pylist()])
-    words, at = np.unique(np.concatenate(keys), return_inverse=True)
+    words, at = distinct(np.concatenate(keys))
     total = np.zeros(len(words), np.int64)
     np.add.at(total, at, counts)
     answers = np.split(total[at], np.cumsum([len(x) for x in keys])[:-1])
@@ -190,14 +190,14 @@ def _add_grams(table: pa.Table) -> pa.Table:
     """Totals of a range: for each pair or triple its count, for each head sums over its followers (see ``_sums``)."""
     read = lambda column, get: [get(x) for x in table.column(column).to_pylist()]
     heads, counts = read("words", expand_sorted), read("counts", expand)
-    words, head_at = np.unique(np.concatenate(heads), return_inverse=True)
+    words, head_at = distinct(np.concatenate(heads))
     owners = np.repeat(head_at, np.concatenate(read("followers", expand)))
     raw = np.concatenate(read("next", lambda x: np.frombuffer(x, np.uint8))).reshape(-1, FOLLOWER_BYTES)
     grams = np.zeros((len(raw), 8), np.uint8)
     grams[:, :FOLLOWER_BYTES] = raw
     grams = grams.view(np.uint64)[:, 0] | owners.astype(np.uint64) << np.uint64(8 * FOLLOWER_BYTES)
     del raw
-    found, at = np.unique(grams, return_inverse=True)
+    found, at = distinct(grams)
     del grams
     total = np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
     shared = np.bincount(at, minlength=len(found)) > 1

@@ -45,8 +45,11 @@ _ZSTD = pa.Codec("zstd", 3)
 
 def squeeze(values: np.ndarray, level: int = 3) -> bytes:
     """Whole numbers, compressed with their equal-valued high bytes side by side."""
-    planes = np.ascontiguousarray(values, np.int64).reshape(-1).view(np.uint8).reshape(-1, 8).T
-    return len(values.reshape(-1)).to_bytes(8, "little") + pa.Codec("zstd", level).compress(planes.tobytes(), asbytes=True)
+    values = np.ascontiguousarray(values, np.int64).reshape(-1)
+    planes, parts = np.zeros((8, len(values)), np.uint8), values.view(np.uint8).reshape(-1, 8)
+    for i in range((int(values.view(np.uint64).max(initial=0)).bit_length() + 7) // 8):  # the others are 0
+        planes[i] = parts[:, i]
+    return len(values).to_bytes(8, "little") + pa.Codec("zstd", level).compress(planes, asbytes=True)
 
 
 def expand(data: bytes) -> np.ndarray:

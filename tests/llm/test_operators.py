@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from learnlytics.llm import backoff_model, blocks, decontamination, hyperminhash, language, line_frequency, line_labels, long_repeats, near_copies, piece_lattice, range_coder, site_lines, token_files
+from learnlytics.llm import words as word_arrays
 
 WORDS = [a + b for a in ("ba", "ko", "tu", "mi", "re") for b in ("lan", "do", "", "s", "x.")]
 
@@ -161,6 +162,18 @@ def test_backoff_equals_plain_model(spark):
     assert [found[i] for i in range(len(made))] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("top", [0, 1, 900, 1 << 45, (1 << 64) - 1])
+def test_distinct_values_and_their_places(top):
+    """Also where values share all bits that are sorted first."""
+    rng = np.random.default_rng(6)
+    for size in (0, 1, 2, 5000):
+        made = rng.integers(0, top, size, dtype=np.uint64, endpoint=True)
+        for values in (made, np.repeat(made, 2), (made & np.uint64(1)) << np.uint64(63) | made & np.uint64(255)):
+            found, at = word_arrays.distinct(values)
+            expected, places = np.unique(values, return_inverse=True)
+            assert found.dtype == expected.dtype and found.tolist() == expected.tolist() and at.tolist() == places.tolist()
+
+
 def test_ranges_store_only_what_a_block_lacks():
     """A block knows its own counts, and the count of a head follows from its followers."""
     text = "a b a b c " * 3 + "d " * 20
