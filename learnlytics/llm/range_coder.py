@@ -24,38 +24,53 @@ SYMBOLS = 3 + MOST_BITS
 SLOTS = 1024
 TOP, BOTTOM = np.uint64(1 << 56), np.uint64(1 << 48)
 MAGIC = b"TIDS1\0\0\0"
-#: What one more count of a symbol adds to the upper ends of all symbols' shares.
-STEPS = np.triu(np.full((SYMBOLS, SYMBOLS), 4, np.int32))
+#: Shares of a block's symbols: symbol s lies between columns s and s + 1, and the columns after the last one are never reached.
+COLUMNS = 32
+ROW = np.dtype((np.void, 2 * COLUMNS))  # to store a row at once
+_COLUMN = np.arange(COLUMNS)
+EQUAL = np.where(_COLUMN <= SYMBOLS, _COLUMN, (1 << 16) - 1).astype(np.uint16)
+#: What one more count of a symbol adds to each column.
+STEPS = np.where((_COLUMN > np.arange(SYMBOLS)[:, None]) & (_COLUMN <= SYMBOLS), 4, 0).astype(np.uint16)
+BYTES = np.uint64(0x0101010101010101)
 
 
 class _Model:
     """Predictions of every block, and its symbol odds as running totals over the symbols."""
 
     def __init__(self, lanes: int):
-        self.rows = np.arange(lanes)
-        self.after_one = np.zeros((lanes, SLOTS), np.int64)
-        self.after_two = np.zeros((lanes, SLOTS), np.int64)
-        self.overall = np.tile(np.arange(1, SYMBOLS + 1, dtype=np.int32), (lanes, 1))
-        self.local = np.zeros((lanes * 6, SYMBOLS), np.int32)
+        rows = np.arange(lanes)
+        self.slots, self.cases, self.columns = rows * SLOTS, rows * 6, rows * COLUMNS
+        self.after_one = np.zeros(lanes * SLOTS, np.int32)
+        self.after_two = np.zeros(lanes * SLOTS, np.int32)
+        self.overall = np.tile(EQUAL, (lanes, 1))
+        self.local = np.zeros((lanes * 6, COLUMNS), np.uint16)
         self.last = np.zeros(lanes, np.int64)
         self.before = np.zeros(lanes, np.int64)
         self.kind = np.full(lanes, 2)
 
     def predict(self) -> np.ndarray:
-        """Upper ends of the symbols' shares."""
-        self.slot_one = self.last % SLOTS
-        self.slot_two = (self.last * 31 + self.before * 17) % SLOTS
-        self.one, self.two = self.after_one[self.rows, self.slot_one], self.after_two[self.rows, self.slot_two]
-        self.case = self.rows * 6 + self.kind * 2 + (self.one == self.two)
+        """Where the symbols' shares begin and end."""
+        self.slot_one = self.slots + (self.last & (SLOTS - 1))
+        self.slot_two = self.slots + ((self.last * 31 + self.before * 17) & (SLOTS - 1))
+        self.one, self.two = self.after_one.take(self.slot_one), self.after_two.take(self.slot_two)
+        self.case = self.cases + self.kind * 2 + (self.one == self.two)
         self.seen = self.local.take(self.case, axis=0)
         return self.overall + self.seen
 
+    def share(self, unit: np.ndarray, ends: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Offset and width of each block's symbol in its interval."""
+        at, ends = self.columns + symbols, ends.reshape(-1)
+        low = ends.take(at)
+        return low * unit, (ends.take(at + 1) - low) * unit
+
     def learn(self, ids: np.ndarray, symbols: np.ndarray) -> None:
         steps = STEPS.take(symbols, axis=0)
         self.overall += steps
-        self.local[self.case] = self.seen + 4 * steps
-        self.after_one[self.rows, self.slot_one] = ids
-        self.after_two[self.rows, self.slot_two] = ids
+        self.seen += steps << 2
+        self.local.view(ROW)[self.case] = self.seen.view(ROW)
+        stored = ids.astype(np.int32)
+        self.after_one[self.slot_one] = stored
+        self.after_two[self.slot_two] = stored
         self.before, self.last, self.kind = self.last, ids, np.minimum(symbols, 2)
 
 
@@ -66,32 +81,30 @@ class _Interval:
         self.low = np.zeros(lanes, np.uint64)
         self.width = np.full(lanes, ~np.uint64(0))
 
-    def narrow(self, offset: np.ndarray, width: np.ndarray):
-        """Take a part of the interval; yields the blocks that give off a byte, again and again."""
-        self.low, self.width = self.low + offset, width
-        at, low = np.arange(len(width)), self.low
-        while True:
-            sure = (low ^ (low + width)) < TOP
-            more = np.flatnonzero(sure | (width < BOTTOM))
-            if not len(more):
-                return
-            at, low, width, sure = at[more], low[more], width[more], sure[more]
-            yield at
-            width = np.where(sure, width, (~low + np.uint64(1)) & (BOTTOM - np.uint64(1))) << np.uint64(8)
-            low = low << np.uint64(8)
-            self.low[at], self.width[at] = low, width
+    def narrow(self, offset: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Take a part of the interval; the upper bits that leave it, and how many of them do (whole bytes, 7 at most)."""
+        low = self.low + offset
+        open_bits = low ^ (low + width)
+        open_bits &= ~(open_bits >> np.uint64(1))  # so that the float is not rounded up to the next power of two
+        gone = (np.uint64(1086) - (open_bits.astype(np.float64).view(np.uint64) >> np.uint64(52))) & np.uint64(56)
+        width = width << gone
+        at = np.flatnonzero(width < BOTTOM)
+        rest, narrow, more = low[at] << gone[at], width[at], gone[at]
+        while len(at):  # too narrow though no byte is certain: cut the interval where one becomes so
+            sure = (rest ^ (rest + narrow)) < TOP
+            narrow = np.where(sure, narrow, (~rest + np.uint64(1)) & (BOTTOM - np.uint64(1))) << np.uint64(8)
+            rest, more = rest << np.uint64(8), more + np.uint64(8)
+            width[at], gone[at] = narrow, more
+            again = ((rest ^ (rest + narrow)) < TOP) | (narrow < BOTTOM)
+            at, rest, narrow, more = at[again], rest[again], narrow[again], more[again]
+        self.low, self.width = low << gone, width
+        return low, gone
 
 
 def _bit_lengths(ids: np.ndarray) -> np.ndarray:
     return np.frexp(ids.astype(np.float64))[1]
 
 
-def _share(unit: np.ndarray, ends: np.ndarray, rows: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Offset and width of each block's symbol in its interval."""
-    low = np.where(symbols > 0, ends[rows, symbols - 1], 0)
-    return low.astype(np.uint64) * unit, (ends[rows, symbols] - low).astype(np.uint64) * unit
-
-
 def _sizes(count: int) -> np.ndarray:
     full, rest = divmod(count, BLOCK)
     return np.array([BLOCK] * full + [rest] * (rest > 0), np.int64)
@@ -106,31 +119,32 @@ def encode(ids: np.ndarray) -> bytes:
     padded = np.zeros(lanes * BLOCK, np.int64)
     padded[: len(ids)] = ids
     padded = padded.reshape(lanes, BLOCK)
+    steps = np.ascontiguousarray(padded.T)
+    lengths = _bit_lengths(steps)
     model, interval = _Model(lanes), _Interval(lanes)
-    out, filled = np.zeros((lanes, 4 * BLOCK + 16), np.uint8), np.zeros(lanes, np.int64)
-
-    def give(steps) -> None:
-        for at in steps:
-            out[at, filled[at]] = interval.low[at] >> np.uint64(56)
-            filled[at] += 1
-
+    # What leaves the interval at each step; all that is left of it leaves at the end.
+    left, gone = np.zeros((BLOCK + 1, lanes), np.uint64), np.full((BLOCK + 1, lanes), 64, np.uint8)
     for step in range(BLOCK if lanes else 0):
-        now = padded[:, step]
+        now, bits = steps[step], lengths[step]
         ends = model.predict()
-        bits = _bit_lengths(now)
         symbols = np.where(now == model.two, 0, np.where(now == model.one, 1, 2 + bits))
-        start, width = _share(interval.width // ends[:, -1].astype(np.uint64), ends, model.rows, symbols)
+        start, width = model.share(interval.width // ends[:, SYMBOLS], ends, symbols)
         free = np.where(symbols > 2, bits - 1, 0).astype(np.uint64)  # the highest bit is known
-        rest = np.where(symbols > 2, now, 0).astype(np.uint64) & ((np.uint64(1) << free) - np.uint64(1))
+        rest = now.astype(np.uint64) & ((np.uint64(1) << free) - np.uint64(1))
         width >>= free
-        give(interval.narrow(start + rest * width, width))
+        left[step], gone[step] = interval.narrow(start + rest * width, width)
         model.learn(now, symbols)
-    for _ in range(8):
-        give([model.rows])
-        interval.low <<= np.uint64(8)
+    left[BLOCK] = interval.low
+    left, gone = left.T.reshape(-1), (gone.T >> 3).reshape(-1)
+    filled = gone.reshape(lanes, BLOCK + 1).sum(axis=1, dtype=np.int64)
+    at = np.cumsum(gone, dtype=np.int64) - gone
+    out = np.zeros(int(filled.sum()), np.uint8)
+    for byte in range(8):
+        some = np.flatnonzero(gone > byte)
+        out[at[some] + byte] = (left[some] >> np.uint64(56 - 8 * byte)).astype(np.uint8)
     sums = [zlib.crc32(row[:n].astype("<u4").tobytes()) for row, n in zip(padded, sizes)]
     table = np.stack([filled, np.array(sums, np.int64)], axis=1).astype("<u4").tobytes() if lanes else b""
-    return MAGIC + len(ids).to_bytes(8, "little") + table + b"".join(row[:n].tobytes() for row, n in zip(out, filled))
+    return MAGIC + len(ids).to_bytes(8, "little") + table + out.tobytes()
 
 
 def decode(data: bytes) -> np.ndarray:
@@ -140,32 +154,35 @@ def decode(data: bytes) -> np.ndarray:
     sizes = _sizes(int.from_bytes(data[8:16], "little"))
     lanes = len(sizes)
     table = np.frombuffer(data, "<u4", 2 * lanes, 16).reshape(lanes, 2).astype(np.int64)
-    body = np.frombuffer(data + bytes(16), np.uint8)
+    # The eight bytes from each place on, as one number.
+    body, count = np.frombuffer(data + bytes(16), np.uint8), len(data) + 8
+    ahead = np.zeros(count, np.uint64)
+    for byte in range(8):
+        ahead |= body[byte : byte + count].astype(np.uint64) << np.uint64(56 - 8 * byte)
     at = 16 + 8 * lanes + np.cumsum(table[:, 0]) - table[:, 0]
     model, interval = _Model(lanes), _Interval(lanes)
-    code, out = np.zeros(lanes, np.uint64), np.zeros((lanes, BLOCK), np.int64)
-
-    def take(lanes_now: np.ndarray) -> None:
-        code[lanes_now] = (code[lanes_now] << np.uint64(8)) | body[np.minimum(at[lanes_now], len(body) - 1)]
-        at[lanes_now] += 1
-
-    for _ in range(8):
-        take(model.rows)
+    out = np.zeros((BLOCK, lanes), np.int64)
+    code = ahead.take(at, mode="clip")
+    at += 8
     for step in range(BLOCK if lanes else 0):
         ends = model.predict()
-        unit = interval.width // ends[:, -1].astype(np.uint64)
-        value = np.minimum((code - interval.low) // unit, (ends[:, -1] - 1).astype(np.uint64)).astype(np.int64)
-        symbols = (ends <= value[:, None]).sum(axis=1)
-        start, width = _share(unit, ends, model.rows, symbols)
-        free = np.where(symbols > 2, symbols - 3, 0).astype(np.uint64)
+        total = ends[:, SYMBOLS]
+        unit = interval.width // total
+        value = np.minimum((code - interval.low) // unit, total - np.uint16(1)).astype(np.uint16)
+        below = (ends <= value[:, None]).view(np.uint64)  # a byte for each column
+        symbols = ((below[:, 0] + below[:, 1] + below[:, 2] + below[:, 3]) * BYTES >> np.uint64(56)).astype(np.int64) - 1
+        start, width = model.share(unit, ends, symbols)
+        free = np.maximum(symbols - 3, 0).astype(np.uint64)
         width >>= free
         rest = np.minimum((code - interval.low - start) // width, (np.uint64(1) << free) - np.uint64(1))
-        for moved in interval.narrow(start + rest * width, width):
-            take(moved)
+        _, gone = interval.narrow(start + rest * width, width)
+        code = code << gone | ahead.take(at, mode="clip") >> (np.uint64(56) - gone) >> np.uint64(8)
+        at += (gone >> np.uint64(3)).astype(np.int64)
         literal = np.where(symbols > 2, (np.uint64(1) << free) | rest, np.uint64(0)).astype(np.int64)
         now = np.where(symbols == 0, model.two, np.where(symbols == 1, model.one, literal))
-        out[:, step] = now
+        out[step] = now
         model.learn(now, symbols)
+    out = np.ascontiguousarray(out.T)
     for row, n, want in zip(out, sizes, table[:, 1]):
         if zlib.crc32(row[:n].astype("<u4").tobytes()) != want:
             raise ValueError("a block does not match its checksum")

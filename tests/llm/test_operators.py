@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -211,6 +212,14 @@ def test_range_coder_round_trip_and_damage():
         range_coder.decode(bytes(data))
 
 
+def test_range_coder_keeps_its_file_format():
+    """Segments stored earlier stay readable, and equal ids give equal files."""
+    ids = np.arange(60000) ** 2 % 49000 * (np.arange(60000) % 7 > 2)
+    data = range_coder.encode(ids)
+    assert zlib.crc32(data) == 4060759967
+    assert (range_coder.decode(data) == ids).all()
+
+
 def test_token_files_keep_order(spark, docs, texts, tmp_path):
     from tokenizers import Tokenizer
 
