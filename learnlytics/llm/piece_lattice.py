@@ -7,8 +7,9 @@ order of their score, and stops after the N best.
 
 No piece holds a word and a space after it, so the lattice narrows to one point
 before each space, and around line ends and tabs if no piece holds them. The best
-ids of each stretch between such points are kept for its next occurrence. A text's
-N best differ only in the stretches that lose least by it; A* searches those, and
+ids of each stretch between such points are kept for its next occurrence, in a few
+arrays where 64-bit hashes stand for the stretches, so that every worker process has
+room for many. A text's N best differ only in the stretches that lose least by it; A* searches those, and
 the others of the N best are given as what they change there.
 
 Piece scores are log probabilities by Zipf's law over the vocabulary's merge
@@ -30,7 +31,7 @@ import operator
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,7 +39,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from learnlytics.llm.forward_pass import PieceTree
-from learnlytics.llm.words import slices
+from learnlytics.llm.words import runs, slices
 from learnlytics.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
@@ -48,11 +49,67 @@ SPACE = "▁"
 KEPT = 6_000_000
 #: Longer stretches are searched one by one, shorter ones so many at once that their arrays stay in the processor's cache.
 SHORT, AT_ONCE = 60, 5_000
+#: Text cut into stretches at once; as strings these take some ten times its size.
+SLICE_BYTES = 1 << 19
 CHANGES = pa.list_(pa.list_(pa.struct([("first", pa.int32()), ("size", pa.int32()), ("ids", pa.list_(pa.int32()))])))
 
 _by_score = operator.itemgetter(0)
 
 
+class Numbers:
+    """Numbers texts from 0 in the order they come, and finds them by their hashes."""
+
+    def __init__(self) -> None:
+        self.hashes, self.numbers = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.new = array("q")
+
+    def add(self, texts: Iterable[str]) -> None:
+        self.new.extend(map(hash, texts))
+
+    def find(self, texts: list[str]) -> np.ndarray:
+        """The number of each text, -1 for those not added."""
+        if self.new:
+            new = np.array(self.new)
+            order = np.argsort(new)
+            at = np.searchsorted(self.hashes, new[order])
+            self.numbers = np.insert(self.numbers, at, len(self.numbers) + order)
+            self.hashes = np.insert(self.hashes, at, new[order])
+            self.new = array("q")
+        if not len(self.hashes):
+            return np.full(len(texts), -1)
+        wanted = np.fromiter(map(hash, texts), np.int64, len(texts))
+        order = np.argsort(wanted)  # searching in order takes less time
+        wanted = wanted[order]
+        at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+        found = np.empty(len(texts), np.int64)
+        found[order] = np.where(self.hashes[at] == wanted, self.numbers[at], -1)
+        return found
+
+    def __getitem__(self, text: str) -> int:
+        return int(self.find([text])[0])
+
+
+class IdLists:
+    """Many short lists of ids, one after the other in one array."""
+
+    def __init__(self) -> None:
+        self.flat, self.ends = array("i"), array("q", [0])
+
+    def add(self, ids: bytes) -> None:
+        self.flat.frombytes(ids)
+        self.ends.append(len(self.flat))
+
+    def __getitem__(self, number: int) -> list[int]:
+        return self.flat[self.ends[number] : self.ends[number + 1]].tolist()
+
+    def join(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all these lists, and where each list ends among them."""
+        ends = np.frombuffer(self.ends, np.int64)
+        starts = ends[numbers]
+        sizes = ends[numbers + 1] - starts
+        return np.frombuffer(self.flat, np.int32)[np.repeat(starts, sizes) + runs(sizes)], np.cumsum(sizes)
+
+
 @dataclass
 class Pieces:
     """A vocabulary: pieces with id and score, the ids of the 256 bytes, and what each id stands for."""
@@ -74,8 +131,7 @@ class Pieces:
     def _forget(self) -> None:
         """Start anew with no stretch kept."""
         self.held = 0
-        self.number: dict[str, int] = {}
-        self.ids: list[bytes] = []
+        self.number, self.ids = Numbers(), IdLists()
         self.scores, self.losses = array("d"), array("d")
 
     def forward(self, text: str) -> tuple[list[float], list[list[tuple]]]:
@@ -120,10 +176,17 @@ class Pieces:
 
     def split(self, texts: list[str]) -> list[list[str]]:
         """The stretches of each text, all of which are kept from now on."""
+        return self._split(texts)[0]
+
+    def _split(self, texts: list[str]) -> tuple[list[list[str]], dict[str, int]]:
+        """The stretches of each text, and the number of every stretch among the kept ones."""
         if self.held > KEPT:
             self._forget()
         parts = [self.cut.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        new = list(set().union(*parts).difference(self.number))
+        every = list(set().union(*parts))
+        numbers = self.number.find(every)
+        missing = numbers < 0
+        new = list(itertools.compress(every, missing))
         for part in new:
             if len(part) > SHORT:
                 self._keep(part)
@@ -131,7 +194,8 @@ class Pieces:
         short = sorted((x for x in new if len(x) <= SHORT), key=len)
         for first in range(0, len(short), AT_ONCE):
             self._keep_many(short[first : first + AT_ONCE])
-        return parts
+        numbers[missing] = self.number.find(new)
+        return parts, dict(zip(every, numbers.tolist()))
 
     def _keep_many(self, texts: list[str]) -> None:
         """``_keep`` for many short stretches."""
@@ -139,9 +203,10 @@ class Pieces:
         if odd:
             left_out = set(odd)
             texts = [x for x in texts if x not in left_out]
-        self.number.update(zip(texts, itertools.count(len(self.ids))))
+        self.number.add(texts)
         self.held += sum(map(len, texts))
-        self.ids += ids
+        for found in ids:
+            self.ids.add(found)
         self.scores.frombytes(scores.tobytes())
         self.losses.frombytes(losses.tobytes())
         for text in odd:
@@ -161,9 +226,9 @@ class Pieces:
                     loss = best[at] - edge[0]
             ids.append(top[2])
             at = top[1]
-        self.number[text] = len(self.ids)
+        self.number.add([text])
         self.held += len(text)
-        self.ids.append(array("i", itertools.chain.from_iterable(reversed(ids))).tobytes())
+        self.ids.add(array("i", itertools.chain.from_iterable(reversed(ids))).tobytes())
         self.scores.append(best[-1])
         self.losses.append(loss)
 
@@ -175,26 +240,26 @@ class Pieces:
 
         Changes (first, size, ids) say which ids of the best one to replace; see ``with_changes``.
         """
-        return [self._n_best(parts, most) for parts in self.split(texts)]
+        cut, number = self._split(texts)
+        return [self._n_best(parts, np.fromiter(map(number.__getitem__, parts), np.int64, len(parts)), most) for parts in cut]
 
-    def _n_best(self, parts: list[str], most: int) -> tuple[np.ndarray, list[float], list[list[tuple]]]:
+    def _n_best(self, parts: list[str], at: np.ndarray, most: int) -> tuple[np.ndarray, list[float], list[list[tuple]]]:
         if not parts:
             return np.zeros(0, np.int32), [0.0], [[]]
-        at = np.fromiter(map(self.number.__getitem__, parts), np.int64, len(parts))
         total, losses = float(np.frombuffer(self.scores)[at].sum()), np.frombuffer(self.losses)[at]
         # Only the stretches whose second best loses least can differ among the N best.
         close = np.argpartition(losses, most - 2)[: most - 1] if 1 < most <= len(at) else range(len(at))
-        kept = list(map(self.ids.__getitem__, at.tolist()))
-        ends = np.cumsum(np.fromiter(map(len, kept), np.int64, len(kept))).tolist()
+        ids_of_best, ends = self.ids.join(at)
         least: list[tuple[float, list]] = [(0.0, [])]
         for part in sorted(close) if most > 1 else []:
-            best, size = tuple(np.frombuffer(kept[part], np.int32).tolist()), len(kept[part]) // 4
+            best = tuple(self.ids[at[part]])
+            first = int(ends[part]) - len(best)
             found = self.search(parts[part], most)
             # Of equally good ones, the kept one is the best.
-            others = [(found[0][0] - s, [(ends[part] // 4 - size, size, ids)]) for s, ids in found if ids != best]
+            others = [(found[0][0] - s, [(first, len(best), ids)]) for s, ids in found if ids != best]
             ways = [(0.0, []), *others[: most - 1]]
             least = heapq.nsmallest(most, ((a + b, x + y) for (a, x), (b, y) in itertools.product(least, ways)), key=_by_score)
-        return np.frombuffer(b"".join(kept), np.int32), [total - x for x, _ in least], [x for _, x in least]
+        return ids_of_best, [total - x for x, _ in least], [x for _, x in least]
 
     def decode(self, ids: list[int]) -> str:
         text = b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace")
@@ -250,7 +315,7 @@ def encode_texts(docs: DataFrame, model_file: str, most: int = N_BEST) -> DataFr
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(model)
-        for part in slices(batches):
+        for part in slices(batches, most=SLICE_BYTES):
             texts = [x or "" for x in part.column("text").to_pylist()]
             found = pieces.encode_all(texts, most)
             sizes = np.array([len(ids) for ids, *_ in found])

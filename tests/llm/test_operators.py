@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -280,6 +281,20 @@ def test_stretches_searched_together_equal_single_searches():
         assert (together.scores[one], together.losses[one]) == (single.scores[other], single.losses[other])
 
 
+def test_kept_stretches_take_little_memory():
+    pieces = piece_lattice.Pieces({c: (i, -1.0 - i) for i, c in enumerate("abcdefghij▁")}, list(range(100, 356)), -9.0, [], 1)
+    texts = [" ".join(str(n).translate(str.maketrans("0123456789", "abcdefghij")) for n in range(k, k + 1000)) for k in range(10**6, 10**6 + 40_000, 1000)]
+    pieces.encode_all(["a"])
+    tracemalloc.start()
+    try:
+        for text in texts:
+            pieces.encode_all([text])
+        assert tracemalloc.get_traced_memory()[0] < 120 * 40_000
+    finally:
+        tracemalloc.stop()
+    assert pieces.encode("b a")[0].tolist() == [10, 1, 10, 0]
+
+
 def test_common_lines(spark, docs):
     rows = [(i, f"Welcome!\nown text {i} of this page\n", "a", 0) for i in range(30)] + [(99, "Welcome!", "b", 0), (100, None, None, 0)]
     pages = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
