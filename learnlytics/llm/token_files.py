@@ -38,6 +38,8 @@ END = 2
 SEGMENT_BYTES = 2 << 20
 AT_ONCE = 5000
 KEPT = 300_000
+#: Words encoded as one text, and the word that stands between them.
+JOINED, MARK = 64, "|"
 
 
 def drops_space(tokenizer) -> bool:
@@ -46,6 +48,32 @@ def drops_space(tokenizer) -> bool:
     return ids[0] == ids[1] + ids[2]
 
 
+def encode_alone(tokenizer, texts: list[str]) -> list[bytes]:
+    """The ids of each text."""
+    return [np.array(made.ids, np.int32).tobytes() for made in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def encode_words(tokenizer, words: list[str]) -> list[bytes]:
+    """The ids of each word, for tokenizers that drop white space.
+
+    A call costs more than a word, so many words are encoded as one text with a mark between them.
+    Words are encoded alone if one of them has the mark's id too.
+    """
+    mark = tokenizer.encode(MARK, add_special_tokens=False).ids
+    if len(mark) != 1:
+        return encode_alone(tokenizer, words)
+    groups, out = list(itertools.batched(words, JOINED)), []
+    joined = encode_alone(tokenizer, [f" {MARK} ".join(x) for x in groups])
+    for group, data in zip(groups, joined):
+        marks = np.flatnonzero(np.frombuffer(data, np.int32) == mark[0]) * 4
+        if len(marks) == len(group) - 1:
+            at = marks.tolist()
+            out += [data[a:b] for a, b in zip([0, *(x + 4 for x in at)], [*at, len(data)])]
+        else:
+            out += encode_alone(tokenizer, list(group))
+    return out
+
+
 def token_ids(tokenizer, texts: pa.Array, end: int, by_word: bool, known: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, each followed by ``end``, and the number of ids of each text.
 
@@ -62,8 +90,7 @@ def token_ids(tokenizer, texts: pa.Array, end: int, by_word: bool, known: dict[s
     if len(known) > KEPT:
         known.clear()
     for part in itertools.batched([x for x in distinct if x not in known], AT_ONCE):  # results take far more memory than the ids
-        for word, made in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-            known[word] = np.array(made.ids, np.int32).tobytes()
+        known.update(zip(part, (encode_words if by_word else encode_alone)(tokenizer, list(part))))
     found = [*map(known.__getitem__, distinct), np.array([end], np.int32).tobytes()]
     if not by_word:
         known.clear()

@@ -233,6 +233,28 @@ def test_token_files_keep_order(spark, docs, texts, tmp_path):
         start += len(ids)
 
 
+def test_words_encoded_together_equal_single_words():
+    """Invented words, some with the mark between words in them or without any id."""
+    from tokenizers import Tokenizer
+
+    tokenizer, calls = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY)), []
+
+    class Counted:
+        encode = tokenizer.encode
+
+        def encode_batch_fast(self, texts, **options):
+            calls.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    words = [*(a + b for a in WORDS for b in WORDS), "\xa0", "\u0301e", "it's", "漢字", "<|endoftext|>", "ΑΣ", "7,5"]
+    odd = ["|", "a|b", "||", "x"]
+    for some in (words, words + odd, odd, ["\xa0"], []):
+        found = [np.frombuffer(x, np.int32).tolist() for x in token_files.encode_words(Counted(), some)]
+        assert found == [tokenizer.encode(x, add_special_tokens=False).ids for x in some]
+        if some is words:
+            assert len(calls) < len(words) / 10
+
+
 def test_n_best_equals_listing_all_segmentations(spark, docs, texts):
     pieces = piece_lattice.Pieces({c: (i, -1.0 - i / 7) for i, c in enumerate(["a", "b", "ab", "ba", "aba", "bb"])}, [0] * 256, -9.0, [], 3)
 
