@@ -32,28 +32,24 @@ EQUAL = np.where(_COLUMN <= SYMBOLS, _COLUMN, (1 << 16) - 1).astype(np.uint16)
 #: What one more count of a symbol adds to each column.
 STEPS = np.where((_COLUMN > np.arange(SYMBOLS)[:, None]) & (_COLUMN <= SYMBOLS), 4, 0).astype(np.uint16)
 BYTES = np.uint64(0x0101010101010101)
+#: For each symbol, the highest bit of its ids, and how many lower bits follow.
+HIGH = np.array([0, 0, 0, *(1 << bit for bit in range(MOST_BITS))], np.uint64)
+FREE = np.array([0, 0, 0, *range(MOST_BITS)], np.uint64)
+#: Blocks whose symbols are found together, so that the arrays stay small.
+AT_ONCE = 64
 
 
-class _Model:
-    """Predictions of every block, and its symbol odds as running totals over the symbols."""
+class _Odds:
+    """Symbol odds of every block, as running totals over the symbols."""
 
     def __init__(self, lanes: int):
-        rows = np.arange(lanes)
-        self.slots, self.cases, self.columns = rows * SLOTS, rows * 6, rows * COLUMNS
-        self.after_one = np.zeros(lanes * SLOTS, np.int32)
-        self.after_two = np.zeros(lanes * SLOTS, np.int32)
+        self.cases, self.columns = np.arange(lanes) * 6, np.arange(lanes) * COLUMNS
         self.overall = np.tile(EQUAL, (lanes, 1))
         self.local = np.zeros((lanes * 6, COLUMNS), np.uint16)
-        self.last = np.zeros(lanes, np.int64)
-        self.before = np.zeros(lanes, np.int64)
-        self.kind = np.full(lanes, 2)
-
-    def predict(self) -> np.ndarray:
-        """Where the symbols' shares begin and end."""
-        self.slot_one = self.slots + (self.last & (SLOTS - 1))
-        self.slot_two = self.slots + ((self.last * 31 + self.before * 17) & (SLOTS - 1))
-        self.one, self.two = self.after_one.take(self.slot_one), self.after_two.take(self.slot_two)
-        self.case = self.cases + self.kind * 2 + (self.one == self.two)
+
+    def ends(self, cases: np.ndarray) -> np.ndarray:
+        """Where the symbols' shares begin and end, in the situation that each block is in."""
+        self.case = self.cases + cases
         self.seen = self.local.take(self.case, axis=0)
         return self.overall + self.seen
 
@@ -61,17 +57,40 @@ class _Model:
         """Offset and width of each block's symbol in its interval."""
         at, ends = self.columns + symbols, ends.reshape(-1)
         low = ends.take(at)
-        return low * unit, (ends.take(at + 1) - low) * unit
+        at += 1
+        return low * unit, (ends.take(at) - low) * unit
 
-    def learn(self, ids: np.ndarray, symbols: np.ndarray) -> None:
+    def learn(self, symbols: np.ndarray) -> None:
         steps = STEPS.take(symbols, axis=0)
         self.overall += steps
-        self.seen += steps << 2
+        steps *= 4
+        self.seen += steps
         self.local.view(ROW)[self.case] = self.seen.view(ROW)
-        stored = ids.astype(np.int32)
-        self.after_one[self.slot_one] = stored
-        self.after_two[self.slot_two] = stored
-        self.before, self.last, self.kind = self.last, ids, np.minimum(symbols, 2)
+
+
+def _last_followers(slots: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each id of each block (a row), the last earlier id with the same slot, or else 0."""
+    keys = slots.astype(np.uint32) << np.uint32(10)
+    keys |= np.arange(BLOCK, dtype=np.uint32)
+    keys.sort(axis=1)
+    at = (keys & np.uint32(BLOCK - 1)) + np.arange(0, ids.size, BLOCK)[:, None]
+    out = np.zeros(ids.size, ids.dtype)
+    out[at[:, 1:].reshape(-1)] = (ids.reshape(-1).take(at[:, :-1]) * ((keys[:, 1:] ^ keys[:, :-1]) < BLOCK)).reshape(-1)
+    return out.reshape(ids.shape)
+
+
+def _symbols(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Symbol and situation of each id of whole blocks, and its lower bits. All ids are known here, so no step waits for another."""
+    last, before = np.zeros_like(ids), np.zeros_like(ids)
+    last[:, 1:], before[:, 2:] = ids[:, :-1], ids[:, :-2]
+    one = _last_followers(last & (SLOTS - 1), ids)
+    two = _last_followers((last * 31 + before * 17) & (SLOTS - 1), ids)
+    bits = np.frexp(ids.astype(np.float32))[1]  # exact up to 24 bits
+    symbols = np.where(ids == two, 0, np.where(ids == one, 1, 2 + bits)).astype(np.uint8)
+    cases = np.full(ids.shape, 4, np.uint8)
+    cases[:, 1:] = np.minimum(symbols[:, :-1], 2) * 2
+    cases += one == two
+    return symbols, cases, np.where(symbols > 2, ids ^ (1 << np.maximum(bits - 1, 0)), 0)  # the highest bit is known
 
 
 class _Interval:
@@ -101,10 +120,6 @@ class _Interval:
         return low, gone
 
 
-def _bit_lengths(ids: np.ndarray) -> np.ndarray:
-    return np.frexp(ids.astype(np.float64))[1]
-
-
 def _sizes(count: int) -> np.ndarray:
     full, rest = divmod(count, BLOCK)
     return np.array([BLOCK] * full + [rest] * (rest > 0), np.int64)
@@ -112,78 +127,119 @@ def _sizes(count: int) -> np.ndarray:
 
 def encode(ids: np.ndarray) -> bytes:
     """Header, then the block table (bytes, checksum of the ids), then the blocks."""
-    if len(ids) and (ids.min() < 0 or ids.max() >= 1 << MOST_BITS):
+    return encode_all([ids])[0]
+
+
+def encode_all(parts: list[np.ndarray]) -> list[bytes]:
+    """Encode each part by itself, with the blocks of all parts side by side."""
+    if any(len(ids) and (ids.min() < 0 or ids.max() >= 1 << MOST_BITS) for ids in parts):
         raise ValueError(f"token ids must lie in 0..{(1 << MOST_BITS) - 1}")
-    sizes = _sizes(len(ids))
+    blocks = [_sizes(len(ids)) for ids in parts]
+    sizes = np.concatenate([np.zeros(0, np.int64), *blocks])
     lanes = len(sizes)
-    padded = np.zeros(lanes * BLOCK, np.int64)
-    padded[: len(ids)] = ids
-    padded = padded.reshape(lanes, BLOCK)
-    steps = np.ascontiguousarray(padded.T)
-    lengths = _bit_lengths(steps)
-    model, interval = _Model(lanes), _Interval(lanes)
+    padded, row = np.zeros((lanes, BLOCK), np.int32), 0
+    for ids, some in zip(parts, blocks):
+        padded[row : row + len(some)].reshape(-1)[: len(ids)] = ids
+        row += len(some)
+    symbols, cases, rests = np.zeros((BLOCK, lanes), np.uint8), np.zeros((BLOCK, lanes), np.uint8), np.zeros((BLOCK, lanes), np.int32)
+    for at in range(0, lanes, AT_ONCE):
+        some = slice(at, at + AT_ONCE)
+        symbols[:, some], cases[:, some], rests[:, some] = (x.T for x in _symbols(padded[some]))
+    odds, interval = _Odds(lanes), _Interval(lanes)
     # What leaves the interval at each step; all that is left of it leaves at the end.
-    left, gone = np.zeros((BLOCK + 1, lanes), np.uint64), np.full((BLOCK + 1, lanes), 64, np.uint8)
+    left, gone = np.zeros((BLOCK + 1, lanes), np.uint64), np.full((BLOCK + 1, lanes), 8, np.uint8)
     for step in range(BLOCK if lanes else 0):
-        now, bits = steps[step], lengths[step]
-        ends = model.predict()
-        symbols = np.where(now == model.two, 0, np.where(now == model.one, 1, 2 + bits))
-        start, width = model.share(interval.width // ends[:, SYMBOLS], ends, symbols)
-        free = np.where(symbols > 2, bits - 1, 0).astype(np.uint64)  # the highest bit is known
-        rest = now.astype(np.uint64) & ((np.uint64(1) << free) - np.uint64(1))
-        width >>= free
-        left[step], gone[step] = interval.narrow(start + rest * width, width)
-        model.learn(now, symbols)
+        now = symbols[step].astype(np.int64)
+        ends = odds.ends(cases[step])
+        start, width = odds.share(interval.width // ends[:, SYMBOLS], ends, now)
+        width >>= FREE.take(now)
+        start += rests[step].astype(np.uint64) * width
+        left[step], bits = interval.narrow(start, width)
+        gone[step] = bits >> np.uint64(3)
+        odds.learn(now)
     left[BLOCK] = interval.low
-    left, gone = left.T.reshape(-1), (gone.T >> 3).reshape(-1)
-    filled = gone.reshape(lanes, BLOCK + 1).sum(axis=1, dtype=np.int64)
-    at = np.cumsum(gone, dtype=np.int64) - gone
+    del symbols, cases, rests
+    filled = gone.sum(axis=0, dtype=np.int64)
+    stops = np.cumsum(filled)
     out = np.zeros(int(filled.sum()), np.uint8)
-    for byte in range(8):
-        some = np.flatnonzero(gone > byte)
-        out[at[some] + byte] = (left[some] >> np.uint64(56 - 8 * byte)).astype(np.uint8)
+    for at in range(0, lanes, AT_ONCE):
+        bytes_left = left[:, at : at + AT_ONCE].T.astype(">u8", order="C").view(np.uint8).reshape(-1)
+        most = gone[:, at : at + AT_ONCE].T.reshape(-1)
+        end = stops[min(at + AT_ONCE, lanes) - 1]
+        first = np.arange(0, 8 * len(most), 8) - np.cumsum(most, dtype=np.int64) + most
+        out[stops[at] - filled[at] : end] = bytes_left.take(np.repeat(first, most) + np.arange(end - stops[at] + filled[at]))
     sums = [zlib.crc32(row[:n].astype("<u4").tobytes()) for row, n in zip(padded, sizes)]
-    table = np.stack([filled, np.array(sums, np.int64)], axis=1).astype("<u4").tobytes() if lanes else b""
-    return MAGIC + len(ids).to_bytes(8, "little") + table + out.tobytes()
+    table = np.stack([filled, np.array(sums, np.int64)], axis=1).astype("<u4")
+    found, row = [], 0
+    for ids, some in zip(parts, blocks):
+        to = row + len(some)
+        body = out[stops[row] - filled[row] : stops[to - 1]].tobytes() if len(some) else b""
+        found.append(MAGIC + len(ids).to_bytes(8, "little") + table[row:to].tobytes() + body)
+        row = to
+    return found
 
 
 def decode(data: bytes) -> np.ndarray:
     """The ids; fails if a block does not match its checksum."""
-    if data[:8] != MAGIC:
+    return decode_all([data])[0]
+
+
+def decode_all(parts: list[bytes]) -> list[np.ndarray]:
+    """The ids of each part, with the blocks of all parts side by side."""
+    if any(data[:8] != MAGIC for data in parts):
         raise ValueError("not a token id segment")
-    sizes = _sizes(int.from_bytes(data[8:16], "little"))
+    blocks = [_sizes(int.from_bytes(data[8:16], "little")) for data in parts]
+    tables = [np.frombuffer(data, "<u4", 2 * len(some), 16).reshape(-1, 2).astype(np.int64) for data, some in zip(parts, blocks)]
+    offsets = np.cumsum([0, *(len(data) for data in parts)])
+    places = [offset + 16 + 8 * len(table) + np.cumsum(table[:, 0]) - table[:, 0] for offset, table in zip(offsets, tables)]
+    sizes, at = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (blocks, places))
     lanes = len(sizes)
-    table = np.frombuffer(data, "<u4", 2 * lanes, 16).reshape(lanes, 2).astype(np.int64)
     # The eight bytes from each place on, as one number.
-    body, count = np.frombuffer(data + bytes(16), np.uint8), len(data) + 8
-    ahead = np.zeros(count, np.uint64)
-    for byte in range(8):
-        ahead |= body[byte : byte + count].astype(np.uint64) << np.uint64(56 - 8 * byte)
-    at = 16 + 8 * lanes + np.cumsum(table[:, 0]) - table[:, 0]
-    model, interval = _Model(lanes), _Interval(lanes)
-    out = np.zeros((BLOCK, lanes), np.int64)
-    code = ahead.take(at, mode="clip")
+    body = np.frombuffer(b"".join(parts) + bytes(16), np.uint8)
+    ahead = np.ndarray(len(body) - 8, ">u8", body, strides=(1,)).astype(np.uint64)
+    odds, interval = _Odds(lanes), _Interval(lanes)
+    slots = np.arange(lanes) * SLOTS
+    after_one, after_two = np.zeros(lanes * SLOTS, np.int32), np.zeros(lanes * SLOTS, np.int32)
+    last, before, kind = np.zeros(lanes, np.int32), np.zeros(lanes, np.int32), np.full(lanes, 4)
+    out = np.zeros((BLOCK, lanes), np.int32)
+    inside = ahead.take(at, mode="clip")  # how far the code lies above the interval's lower end
     at += 8
     for step in range(BLOCK if lanes else 0):
-        ends = model.predict()
+        slot_one = slots + (last & (SLOTS - 1))
+        slot_two = slots + ((last * 31 + before * 17) & (SLOTS - 1))
+        one, two = after_one.take(slot_one), after_two.take(slot_two)
+        kind += one == two
+        ends = odds.ends(kind)
         total = ends[:, SYMBOLS]
         unit = interval.width // total
-        value = np.minimum((code - interval.low) // unit, total - np.uint16(1)).astype(np.uint16)
+        value = np.minimum(inside // unit, total - np.uint16(1)).astype(np.uint16)
         below = (ends <= value[:, None]).view(np.uint64)  # a byte for each column
-        symbols = ((below[:, 0] + below[:, 1] + below[:, 2] + below[:, 3]) * BYTES >> np.uint64(56)).astype(np.int64) - 1
-        start, width = model.share(unit, ends, symbols)
-        free = np.maximum(symbols - 3, 0).astype(np.uint64)
+        symbols = ((below[:, 0] + below[:, 1] + below[:, 2]) * BYTES >> np.uint64(56)).astype(np.int64) - 1
+        start, width = odds.share(unit, ends, symbols)
+        free = FREE.take(symbols)
         width >>= free
-        rest = np.minimum((code - interval.low - start) // width, (np.uint64(1) << free) - np.uint64(1))
-        _, gone = interval.narrow(start + rest * width, width)
-        code = code << gone | ahead.take(at, mode="clip") >> (np.uint64(56) - gone) >> np.uint64(8)
-        at += (gone >> np.uint64(3)).astype(np.int64)
-        literal = np.where(symbols > 2, (np.uint64(1) << free) | rest, np.uint64(0)).astype(np.int64)
-        now = np.where(symbols == 0, model.two, np.where(symbols == 1, model.one, literal))
-        out[step] = now
-        model.learn(now, symbols)
-    out = np.ascontiguousarray(out.T)
-    for row, n, want in zip(out, sizes, table[:, 1]):
-        if zlib.crc32(row[:n].astype("<u4").tobytes()) != want:
-            raise ValueError("a block does not match its checksum")
-    return out.reshape(-1)[: int(sizes.sum())]
+        inside -= start
+        high = HIGH.take(symbols)
+        rest = np.minimum(inside // width, high - (high > 0))
+        offset = rest * width
+        inside -= offset
+        start += offset
+        _, gone = interval.narrow(start, width)
+        inside <<= gone
+        inside |= ahead.take(at, mode="clip") >> (np.uint64(56) - gone) >> np.uint64(8)
+        at += (gone >> np.uint64(3)).view(np.int64)
+        now = (high | rest).astype(np.int32)
+        np.copyto(now, one, where=symbols == 1)
+        np.copyto(now, two, where=symbols == 0)
+        out[step] = after_one[slot_one] = after_two[slot_two] = now
+        odds.learn(symbols)
+        before, last, kind = last, now, np.minimum(symbols, 2) * 2
+    del after_one, after_two, ahead
+    out, found, row = np.ascontiguousarray(out.T), [], 0
+    for some, table in zip(blocks, tables):
+        for ids, n, want in zip(out[row : row + len(some)], some, table[:, 1]):
+            if zlib.crc32(ids[:n].astype("<u4").tobytes()) != want:
+                raise ValueError("a block does not match its checksum")
+        found.append(out[row : row + len(some)].reshape(-1)[: int(some.sum())])
+        row += len(some)
+    return found

@@ -255,6 +255,42 @@ def test_words_encoded_together_equal_single_words():
             assert len(calls) < len(words) / 10
 
 
+def test_token_ids_equal_whole_texts():
+    """Texts made up of odd pieces, for tokenizers that cut at punctuation, at white space only, or keep white space."""
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    rng = random.Random(11)
+    pieces = [*"aZsé ÉßÞ×÷İΣ漢7'.,=|<>-_@", " ", "\n", "\t", "\xa0", "\u0301", "\u0338", "\u200d", "'s", "'RE", "The", "<|endoftext|>", "<|EndOfText|>", "</w>"]
+    texts = ["", *("".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(3000))]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY))
+    byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    cuts = [tokenizer.pre_tokenizer, pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), byte_level]), byte_level]
+    for cut in cuts:
+        tokenizer.pre_tokenizer = cut
+        find = token_files.id_finder(tokenizer.to_str())
+        for some in (texts[:1], texts[:2000], texts[1000:]):
+            ids, lengths = token_files.token_ids(find, pa.array(some), 2)
+            want = [[*x.ids, 2] for x in tokenizer.encode_batch(some, add_special_tokens=False)]
+            assert lengths.tolist() == [len(x) for x in want] and ids.tolist() == list(itertools.chain(*want))
+
+
+def test_words_differing_in_capitals_and_punctuation_are_encoded_once():
+    from tokenizers import Tokenizer
+
+    definition = open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY), encoding="utf-8").read()
+    known = token_files.WordIds(Tokenizer.from_str(definition))
+    known.of(pa.array(["Élan élan, (ÉLAN) élan.", "élan! Élan"]))
+    assert len(known.hashes) == 6  # the word and , ( ) . !
+
+
+def test_segments_coded_together_equal_single_ones():
+    rng = np.random.default_rng(4)
+    parts = [rng.integers(0, 1 << 20, 5000), np.zeros(0, np.int64), rng.integers(0, 3, 1024), np.array([1 << 19])]
+    data = range_coder.encode_all(parts)
+    assert data == [range_coder.encode(x) for x in parts]
+    assert [x.tolist() for x in range_coder.decode_all(data)] == [x.tolist() for x in parts]
+
+
 def test_n_best_equals_listing_all_segmentations(spark, docs, texts):
     pieces = piece_lattice.Pieces({c: (i, -1.0 - i / 7) for i, c in enumerate(["a", "b", "ab", "ba", "aba", "bb"])}, [0] * 256, -9.0, [], 3)
 
